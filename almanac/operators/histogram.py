@@ -14,10 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bin_edge(lo: float, width: float, b) -> Column:
-    """Lower edge of bin ``b``: ``lo + b * width`` (the edge every bin test uses)."""
+def bin_edge(lo: float, width: float, b, n_bins: int | None = None) -> Column:
+    """Lower edge of bin ``b``: ``lo + b * span / n`` (the edge every bin test uses).
+
+    Multiplying before dividing keeps edges of decimal bins exact where they
+    can be (bin 3 of ten over [0, 1] starts at 0.3, not 0.30000000000000004).
+    """
     b = F.col(b) if isinstance(b, str) else b
-    return F.lit(float(lo)) + b.cast("double") * F.lit(float(width))
+    if n_bins is None:
+        return F.lit(float(lo)) + b.cast("double") * F.lit(float(width))
+    span = float(width) * n_bins
+    return F.lit(float(lo)) + b.cast("double") * F.lit(span) / F.lit(float(n_bins))
 
 
 def bin_index(v, lo: float, width: float, n_bins: int) -> Column:
@@ -31,8 +38,8 @@ def bin_index(v, lo: float, width: float, n_bins: int) -> Column:
     v = F.col(v) if isinstance(v, str) else v
     hi = float(lo) + n_bins * float(width)
     guess = F.floor((v - F.lit(float(lo))) / F.lit(float(width)))
-    fixed = (F.when(v < bin_edge(lo, width, guess), guess - 1)
-             .when(v >= bin_edge(lo, width, guess + 1), guess + 1)
+    fixed = (F.when(v < bin_edge(lo, width, guess, n_bins), guess - 1)
+             .when(v >= bin_edge(lo, width, guess + 1, n_bins), guess + 1)
              .otherwise(guess))
     return (F.when(v.isNull() | F.isnan(v) | (v < F.lit(float(lo))) | (v > F.lit(hi)),
                    F.lit(None).cast("int"))
@@ -47,8 +54,8 @@ def histogram(df: DataFrame, value, lo: float, width: float, n_bins: int) -> Dat
               .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
     grid = df.sparkSession.range(n_bins).select(F.col("id").cast("int").alias("bin"))
     return (grid.join(counts, "bin", "left")
-            .select("bin", bin_edge(lo, width, "bin").alias("lo"),
-                    bin_edge(lo, width, F.col("bin") + 1).alias("hi"),
+            .select("bin", bin_edge(lo, width, "bin", n_bins).alias("lo"),
+                    bin_edge(lo, width, F.col("bin") + 1, n_bins).alias("hi"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
@@ -69,7 +76,7 @@ def grouped_histogram(df: DataFrame, group_cols: Sequence[str], value, lo: float
             F.when(F.col("bin").isNotNull(), F.struct("bin", "n")))).alias("_m"))
     bins = F.sequence(F.lit(0), F.lit(n_bins - 1))
     return (per_group.select(*groups, "_m", F.explode(bins).alias("bin"))
-            .select(*groups, "bin", bin_edge(lo, width, "bin").alias("lo"),
-                    bin_edge(lo, width, F.col("bin") + 1).alias("hi"),
+            .select(*groups, "bin", bin_edge(lo, width, "bin", n_bins).alias("lo"),
+                    bin_edge(lo, width, F.col("bin") + 1, n_bins).alias("hi"),
                     F.coalesce(F.element_at("_m", F.col("bin")), F.lit(0)).cast("bigint")
                     .alias("n")))

@@ -31,35 +31,35 @@ def dense_position(df: DataFrame, group_cols: Sequence[str], order_col: str,
     columns must be non-NULL. With no group columns the position is global.
     """
     groups = list(group_cols)
-    with_blk = df.withColumn("_blk", _block(order_col, block_size))
-    sizes = with_blk.groupBy(*groups, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*groups).orderBy("_blk").rowsBetween(
+    with_blk = df.withColumn("__blk", _block(order_col, block_size))
+    sizes = with_blk.groupBy(*groups, "__blk").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*groups).orderBy("__blk").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sizes.select(*groups, "_blk",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inner = F.row_number().over(Window.partitionBy(*groups, "_blk").orderBy(order_col)) - 1
-    return (with_blk.withColumn("_in", inner)
-            .join(offsets, [*groups, "_blk"])
-            .withColumn(out, (F.col("_off") + F.col("_in")).cast("bigint"))
-            .drop("_blk", "_in", "_off"))
+    offsets = sizes.select(*groups, "__blk",
+                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    inner = F.row_number().over(Window.partitionBy(*groups, "__blk").orderBy(order_col)) - 1
+    return (with_blk.withColumn("__inner", inner)
+            .join(offsets, [*groups, "__blk"])
+            .withColumn(out, (F.col("__off") + F.col("__inner")).cast("bigint"))
+            .drop("__blk", "__inner", "__off"))
 
 
 def running_sum(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str,
                 out: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Add ``out``: inclusive running sum of ``value_col`` within each group by ``order_col``."""
     groups = list(group_cols)
-    with_blk = df.withColumn("_blk", _block(order_col, block_size))
-    totals = with_blk.groupBy(*groups, "_blk").agg(F.sum(value_col).alias("_t"))
-    before = Window.partitionBy(*groups).orderBy("_blk").rowsBetween(
+    with_blk = df.withColumn("__blk", _block(order_col, block_size))
+    totals = with_blk.groupBy(*groups, "__blk").agg(F.sum(value_col).alias("__t"))
+    before = Window.partitionBy(*groups).orderBy("__blk").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_blk",
-                            F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    upto = Window.partitionBy(*groups, "_blk").orderBy(order_col).rowsBetween(
+    offsets = totals.select(*groups, "__blk",
+                            F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
+    upto = Window.partitionBy(*groups, "__blk").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (with_blk.withColumn("_in", F.sum(value_col).over(upto))
-            .join(offsets, [*groups, "_blk"])
-            .withColumn(out, F.col("_off") + F.col("_in"))
-            .drop("_blk", "_in", "_off"))
+    return (with_blk.withColumn("__inner", F.sum(value_col).over(upto))
+            .join(offsets, [*groups, "__blk"])
+            .withColumn(out, F.col("__off") + F.col("__inner"))
+            .drop("__blk", "__inner", "__off"))
 
 
 def neighbour(df: DataFrame, key_cols: Sequence[str], pos_col: str, offset: int,

@@ -282,8 +282,8 @@ def stacked_histogram(days: DataFrame, lo: float = -40.0, width: float = 10.0,
         F.struct(F.lit("tmax").alias("series"), F.col("n_max").alias("n"),
                  F.col("n_min").cast("double").alias("y0"),
                  (F.col("n_min") + F.col("n_max")).cast("double").alias("y1")))
-    return g.select("bin", bin_edge(lo, width, "bin").alias("lo"),
-                    bin_edge(lo, width, F.col("bin") + 1).alias("hi"),
+    return g.select("bin", bin_edge(lo, width, "bin", n_bins).alias("lo"),
+                    bin_edge(lo, width, F.col("bin") + 1, n_bins).alias("hi"),
                     F.inline(rows)).select("bin", "lo", "hi", "series",
                                            F.col("n").cast("bigint").alias("n"), "y0", "y1")
 
