@@ -61,6 +61,34 @@ stations AS (
   FROM station_lines)"""
 
 
+# ---------------------------------------------------------------------------
+# Ingest forms
+# ---------------------------------------------------------------------------
+
+def ingest_readings_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid readings, typed (see ``sinks.tables.ingest_readings`` for the written form)."""
+    return valid_readings(read_table(spark, base_dir, "readings"))
+
+
+INGEST_READINGS_SQL = "WITH " + TYPED_READINGS_SQL + """
+SELECT station_id, day, element, v AS value, m_flag, q_flag, s_flag, obs_time, received_at
+FROM typed WHERE day IS NOT NULL AND v IS NOT NULL"""
+
+
+def ingest_station_lines_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return parse_station_lines(read_table(spark, base_dir, "station_lines"))
+
+
+INGEST_STATION_LINES_SQL = """
+SELECT substr(line, 1, 11) AS sid,
+       CASE WHEN length(line) >= 20 THEN TRY_CAST(trim(substr(line, 13, 8)) AS DOUBLE) END AS lat,
+       CASE WHEN length(line) >= 30 THEN TRY_CAST(trim(substr(line, 22, 9)) AS DOUBLE) END AS lon,
+       CASE WHEN length(line) >= 37 THEN TRY_CAST(trim(substr(line, 32, 6)) AS DOUBLE) END AS elevation,
+       nullif(trim(substr(line, 39, 2)), '') AS state,
+       CASE WHEN length(line) > 41 THEN substr(line, 42, 30) END AS name
+FROM station_lines"""
+
+
 # ---------------------------------------------------------------------------
 # Station mean temperature and its chart forms
 # ---------------------------------------------------------------------------

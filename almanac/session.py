@@ -59,3 +59,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(path + "/rdd-checkpoints")
     return path
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage for iterative reuse.
+
+    With a shared checkpoint folder configured the rows are written there
+    (``checkpoint``), so a lost executor re-reads them instead of recomputing
+    the whole upstream plan; otherwise they are persisted to memory and disk
+    and a lost block is recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    try:
+        ensure_checkpoint_dir(spark)
+    except RuntimeError:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint(eager=True)
