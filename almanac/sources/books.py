@@ -22,7 +22,7 @@ def book_tokens(lines: DataFrame, pattern: str = NON_WORD_RUN) -> DataFrame:
 
 def read_book_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw book files as ``(book, line_no, text)`` with exact 1-based line numbers."""
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     return (files.select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("book"),
                          F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n"))
                          .alias("pos", "text"))

@@ -74,7 +74,7 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole so that line numbers are exact; a single sheet is
     one station's daily record and stays far below a task's memory.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     return (files.select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("sheet"),
                          F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n"))
                          .alias("pos", "line"))
