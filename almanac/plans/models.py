@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +119,7 @@ def station_climate_clusters_at(spark: SparkSession, base_dir: str) -> DataFrame
 # TMIN from TMAX and season
 # ---------------------------------------------------------------------------
 
-FEATURES = ["tmax", "cos_doy", "sin_doy"]
+TERMS = ["intercept", "tmax", "cos_doy", "sin_doy"]
 YEAR_DAYS = 365.25
 
 
@@ -130,28 +129,54 @@ def season_features(day_col="day") -> list[F.Column]:
     return [F.cos(angle).alias("cos_doy"), F.sin(angle).alias("sin_doy")]
 
 
-def fit_tmin_model(current: DataFrame) -> LinearRegressionModel:
-    """Ordinary least squares of TMIN on TMAX and the seasonal cycle (normal equations)."""
-    pairs = _daily_pairs(current).select("tmax", "tmin", *season_features())
-    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(pairs)
-    lr = LinearRegression(featuresCol="features", labelCol="tmin", solver="normal",
-                          regParam=0.0, elasticNetParam=0.0, standardization=False)
-    return lr.fit(data)
+def _design(current: DataFrame) -> DataFrame:
+    """One row per station day with both elements: the four features and the target."""
+    return _daily_pairs(current).select(F.lit(1.0).alias("intercept"), "tmax",
+                                        *season_features(), F.col("tmin").alias("y"))
 
 
-def coefficient_table(spark: SparkSession, model: LinearRegressionModel) -> DataFrame:
+def fit_tmin_model(current: DataFrame) -> dict[str, float]:
+    """Ordinary least squares of TMIN on TMAX and the seasonal cycle, in one pass.
+
+    A single aggregate sums the cross products ``X'X`` (4 x 4), ``X'y`` and
+    ``y'y`` over all station days (map-side partial sums, one row per task
+    shuffled); the 4 x 4 system is then solved on the driver. The residual
+    sum of squares follows from the same sums, so no second pass is needed.
+    """
+    d = _design(current)
+    cols = TERMS
+    sums = [F.sum(F.col(a) * F.col(b)).alias(f"xx_{i}_{j}")
+            for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
+    sums += [F.sum(F.col(a) * F.col("y")).alias(f"xy_{i}") for i, a in enumerate(cols)]
+    sums += [F.sum(F.col("y") * F.col("y")).alias("yy"), F.count(F.lit(1)).alias("n")]
+    row = d.agg(*sums).first()
+    n = int(row["n"])
+    if n == 0:
+        return {**{t: None for t in TERMS}, "rmse": None, "n": 0.0}
+    k = len(cols)
+    xtx = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"]
+    xty = np.array([row[f"xy_{i}"] for i in range(k)])
+    beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+    sse = max(0.0, float(row["yy"] - 2 * beta @ xty + beta @ xtx @ beta))
+    return {**dict(zip(TERMS, map(float, beta))), "rmse": math.sqrt(sse / n), "n": float(n)}
+
+
+def coefficient_table(spark: SparkSession, model: dict[str, float]) -> DataFrame:
     """The fitted model as ``term, coef`` rows, plus its RMSE and the number of days."""
-    c = model.coefficients.toArray()
-    s = model.summary
-    rows = [("intercept", float(model.intercept)), ("tmax", float(c[0])),
-            ("cos_doy", float(c[1])), ("sin_doy", float(c[2])),
-            ("rmse", float(s.rootMeanSquaredError)), ("n", float(s.numInstances))]
-    return spark.createDataFrame(rows, "term string, coef double")
+    return spark.createDataFrame([(t, model[t]) for t in TERMS + ["rmse", "n"]],
+                                 "term string, coef double")
+
+
+def save_tmin_model(coefficients: DataFrame, path: str) -> None:
+    """Persist the fitted coefficients as a small Parquet table for later scoring."""
+    coefficients.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def save_tmin_model(model: LinearRegressionModel, path: str) -> None:
-    """Persist the fitted model (MLlib format) for later scoring."""
-    model.write().overwrite().save(path)
+def load_tmin_model(spark: SparkSession, path: str) -> dict[str, float]:
+    return {r["term"]: r["coef"] for r in spark.read.parquet(path).collect()}
 
 
 def tmin_from_tmax_fit(current: DataFrame) -> DataFrame:
@@ -178,5 +203,4 @@ def missing_tmin_imputation(current: DataFrame, coefficients: dict[str, float])
 
 def missing_tmin_imputation_at(spark: SparkSession, base_dir: str) -> DataFrame:
     current = readings_upsert_latest(read_table(spark, base_dir, "readings"))
-    coefs = {r["term"]: r["coef"] for r in tmin_from_tmax_fit(current).collect()}
-    return missing_tmin_imputation(current, coefs)
+    return missing_tmin_imputation(current, fit_tmin_model(current))
