@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from almanac.functions.colour import (BLACK_GREEN_BLUE_0_6, BLACK_GREEN_BLUE_0_60,
                                       colour_scale)
 from almanac.operators.histogram import bin_edge, bin_index, histogram
+from almanac.operators.ordering import dense_position, neighbour, running_sum
 from almanac.sources.sheets import sheet_days
 from almanac.sources.tables import read_table
 
@@ -304,3 +305,52 @@ c AS (SELECT bin, lo, hi,
 SELECT bin, lo, hi, 'tmin' AS series, n_min AS n, 0.0::DOUBLE AS y0, CAST(n_min AS DOUBLE) AS y1 FROM c
 UNION ALL
 SELECT bin, lo, hi, 'tmax', n_max, CAST(n_min AS DOUBLE), CAST(n_min + n_max AS DOUBLE) FROM c"""
+
+
+def monthly_climate_layers(days: DataFrame) -> DataFrame:
+    """The monthly climate as one tagged long table for charting: a row per sheet, month and series.
+
+    ``series`` is ``tmax``, ``tmin`` or ``tave``; three chart layers share one
+    table instead of three scans (the means come from a single aggregate).
+    """
+    wide = monthly_climate(days)
+    return wide.select("sheet", "month", F.inline(F.array(
+        F.struct(F.lit("tmax").alias("series"), F.col("avg_tmax").alias("value")),
+        F.struct(F.lit("tmin").alias("series"), F.col("avg_tmin").alias("value")),
+        F.struct(F.lit("tave").alias("series"), F.col("avg_tave").alias("value")))))
+
+
+def monthly_climate_layers_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_climate_layers(_days(spark, base_dir))
+
+
+MONTHLY_CLIMATE_LAYERS_SQL = "WITH " + SHEET_DAYS_SQL + """,
+m AS (SELECT sheet, month, avg(tmax) AS t1, avg(tmin) AS t2, avg(tave) AS t3
+      FROM days GROUP BY sheet, month)
+SELECT sheet, month, 'tmax' AS series, t1 AS value FROM m
+UNION ALL SELECT sheet, month, 'tmin', t2 FROM m
+UNION ALL SELECT sheet, month, 'tave', t3 FROM m"""
+
+
+def yearly_trend_line(days: DataFrame) -> DataFrame:
+    """The yearly mean highs of each sheet joined in year order into coloured line segments.
+
+    A segment runs from one reported year to the next and takes the end
+    year's colour (black-green-blue at 0/50/60 °F); ``run_id`` counts colour
+    changes along the sheet, so a plotting tool can draw each run as one
+    polyline.
+    """
+    pts = yearly_trend(days).select("sheet", "year", "avg_tmax", "argb")
+    pts = dense_position(pts, ["sheet"], "year")
+    seg = neighbour(pts, ["sheet"], "pos", -1, ["year", "avg_tmax", "argb", "pos"], "p_")
+    seg = seg.where(F.col("p_pos").isNotNull())
+    changed = (F.col("pos") >= 2) & ~F.col("argb").eqNullSafe(F.col("p_argb"))
+    seg = running_sum(seg.withColumn("_chg", changed.cast("int")), ["sheet"], "pos", "_chg",
+                      "run_id")
+    return seg.select("sheet", F.col("p_year").alias("year0"), F.col("year").alias("year1"),
+                      F.col("p_avg_tmax").alias("y0"), F.col("avg_tmax").alias("y1"), "argb",
+                      F.col("run_id").cast("int").alias("run_id"))
+
+
+def yearly_trend_line_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return yearly_trend_line(_days(spark, base_dir))

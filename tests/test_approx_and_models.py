@@ -221,3 +221,19 @@ def test_scatter_facets_ranges(spark):
     assert got.x_min.nunique() == 1 and got.x_min.iloc[0] == got.x.min()
     assert got.y_max.iloc[0] == got.y.max()
     assert set(got.facet_row) <= {0, 1, 2} and set(got.facet_col) <= {0, 1}
+
+
+def test_yearly_trend_line_brute_force(spark):
+    days = sheet_days(read_table(spark, SF, "weather_sheets")).toPandas()
+    trend = sheets.yearly_trend_at(spark, SF).toPandas()
+    got = sheets.yearly_trend_line_at(spark, SF).toPandas()
+    want = []
+    for sheet, g in trend.sort_values("year").groupby("sheet"):
+        g = g.reset_index(drop=True)
+        run = 0
+        for i in range(1, len(g)):
+            if i >= 2 and g.argb[i] != g.argb[i - 1]:
+                run += 1
+            want.append((sheet, g.year[i - 1], g.year[i], g.argb[i], run))
+    assert sorted(zip(got.sheet, got.year0, got.year1, got.argb, got.run_id)) == sorted(want)
+    assert len(days) > 0

@@ -57,6 +57,8 @@ CASES = {
     "extreme_days": (sheets.extreme_days_at, sheets.EXTREME_DAYS_SQL),
     "hottest_days_all_ties": (sheets.hottest_days_all_ties_at, sheets.HOTTEST_DAYS_ALL_TIES_SQL),
     "stacked_histogram": (sheets.stacked_histogram_at, sheets.STACKED_HISTOGRAM_SQL),
+    "monthly_climate_layers": (sheets.monthly_climate_layers_at,
+                               sheets.MONTHLY_CLIMATE_LAYERS_SQL),
     "ingest_labor_series": (labor.ingest_labor_series_at, labor.INGEST_LABOR_SERIES_SQL),
     "ingest_labor_values": (labor.ingest_labor_values_at, labor.INGEST_LABOR_VALUES_SQL),
     "ingest_zip_places": (labor.ingest_zip_places_at, labor.INGEST_ZIP_PLACES_SQL),
