@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.operators.histogram import histogram
-from almanac.operators.ordering import dense_position, neighbour, running_sum
+from almanac.operators.ordering import dense_position, running_sum, sequence_neighbours
 from almanac.sources.tables import read_table
 
 
@@ -177,19 +177,21 @@ def line_segments(elements: DataFrame) -> DataFrame:
     """Each set's points joined in row order into segments; a colour change starts a new run.
 
     A segment ends at each point after the set's first and takes that point's
-    colour; ``run_id`` counts earlier colour changes (NULL equals NULL).
+    colour; ``run_id`` counts earlier colour changes (NULL equals NULL). The
+    previous point and the running count come from blocked windows that share
+    one shuffle by (set, block of rows).
     """
     pts = (elements.where(F.size("x") >= 2)
            .select("set_id", "row_idx", F.get("x", 0).alias("x"), F.get("x", 1).alias("y"),
                    F.get("s", 0).alias("colour")))
-    pts = dense_position(pts, ["set_id"], "row_idx")
-    seg = neighbour(pts, ["set_id"], "pos", -1, ["x", "y", "colour", "pos"], "p_")
-    seg = seg.where(F.col("p_pos").isNotNull())
-    changed = (F.col("pos") >= 2) & ~F.col("colour").eqNullSafe(F.col("p_colour"))
-    seg = seg.withColumn("_chg", changed.cast("int"))
-    seg = running_sum(seg, ["set_id"], "pos", "_chg", "run_id")
-    return seg.select("set_id", F.col("row_idx").alias("seg"), F.col("p_x").alias("x0"),
-                      F.col("p_y").alias("y0"), F.col("x").alias("x1"), F.col("y").alias("y1"),
+    seq = sequence_neighbours(pts, ["set_id"], "row_idx", lag_cols=["x", "y", "colour"],
+                              position="pos")
+    seg = seq.where(F.col("pos") >= 1)
+    changed = (F.col("pos") >= 2) & ~F.col("colour").eqNullSafe(F.col("prev_colour"))
+    seg = running_sum(seg.withColumn("_chg", changed.cast("int")), ["set_id"], "row_idx", "_chg",
+                      "run_id")
+    return seg.select("set_id", F.col("row_idx").alias("seg"), F.col("prev_x").alias("x0"),
+                      F.col("prev_y").alias("y0"), F.col("x").alias("x1"), F.col("y").alias("y1"),
                       "colour", F.col("run_id").cast("int").alias("run_id"))
 
 
@@ -213,11 +215,10 @@ FROM r"""
 def bin_bounds_from_centres(elements: DataFrame) -> DataFrame:
     """Bin bounds from each set's ordered centres x[0]; the ends extend by half their gap."""
     c = elements.select("set_id", "row_idx", F.get("x", 0).alias("c"))
-    c = dense_position(c, ["set_id"], "row_idx")
-    c = neighbour(c, ["set_id"], "pos", -1, ["c"], "prev_")
-    c = neighbour(c, ["set_id"], "pos", 1, ["c", "pos"], "next_")
-    has_prev = F.col("pos") > 0
-    has_next = F.col("next_pos").isNotNull()
+    c = sequence_neighbours(c, ["set_id"], "row_idx", lag_cols=["c", "row_idx"],
+                            lead_cols=["c", "row_idx"])
+    has_prev = F.col("prev_row_idx").isNotNull()
+    has_next = F.col("next_row_idx").isNotNull()
     lo = F.when(has_prev, (F.col("prev_c") + F.col("c")) / 2) \
         .otherwise(F.col("c") - (F.col("next_c") - F.col("c")) / 2)
     hi = F.when(has_next, (F.col("c") + F.col("next_c")) / 2) \

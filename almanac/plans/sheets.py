@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from almanac.functions.colour import (BLACK_GREEN_BLUE_0_6, BLACK_GREEN_BLUE_0_60,
                                       colour_scale)
 from almanac.operators.histogram import bin_edge, bin_index, histogram
-from almanac.operators.ordering import dense_position, neighbour, running_sum
+from almanac.operators.ordering import running_sum, sequence_neighbours
 from almanac.sources.sheets import sheet_days
 from almanac.sources.tables import read_table
 
@@ -109,12 +109,15 @@ SELECT sheet, month, avg(tmax) AS avg_tmax, avg(tmin) AS avg_tmin, avg(tave) AS
 FROM days GROUP BY sheet, month ORDER BY sheet, month"""
 
 
-def yearly_trend(days: DataFrame) -> DataFrame:
-    """Per sheet and year: mean daily high, coloured black-green-blue (0/50/60 °F)."""
+def _yearly_means(days: DataFrame) -> DataFrame:
     return (days.groupBy("sheet", "year").agg(F.avg("tmax").alias("avg_tmax"))
             .select("sheet", "year", "avg_tmax",
-                    colour_scale("avg_tmax", BLACK_GREEN_BLUE_0_60).alias("argb"))
-            .orderBy("sheet", "year"))
+                    colour_scale("avg_tmax", BLACK_GREEN_BLUE_0_60).alias("argb")))
+
+
+def yearly_trend(days: DataFrame) -> DataFrame:
+    """Per sheet and year: mean daily high, coloured black-green-blue (0/50/60 °F)."""
+    return _yearly_means(days).orderBy("sheet", "year")
 
 
 def yearly_trend_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,15 +343,15 @@ def yearly_trend_line(days: DataFrame) -> DataFrame:
     changes along the sheet, so a plotting tool can draw each run as one
     polyline.
     """
-    pts = yearly_trend(days).select("sheet", "year", "avg_tmax", "argb")
-    pts = dense_position(pts, ["sheet"], "year")
-    seg = neighbour(pts, ["sheet"], "pos", -1, ["year", "avg_tmax", "argb", "pos"], "p_")
-    seg = seg.where(F.col("p_pos").isNotNull())
-    changed = (F.col("pos") >= 2) & ~F.col("argb").eqNullSafe(F.col("p_argb"))
-    seg = running_sum(seg.withColumn("_chg", changed.cast("int")), ["sheet"], "pos", "_chg",
+    pts = _yearly_means(days)
+    seq = sequence_neighbours(pts, ["sheet"], "year", lag_cols=["year", "avg_tmax", "argb"],
+                              position="pos")
+    seg = seq.where(F.col("pos") >= 1)
+    changed = (F.col("pos") >= 2) & ~F.col("argb").eqNullSafe(F.col("prev_argb"))
+    seg = running_sum(seg.withColumn("_chg", changed.cast("int")), ["sheet"], "year", "_chg",
                       "run_id")
-    return seg.select("sheet", F.col("p_year").alias("year0"), F.col("year").alias("year1"),
-                      F.col("p_avg_tmax").alias("y0"), F.col("avg_tmax").alias("y1"), "argb",
+    return seg.select("sheet", F.col("prev_year").alias("year0"), F.col("year").alias("year1"),
+                      F.col("prev_avg_tmax").alias("y0"), F.col("avg_tmax").alias("y1"), "argb",
                       F.col("run_id").cast("int").alias("run_id"))
 
 
