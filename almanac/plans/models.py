@@ -79,9 +79,12 @@ def kmeans_fixed_point(points: DataFrame, k: int = 6, seed: int = 7,
     if k == 0:
         return pts.select("station_id", F.lit(None).cast("int").alias("cluster")), []
     dims = len(pts.first()["p"])
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="v").fit(
-        pts.select(array_to_vector("p").alias("v")))
-    centres = [[float(v) for v in c] for c in model.clusterCenters()]
+    if k == 1:
+        centres = [[float(v) for v in _centres(pts.withColumn("cluster", F.lit(0)), dims)[0]]]
+    else:
+        model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="v").fit(
+            pts.select(array_to_vector("p").alias("v")))
+        centres = [[float(v) for v in c] for c in model.clusterCenters()]
     for _ in range(max_iter):
         assigned = _assign(pts, centres)
         means = _centres(assigned, dims)

@@ -15,17 +15,36 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20) -> int:
+    """Initial shuffle partition count so each reducer starts near ``target_bytes``.
+
+    Adaptive execution coalesces small partitions afterwards, so erring on
+    the high side is cheap; erring low makes reducers spill.
+    """
+    return max(200, int(input_bytes // target_bytes) + 1)
+
+
 def build_session(master: str | None = None, app_name: str = "almanac",
-                  extra_conf: dict | None = None) -> SparkSession:
+                  extra_conf: dict | None = None, input_bytes: int | None = None) -> SparkSession:
     """Create (or reuse) a session with ``RECOMMENDED_CONF`` applied.
 
-    On a cluster leave ``master`` as None so the launcher decides.
+    On a cluster leave ``master`` as None so the launcher decides. Given the
+    size of the largest input, the initial shuffle partition count is sized
+    so reducers start near the advisory partition size.
     """
     builder = SparkSession.builder.appName(app_name)
+    if input_bytes:
+        n = str(shuffle_partitions_for(input_bytes))
+        builder = builder.config("spark.sql.shuffle.partitions", n).config(
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum", n)
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():

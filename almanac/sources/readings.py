@@ -10,7 +10,7 @@ always equal the input rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,11 +61,29 @@ def latest_readings(valid: DataFrame) -> DataFrame:
     """One current value per (station_id, day, element): the newest arrival wins.
 
     Among rows with the same latest ``received_at`` the larger value wins, so
-    the result does not depend on input order or batching. Planned as a
-    hash aggregate with a map-side partial step: a hot station's re-sent rows
-    collapse before the shuffle.
+    the result does not depend on input order or batching. Planned as one
+    aggregate with a map-side partial step (sort-based, because the ordering
+    key is a struct), so a hot station's re-sent rows collapse before the
+    single shuffle.
     """
     best = F.max(F.struct("received_at", "value")).alias("best")
     return (valid.groupBy("station_id", "day", "element").agg(best)
             .select("station_id", "day", "element", F.col("best.value").alias("value"),
                     F.col("best.received_at").alias("received_at")))
+
+
+CSV_COLUMNS = RAW_COLUMNS[:-1]
+
+
+def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless daily-reading CSV files (id, yyyyMMdd day, element, value, flags, time).
+
+    Every field is read as text (validation happens in ``classify_readings``),
+    extra fields are ignored and missing ones are NULL. A file carries no
+    arrival time, so ``received_at`` is the file's modification time: a
+    corrected file dropped later wins over the earlier one.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
+    df = spark.read.csv(path, schema=schema, header=False, mode="PERMISSIVE")
+    return (df.withColumn("received_at", F.col("_metadata.file_modification_time"))
+            .to(RAW_SCHEMA))

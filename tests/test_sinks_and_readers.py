@@ -14,7 +14,7 @@ from almanac.sources.labor import (AREA_FILE_COLUMNS, AREA_HEADER, SERIES_FILE_C
                                    SERIES_HEADER, VALUE_FILE_COLUMNS, VALUE_HEADER,
                                    parse_labor_series, parse_labor_values, read_tab_file,
                                    read_zip_file)
-from almanac.sources.readings import RAW_COLUMNS, valid_readings
+from almanac.sources.readings import RAW_COLUMNS, read_readings_csv, valid_readings
 from almanac.sources.sheets import read_sheet_files, sheet_days
 from almanac.sources.stations import parse_station_lines, read_station_file
 from almanac.sources.tables import read_table
@@ -135,3 +135,18 @@ def test_book_files_round_trip(spark, scratch_dir):
     _write_files(lines, "book", "line_no", "text", f"{scratch_dir}/books")
     back = read_book_files(spark, f"{scratch_dir}/books")
     assert _sorted(book_tokens(back)) == _sorted(book_tokens(lines))
+
+
+def test_readings_csv_round_trip(spark, scratch_dir):
+    raw = read_table(spark, SF, "readings")
+    (raw.drop("received_at").coalesce(1).write
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(f"{scratch_dir}/csv", header=False))
+    back = read_readings_csv(spark, f"{scratch_dir}/csv")
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in raw.schema]
+    assert back.where(F.col("received_at").isNull()).count() == 0
+    strip = [c for c in RAW_COLUMNS if c != "received_at"]
+    fix = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in strip]
+    assert _sorted(valid_readings(back).select("station_id", "day", "element", "value")) == \
+        _sorted(valid_readings(raw).select("station_id", "day", "element", "value"))
+    assert _sorted(back.select(*fix)) == _sorted(raw.select(*fix))
