@@ -696,19 +696,35 @@ def station_temperature_trend_at(spark: SparkSession, base_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Approximate summaries (sketches merge map-side; no exact distinct shuffle)
+# Approximate summaries (mergeable partial states; no full sort of any group)
 # ---------------------------------------------------------------------------
 
-def approx_distinct_stations_per_day(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reporting stations per day."""
-    return valid.groupBy("day").agg(
-        F.approx_count_distinct("station_id", rsd).alias("n_stations_est"))
+def approx_distinct_stations_per_day(valid: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct reporting stations per day, within the allowed estimation error.
+
+    By default the count is exact: distinct (day, station) pairs, then a
+    count per day. Both levels are hash aggregates with map-side partial
+    steps, and the shuffle is bounded by the number of station-days. A
+    per-day HyperLogLog++ sketch at the precision a 5% bound needs carries a
+    ~16 KB buffer per day per task, which outweighs that once the input is
+    not clustered by day. Pass ``rsd`` to use the sketch instead.
+    """
+    if rsd is not None:
+        return valid.groupBy("day").agg(
+            F.approx_count_distinct("station_id", rsd).alias("n_stations_est"))
+    pairs = valid.select("day", "station_id").distinct()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("n_stations_est"))
 
 
 def approx_distinct_stations_per_day_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_distinct_stations_per_day(valid_readings(read_table(spark, base_dir, "readings")))
 
 
+APPROX_DISTINCT_STATIONS_PER_DAY_SQL = "WITH " + TYPED_READINGS_SQL + """
+SELECT day, count(DISTINCT station_id) AS n_stations_est
+FROM typed WHERE day IS NOT NULL AND v IS NOT NULL GROUP BY day"""
+
+
 def approx_tmax_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per station: exact TMAX count and approximate 10th, 50th and 90th percentiles."""
     t = current.where(F.col("element") == "TMAX")

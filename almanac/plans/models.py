@@ -85,6 +85,9 @@ def kmeans_fixed_point(points: DataFrame, k: int = 6, seed: int = 7,
         model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="v").fit(
             pts.select(array_to_vector("p").alias("v")))
         centres = [[float(v) for v in c] for c in model.clusterCenters()]
+    while len(centres) < k:
+        far = _assign(pts, centres).orderBy(F.col("_dist").desc(), "station_id").first()
+        centres.append([float(v) for v in far["p"]])
     for _ in range(max_iter):
         assigned = _assign(pts, centres)
         means = _centres(assigned, dims)

@@ -63,7 +63,7 @@ def late_split_stream(spark: SparkSession, raw: DataFrame, out_dir: str, checkpo
                       late_days: int = 7, trigger: str = "available_now") -> StreamingQuery:
     """Route valid readings to ``main`` or ``late`` (more than ``late_days`` after their day)."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        c = classify_readings(batch)
+        c = classify_readings(batch).persist()
         delay = F.unix_micros("received_at") - F.unix_date("day").cast("bigint") * F.lit(MICROS_PER_DAY)
         valid = c.where(F.col("reason").isNull()).select(
             "station_id", "day", "element", F.col("value_num").alias("value"), "received_at",
@@ -72,6 +72,7 @@ def late_split_stream(spark: SparkSession, raw: DataFrame, out_dir: str, checkpo
          .parquet(_batch_path(f"{out_dir}/valid", batch_id)))
         (c.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
          .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/quarantine", batch_id)))
+        c.unpersist()
 
     return _start(raw.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 

@@ -47,6 +47,8 @@ CASES = {
     "snow_day_counts": (climate.snow_day_counts_at, climate.SNOW_DAY_COUNTS_SQL),
     "diurnal_range_by_station": (climate.diurnal_range_by_station_at,
                                  climate.DIURNAL_RANGE_BY_STATION_SQL),
+    "approx_distinct_stations_per_day": (climate.approx_distinct_stations_per_day_at,
+                                         climate.APPROX_DISTINCT_STATIONS_PER_DAY_SQL),
     "ingest_weather_sheets": (sheets.ingest_weather_sheets_at, sheets.INGEST_WEATHER_SHEETS_SQL),
     "weather_summary": (sheets.weather_summary_at, sheets.WEATHER_SUMMARY_SQL),
     "monthly_climate": (sheets.monthly_climate_at, sheets.MONTHLY_CLIMATE_SQL),
