@@ -277,6 +277,7 @@ def annual_rates_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return annual_rates(_current_rates(spark, base_dir))
 
 
+# Means of non-integer rates: equal to the job up to summation order (last bits).
 ANNUAL_RATES_SQL = "WITH " + CURRENT_VALUES_SQL + """
 SELECT id, year, count(value) FILTER (WHERE period BETWEEN 'M01' AND 'M12' AND length(period) = 3) AS n_months,
        avg(value) FILTER (WHERE period BETWEEN 'M01' AND 'M12' AND length(period) = 3) AS monthly_mean,
