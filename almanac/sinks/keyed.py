@@ -22,6 +22,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almanac.plans.labor import labor_values_latest
+from almanac.sources.readings import latest_readings, valid_readings
 
 SNAPSHOT_PREFIX = "snapshot="
 
@@ -78,3 +82,36 @@ class KeyedTable:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self._snapshot_path(n))
         return n
+
+
+def readings_latest_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Current readings keyed by (station_id, day, element): newest arrival, then larger value.
+
+    Partitioned by year of day, so each snapshot writes many moderate files.
+    """
+    def reduce(df: DataFrame) -> DataFrame:
+        return latest_readings(df).withColumn("year", F.year("day"))
+
+    return KeyedTable(spark, path, ["station_id", "day", "element"], reduce, ["year"])
+
+
+def merge_readings(table: KeyedTable, raw_batch: DataFrame) -> int:
+    """Validate a batch of raw readings and merge its current values into ``table``."""
+    batch = latest_readings(valid_readings(raw_batch)).withColumn("year", F.year("day"))
+    return table.merge(batch)
+
+
+def labor_latest_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Current labor values keyed by (id, year, period): revised rows first, then larger value."""
+    def reduce(df: DataFrame) -> DataFrame:
+        best = F.max(F.struct(F.col("revised").alias("r"), F.col("value").alias("v")))
+        return (df.groupBy("id", "year", "period").agg(best.alias("b"))
+                .select("id", "year", "period", F.col("b.v").alias("value"),
+                        F.col("b.r").alias("revised")))
+
+    return KeyedTable(spark, path, ["id", "year", "period"], reduce, ["year"])
+
+
+def merge_labor_values(table: KeyedTable, labor_rows: DataFrame) -> int:
+    """Merge a release of parsed labor rows into the current-values table."""
+    return table.merge(labor_values_latest(labor_rows))

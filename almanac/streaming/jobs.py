@@ -86,6 +86,32 @@ def read_late_split(spark: SparkSession, out_dir: str, late: bool | None = None)
                      F.col("is_late").cast("boolean").alias("is_late"))
 
 
+# ---------------------------------------------------------------------------
+# Resumable ingest: valid rows by year and the quarantine, through file sinks
+# ---------------------------------------------------------------------------
+
+def ingest_readings_stream(spark: SparkSession, raw: DataFrame, out_dir: str, checkpoint: str,
+                           trigger: str = "available_now") -> list[StreamingQuery]:
+    """Valid readings to ``<out_dir>/valid`` partitioned by year; invalid ones to the quarantine.
+
+    The file sink commits each micro-batch in its own log, and readers of the
+    folder see only committed files, so a stopped run resumes from its
+    checkpoint without losing or doubling a row.
+    """
+    c = classify_readings(raw)
+    valid = (c.where(F.col("reason").isNull())
+             .select("station_id", "day", "element", F.col("value_num").alias("value"),
+                     "m_flag", "q_flag", "s_flag", "obs_time", "received_at",
+                     F.year("day").alias("year")))
+    bad = c.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    return [
+        _start(valid.writeStream.format("parquet").option("path", f"{out_dir}/valid")
+               .partitionBy("year").outputMode("append"), f"{checkpoint}/valid", trigger),
+        _start(bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
+               .outputMode("append"), f"{checkpoint}/quarantine", trigger),
+    ]
+
+
 # ---------------------------------------------------------------------------
 # Exact-duplicate removal
 # ---------------------------------------------------------------------------

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from almanac.plans import labor
-from almanac.sinks.keyed import KeyedTable
+from almanac.sinks.keyed import (KeyedTable, labor_latest_table, merge_labor_values,
+                                 merge_readings, readings_latest_table)
 from almanac.sinks.tables import ingest_readings, ingest_weather_sheets, write_table
 from almanac.sources.books import book_tokens, read_book_files
 from almanac.sources.labor import (AREA_FILE_COLUMNS, AREA_HEADER, SERIES_FILE_COLUMNS,
@@ -150,3 +151,25 @@ def test_readings_csv_round_trip(spark, scratch_dir):
     assert _sorted(valid_readings(back).select("station_id", "day", "element", "value")) == \
         _sorted(valid_readings(raw).select("station_id", "day", "element", "value"))
     assert _sorted(back.select(*fix)) == _sorted(raw.select(*fix))
+
+
+def test_readings_merge_in_batches_equals_upsert(spark, scratch_dir):
+    from almanac.plans.climate import readings_upsert_latest
+    raw = read_table(spark, SF, "readings")
+    parts = [raw.where(F.abs(F.xxhash64(*raw.columns)) % 3 == i) for i in range(3)]
+    table = readings_latest_table(spark, f"{scratch_dir}/latest")
+    for i in (2, 0, 1, 0):
+        merge_readings(table, parts[i])
+    got = table.current().select("station_id", "day", "element", "value", "received_at")
+    assert _sorted(got) == _sorted(readings_upsert_latest(raw))
+
+
+def test_labor_merge_in_batches_equals_latest(spark, scratch_dir):
+    rows = parse_labor_values(read_table(spark, SF, "labor_values"))
+    parts = [rows.where(F.abs(F.xxhash64("id", "year", "period", "value")) % 2 == i)
+             for i in range(2)]
+    table = labor_latest_table(spark, f"{scratch_dir}/labor")
+    for i in (1, 0, 1):
+        merge_labor_values(table, parts[i])
+    got = table.current().select("id", "year", "period", "value", "revised")
+    assert _sorted(got) == _sorted(labor.labor_values_latest(rows))

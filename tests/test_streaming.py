@@ -86,3 +86,16 @@ def test_word_counts_survive_restart(spark, scratch_dir):
     from almanac.sources.books import book_tokens
     want = books.word_counts(book_tokens(lines)).select("word", "n")
     assert _sorted(got) == _sorted(want)
+
+
+def test_ingest_stream_resumes_without_loss_or_doubles(spark, scratch_dir):
+    raw, first, second, landing = _two_drops(spark, scratch_dir, "readings")
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for i, part in enumerate((first, second)):
+        _land(part, landing, f"part-{i}")
+        for q in jobs.ingest_readings_stream(spark, jobs.file_stream(spark, f"{landing}/*",
+                                                                     RAW_SCHEMA), out, ck):
+            q.awaitTermination()
+    valid = spark.read.parquet(f"{out}/valid")
+    assert _sorted(valid.drop("year")) == _sorted(valid_readings(raw))
+    assert valid.count() + spark.read.parquet(f"{out}/quarantine").count() == raw.count()
