@@ -189,3 +189,29 @@ def scatter_facets_at(spark: SparkSession, base_dir: str) -> DataFrame:
     means = climate.station_pair_means(read_table(spark, base_dir, "readings"))
     stations = parse_station_lines(read_table(spark, base_dir, "station_lines"))
     return scatter_facets(stations.join(means, stations["sid"] == means["station_id"], "inner"))
+
+
+SCATTER_FACETS_SQL = "WITH " + climate.TYPED_READINGS_SQL + "," + climate.STATIONS_SQL + """,
+r AS (SELECT station_id, element, day, v FROM typed
+      WHERE day IS NOT NULL AND element IN ('TMAX', 'TMIN')),
+pairs AS (SELECT a.station_id AS sid, a.v AS tmax, b.v AS tmin
+          FROM r a JOIN r b ON a.station_id = b.station_id AND a.day = b.day
+          WHERE a.element = 'TMAX' AND b.element = 'TMIN'),
+means AS (SELECT sid, avg(tmax + tmin) / 20 * 1.8 + 32 AS tavg FROM pairs GROUP BY sid),
+k AS (SELECT s.sid, CASE WHEN s.elevation < 500 THEN 0 WHEN s.elevation < 1500 THEN 1 ELSE 2 END AS facet_row,
+             CASE WHEN s.lon < 0 THEN 0 ELSE 1 END AS facet_col, s.lat AS x, m.tavg AS y
+      FROM stations s JOIN means m ON s.sid = m.sid
+      WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL AND s.elevation IS NOT NULL
+        AND m.tavg IS NOT NULL)
+SELECT sid, facet_row, facet_col, x, y, min(x) OVER () AS x_min, max(x) OVER () AS x_max,
+       min(y) OVER () AS y_min, max(y) OVER () AS y_max FROM k"""
+
+RESCALE_LINEAR_SQL = (
+    "WITH pts AS (SELECT sid, x, y FROM (" + climate.STATION_TEMPERATURE_MAP_SQL + ")), "
+    "layers AS (SELECT x, y FROM pts UNION ALL SELECT x, y FROM ("
+    + labor.COUNTY_UNEMPLOYMENT_MAP_SQL + ")), "
+    "r AS (SELECT min(x) FILTER (WHERE NOT isnan(x)) AS xlo, max(x) FILTER (WHERE NOT isnan(x)) AS xhi, "
+    "min(y) FILTER (WHERE NOT isnan(y)) AS ylo, max(y) FILTER (WHERE NOT isnan(y)) AS yhi FROM layers) "
+    "SELECT sid, CASE WHEN xhi <> xlo THEN 0.0::DOUBLE + (x - xlo) * 800.0::DOUBLE / (xhi - xlo) END AS px, "
+    "CASE WHEN yhi <> ylo THEN 600.0::DOUBLE + (y - ylo) * (-600.0)::DOUBLE / (yhi - ylo) END AS py "
+    "FROM pts, r")

@@ -407,6 +407,13 @@ def rolling_7day_mean_tmax_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling_7day_mean_tmax(_current(spark, base_dir))
 
 
+ROLLING_7DAY_MEAN_TMAX_SQL = "WITH " + LATEST_READINGS_SQL + """
+SELECT station_id, day, count(value) OVER w AS n_days, avg(value) OVER w AS mean7
+FROM latest WHERE element = 'TMAX'
+WINDOW w AS (PARTITION BY station_id ORDER BY day
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+
 def warm_spell_runs(current: DataFrame, threshold: float = 300.0, min_days: int = 3) -> DataFrame:
     """Runs of ``min_days``+ consecutive days with TMAX >= ``threshold`` (tenths of °C) per station.
 

@@ -476,3 +476,22 @@ def labor_force_bars(labor_rows: DataFrame, series_raw: DataFrame, areas: DataFr
 def labor_force_bars_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return labor_force_bars(_values(spark, base_dir), read_table(spark, base_dir, "labor_series"),
                             read_table(spark, base_dir, "area_codes"))
+
+
+LABOR_FORCE_BARS_SQL = "WITH " + LABOR_ROWS_SQL + "," + SERIES_SQL + r""",
+cats AS (SELECT area_code, regexp_replace(area_text, '^\s+|\s+$', '', 'g') AS category,
+                row_number() OVER (ORDER BY sort_sequence, area_code) - 1 AS i
+         FROM area_codes WHERE area_type_code = 'A'),
+vals AS (SELECT id, max(value) AS value FROM labor_rows WHERE period = 'M13' AND year = 2019
+         GROUP BY id HAVING max(value) IS NOT NULL),
+p AS (SELECT c.category, c.i,
+             max(v.value) FILTER (WHERE s.measure_code = '04') AS v0,
+             max(v.value) FILTER (WHERE s.measure_code = '05') AS v1
+      FROM vals v JOIN series s ON v.id = s.sid JOIN cats c ON s.area = c.area_code
+      WHERE s.measure_code IN ('04', '05') GROUP BY c.category, c.i),
+b AS (SELECT *, CAST(i AS DOUBLE) + (1.0::DOUBLE - 0.8::DOUBLE) / 2 AS x0 FROM p)
+SELECT category, '04' AS series, x0, x0 + 0.8::DOUBLE AS x1, 0.0::DOUBLE AS y0, v0 AS y1
+FROM b WHERE v0 IS NOT NULL
+UNION ALL
+SELECT category, '05', x0, x0 + 0.8::DOUBLE, coalesce(v0, 0.0), coalesce(v0, 0.0) + v1
+FROM b WHERE v1 IS NOT NULL"""

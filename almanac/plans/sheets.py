@@ -248,6 +248,13 @@ def month_records_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return month_records(_days(spark, base_dir))
 
 
+MONTH_RECORDS_SQL = "WITH " + SHEET_DAYS_SQL + """
+SELECT sheet, month, count(*) AS n,
+       list({'line_no': line_no, 'year': year, 'day': day, 'tmax': tmax, 'tmin': tmin}
+            ORDER BY line_no) AS records
+FROM days GROUP BY sheet, month"""
+
+
 def error_bars(days: DataFrame) -> DataFrame:
     """Monthly mean daily high per sheet with a one-standard-deviation bar."""
     agg = days.groupBy("sheet", F.col("month").alias("x")).agg(

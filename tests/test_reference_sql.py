@@ -80,6 +80,12 @@ CASES = {
                                 labor.LABOR_CONSISTENCY_CHECK_SQL),
     "state_rate_ranking": (labor.state_rate_ranking_at, labor.STATE_RATE_RANKING_SQL),
     "first_series": (labor.first_series_at, labor.FIRST_SERIES_SQL),
+    "labor_force_bars": (labor.labor_force_bars_at, labor.LABOR_FORCE_BARS_SQL),
+    "rolling_7day_mean_tmax": (climate.rolling_7day_mean_tmax_at,
+                               climate.ROLLING_7DAY_MEAN_TMAX_SQL),
+    "month_records": (sheets.month_records_at, sheets.MONTH_RECORDS_SQL),
+    "scatter_facets": (charts.scatter_facets_at, charts.SCATTER_FACETS_SQL),
+    "rescale_linear": (charts.rescale_linear_at, charts.RESCALE_LINEAR_SQL),
     "book_tokens": (books.book_tokens_at, books.BOOK_TOKENS_SQL),
     "word_counts": (books.word_counts_at, books.WORD_COUNTS_SQL),
     "word_counts_by_book": (books.word_counts_by_book_at, books.WORD_COUNTS_BY_BOOK_SQL),
