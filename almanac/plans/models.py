@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from almanac.plans.climate import _daily_pairs, readings_upsert_latest, station_monthly_normals
 from almanac.session import materialize
+from almanac.sinks.tables import read_current, write_table
 from almanac.sources.tables import read_table
 
 MONTHS = list(range(1, 13))
@@ -176,13 +177,14 @@ def coefficient_table(spark: SparkSession, model: dict[str, float]) -> DataFrame
                                  "term string, coef double")
 
 
-def save_tmin_model(coefficients: DataFrame, path: str) -> None:
-    """Persist the fitted coefficients as a small Parquet table for later scoring."""
-    coefficients.coalesce(1).write.mode("overwrite").parquet(path)
+def save_tmin_model(coefficients: DataFrame, path: str) -> int:
+    """Commit the fitted coefficients as the new snapshot of a small model table."""
+    return write_table(coefficients.coalesce(1), path)
 
 
 def load_tmin_model(spark: SparkSession, path: str) -> dict[str, float]:
-    return {r["term"]: r["coef"] for r in spark.read.parquet(path).collect()}
+    """The coefficients of the newest saved model."""
+    return {r["term"]: r["coef"] for r in read_current(spark, path).collect()}
 
 
 def tmin_from_tmax_fit(current: DataFrame) -> DataFrame:

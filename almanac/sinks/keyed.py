@@ -1,10 +1,11 @@
 """A keyed table updated by merging batches, without a table-format library.
 
-Each merge writes a new *snapshot* ``<path>/snapshot=<n>`` holding one row per
-key: the previous snapshot and the batch are combined with the table's
-reduce rule. A snapshot counts only once Spark's committer has written its
-``_SUCCESS`` marker, so a merge that stops half way leaves the previous
-snapshot current and is simply redone.
+Each merge writes a new *snapshot* ``<path>/snapshot=<n>`` (see
+``sinks.tables.SnapshotTable``) holding one row per key: the previous
+snapshot and the batch are combined with the table's reduce rule. A
+snapshot counts only once Spark's committer has written its ``_SUCCESS``
+marker, so a merge that stops half way leaves the previous snapshot current
+and is simply redone into a fresh folder. Nothing is ever deleted.
 
 The reduce rule must be commutative and idempotent (for instance "keep the
 newest arrival" or "keep the larger running count"). Then merging batches
@@ -25,63 +26,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.plans.labor import labor_values_latest
+from almanac.sinks.tables import SnapshotTable
 from almanac.sources.readings import latest_readings, valid_readings
 
-SNAPSHOT_PREFIX = "snapshot="
-
-
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  reduce: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.keys = list(keys)
         self.reduce = reduce
-        self.partition_by = list(partition_by)
-
-    # -- file system access through Hadoop, so any cluster file system works --
-    def _fs(self):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
+        self.snapshots = SnapshotTable(spark, path, partition_by)
 
     def committed_snapshots(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
-                n = name[len(SNAPSHOT_PREFIX):]
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if n.isdigit() and fs.exists(marker):
-                    found.append(int(n))
-        return sorted(found)
-
-    def _snapshot_path(self, n: int) -> str:
-        return f"{self.path}/{SNAPSHOT_PREFIX}{n:08d}"
+        return self.snapshots.committed_snapshots()
 
     def current(self) -> DataFrame | None:
         """The latest committed snapshot, or None before the first merge."""
-        snaps = self.committed_snapshots()
-        if not snaps:
-            return None
-        return self.spark.read.parquet(self._snapshot_path(snaps[-1]))
+        return self.snapshots.current()
 
     def merge(self, batch: DataFrame) -> int:
         """Fold ``batch`` into the table; returns the new snapshot number."""
-        snaps = self.committed_snapshots()
         cur = self.current()
         combined = batch if cur is None else cur.unionByName(batch.select(*cur.columns))
-        merged = self.reduce(combined)
-        n = (snaps[-1] + 1) if snaps else 1
-        writer = merged.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._snapshot_path(n))
-        return n
+        return self.snapshots.write(self.reduce(combined))
 
 
 def readings_latest_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,9 +1,15 @@
 """Writing result tables so that a re-run or a resumed run gives the same table.
 
-Spark's file commit protocol publishes a job's files only when the job
-commits, so a stopped write leaves no partial table behind. With dynamic
-partition overwrite a re-run replaces exactly the partitions it produces and
-nothing else, which makes every write here idempotent.
+Writers here never delete anything. Each write of a table goes to a fresh
+snapshot folder ``<path>/snapshot=<n>``; Spark's file commit protocol writes
+``_SUCCESS`` only when the job commits, and readers take the newest committed
+snapshot. So:
+
+* a stopped write leaves no partial table behind (its folder has no marker
+  and is skipped; an operator may remove it later);
+* running a job again on the same input commits a new snapshot with the same
+  rows, which is then the table;
+* readers of an older snapshot are never disturbed by a new write.
 """
 
 from __future__ import annotations
@@ -16,20 +22,76 @@ from pyspark.sql import functions as F
 from almanac.sources.readings import quarantined_readings, valid_readings
 from almanac.sources.sheets import quarantined_sheet_lines, sheet_days
 
+SNAPSHOT_PREFIX = "snapshot="
+
+
+class SnapshotTable:
+    """A table stored as numbered, committed snapshots under one folder."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (),
+                 fmt: str = "parquet"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = list(partition_by)
+        self.fmt = fmt
+
+    # File system access through Hadoop, so any cluster file system works.
+    def _fs(self):
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
+
+    def _snapshots(self, committed: bool) -> list[int]:
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not (status.isDirectory() and name.startswith(SNAPSHOT_PREFIX)):
+                continue
+            n = name[len(SNAPSHOT_PREFIX):]
+            if not n.isdigit():
+                continue
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if not committed or fs.exists(marker):
+                found.append(int(n))
+        return sorted(found)
+
+    def committed_snapshots(self) -> list[int]:
+        return self._snapshots(committed=True)
+
+    def snapshot_path(self, n: int) -> str:
+        return f"{self.path}/{SNAPSHOT_PREFIX}{n:08d}"
+
+    def current(self) -> DataFrame | None:
+        """The newest committed snapshot, or None before the first write."""
+        snaps = self.committed_snapshots()
+        if not snaps:
+            return None
+        return self.spark.read.format(self.fmt).load(self.snapshot_path(snaps[-1]))
+
+    def write(self, df: DataFrame) -> int:
+        """Commit ``df`` as a new snapshot (never reusing a folder); returns its number."""
+        existing = self._snapshots(committed=False)
+        n = (existing[-1] + 1) if existing else 1
+        writer = df.write.mode("errorifexists").format(self.fmt)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.save(self.snapshot_path(n))
+        return n
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                fmt: str = "parquet") -> None:
-    """Overwrite ``path`` with ``df``; with partitions, only the partitions present in ``df``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        writer = df.write.mode("overwrite").format(fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+                fmt: str = "parquet") -> int:
+    """Commit ``df`` as the new current snapshot of the table at ``path``."""
+    return SnapshotTable(df.sparkSession, path, partition_by, fmt).write(df)
+
+
+def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The current (newest committed) snapshot of a table written with ``write_table``."""
+    return SnapshotTable(spark, path, fmt=fmt).current()
 
 
 def ingest_readings(spark: SparkSession, raw: DataFrame, out_path: str,
@@ -38,7 +100,7 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, out_path: str,
 
     Both outputs derive from the same deterministic expressions, so together
     they hold every input row exactly once, and running the job again on
-    the same input rewrites the same partitions with the same rows.
+    the same input commits tables with the same rows.
     """
     valid = valid_readings(raw).withColumn("year", F.year("day"))
     write_table(valid, out_path, ["year"])
@@ -50,7 +112,3 @@ def ingest_weather_sheets(spark: SparkSession, lines: DataFrame, out_path: str,
     """Write parsed sheet days (partitioned by sheet) and the quarantined data lines."""
     write_table(sheet_days(lines), out_path, ["sheet"])
     write_table(quarantined_sheet_lines(lines), quarantine_path)
-
-
-def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)

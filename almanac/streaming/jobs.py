@@ -5,8 +5,6 @@ in a checkpoint folder, and writes to sinks that stay exactly-once across
 restarts:
 
 * the file sink (its own commit log) for append-only outputs;
-* ``foreachBatch`` writes keyed by the micro-batch id (a replayed batch
-  overwrites its own folder);
 * ``KeyedTable`` merges whose reduce rule is idempotent, for keyed results.
 
 ``trigger="available_now"`` processes everything present and stops, which is
@@ -51,35 +49,36 @@ def _start(writer, checkpoint: str, trigger: str) -> StreamingQuery:
     return writer.start()
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id:012d}"
-
-
 # ---------------------------------------------------------------------------
 # Late split: main and late tables plus quarantine, keyed by batch id
 # ---------------------------------------------------------------------------
 
 def late_split_stream(spark: SparkSession, raw: DataFrame, out_dir: str, checkpoint: str,
-                      late_days: int = 7, trigger: str = "available_now") -> StreamingQuery:
-    """Route valid readings to ``main`` or ``late`` (more than ``late_days`` after their day)."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        c = classify_readings(batch).persist()
-        delay = F.unix_micros("received_at") - F.unix_date("day").cast("bigint") * F.lit(MICROS_PER_DAY)
-        valid = c.where(F.col("reason").isNull()).select(
-            "station_id", "day", "element", F.col("value_num").alias("value"), "received_at",
-            (delay > F.lit(late_days * MICROS_PER_DAY)).alias("is_late"))
-        (valid.write.mode("overwrite").partitionBy("is_late")
-         .parquet(_batch_path(f"{out_dir}/valid", batch_id)))
-        (c.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
-         .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/quarantine", batch_id)))
-        c.unpersist()
-
-    return _start(raw.writeStream.foreachBatch(write_batch), checkpoint, trigger)
+                      late_days: int = 7, trigger: str = "available_now") -> list[StreamingQuery]:
+    """Route valid readings to main or late (more than ``late_days`` after their day).
+
+    Valid rows go to ``<out_dir>/valid`` partitioned by ``is_late`` (the main
+    table is ``is_late=false``, the late table ``is_late=true``); invalid rows
+    go to ``<out_dir>/quarantine``. Both are file sinks, committed per
+    micro-batch in their own logs, so restarts neither lose nor repeat rows.
+    """
+    c = classify_readings(raw)
+    delay = F.unix_micros("received_at") - F.unix_date("day").cast("bigint") * F.lit(MICROS_PER_DAY)
+    valid = c.where(F.col("reason").isNull()).select(
+        "station_id", "day", "element", F.col("value_num").alias("value"), "received_at",
+        (delay > F.lit(late_days * MICROS_PER_DAY)).alias("is_late"))
+    bad = c.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    return [
+        _start(valid.writeStream.format("parquet").option("path", f"{out_dir}/valid")
+               .partitionBy("is_late").outputMode("append"), f"{checkpoint}/valid", trigger),
+        _start(bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
+               .outputMode("append"), f"{checkpoint}/quarantine", trigger),
+    ]
 
 
 def read_late_split(spark: SparkSession, out_dir: str, late: bool | None = None) -> DataFrame:
     """The split readings; ``late=False`` is the main table, ``True`` the late table."""
-    df = spark.read.option("basePath", f"{out_dir}/valid").parquet(f"{out_dir}/valid/*")
+    df = spark.read.parquet(f"{out_dir}/valid")
     if late is not None:
         df = df.where(F.col("is_late") == F.lit(late))
     return df.select("station_id", "day", "element", "value", "received_at",

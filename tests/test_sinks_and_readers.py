@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from almanac.plans import labor
 from almanac.sinks.keyed import (KeyedTable, labor_latest_table, merge_labor_values,
                                  merge_readings, readings_latest_table)
-from almanac.sinks.tables import ingest_readings, ingest_weather_sheets, write_table
+from almanac.sinks.tables import (SnapshotTable, ingest_readings, ingest_weather_sheets,
+                                  read_current, write_table)
 from almanac.sources.books import book_tokens, read_book_files
 from almanac.sources.labor import (AREA_FILE_COLUMNS, AREA_HEADER, SERIES_FILE_COLUMNS,
                                    SERIES_HEADER, VALUE_FILE_COLUMNS, VALUE_HEADER,
@@ -55,22 +56,27 @@ def test_ingest_readings_is_repeatable(spark, scratch_dir):
     raw = read_table(spark, SF, "readings")
     out, bad = f"{scratch_dir}/valid", f"{scratch_dir}/quarantine"
     ingest_readings(spark, raw, out, bad)
-    first = _sorted(spark.read.parquet(out))
+    first = _sorted(read_current(spark, out))
     ingest_readings(spark, raw, out, bad)
-    again = spark.read.parquet(out)
+    again = read_current(spark, out)
     assert _sorted(again) == first
-    assert again.count() + spark.read.parquet(bad).count() == raw.count()
+    assert again.count() + read_current(spark, bad).count() == raw.count()
     assert {r.year for r in again.select("year").distinct().collect()} == \
         {r.y for r in valid_readings(raw).select(F.year("day").alias("y")).distinct().collect()}
-    assert set(spark.read.parquet(bad).columns) == set(RAW_COLUMNS) | {"reason"}
+    assert set(read_current(spark, bad).columns) == set(RAW_COLUMNS) | {"reason"}
 
 
-def test_partition_overwrite_replaces_only_its_partitions(spark, scratch_dir):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    write_table(df, scratch_dir + "/t", ["k"])
-    write_table(spark.createDataFrame([(2, "c")], "k int, v string"), scratch_dir + "/t", ["k"])
-    assert sorted((r.k, r.v) for r in spark.read.parquet(scratch_dir + "/t").collect()) == \
-        [(1, "a"), (2, "c")]
+def test_snapshots_commit_and_never_reuse_a_folder(spark, scratch_dir):
+    path = scratch_dir + "/t"
+    assert read_current(spark, path) is None
+    write_table(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path, ["k"])
+    # A folder left by a write that stopped before committing: no _SUCCESS marker.
+    os.makedirs(f"{path}/snapshot=00000002/k=9")
+    n = write_table(spark.createDataFrame([(2, "c")], "k int, v string"), path, ["k"])
+    assert n == 3
+    assert sorted((r.k, r.v) for r in read_current(spark, path).collect()) == [(2, "c")]
+    assert SnapshotTable(spark, path).committed_snapshots() == [1, 3]
+    assert os.path.isdir(f"{path}/snapshot=00000002")
 
 
 def test_station_file_round_trip(spark, scratch_dir):
@@ -128,7 +134,7 @@ def test_sheet_files_round_trip(spark, scratch_dir):
     back = read_sheet_files(spark, f"{scratch_dir}/sheets")
     assert _sorted(sheet_days(back)) == _sorted(sheet_days(lines))
     ingest_weather_sheets(spark, back, f"{scratch_dir}/days", f"{scratch_dir}/bad")
-    assert spark.read.parquet(f"{scratch_dir}/days").count() == sheet_days(lines).count()
+    assert read_current(spark, f"{scratch_dir}/days").count() == sheet_days(lines).count()
 
 
 def test_book_files_round_trip(spark, scratch_dir):

@@ -57,13 +57,15 @@ def test_dedup_and_late_split_survive_restart(spark, scratch_dir):
     src = f"{landing}/*"
     jobs.dedup_stream(spark, jobs.file_stream(spark, src, RAW_SCHEMA), f"{scratch_dir}/d",
                       f"{scratch_dir}/dck").awaitTermination()
-    jobs.late_split_stream(spark, jobs.file_stream(spark, src, RAW_SCHEMA), f"{scratch_dir}/l",
-                           f"{scratch_dir}/lck").awaitTermination()
+    for q in jobs.late_split_stream(spark, jobs.file_stream(spark, src, RAW_SCHEMA),
+                                    f"{scratch_dir}/l", f"{scratch_dir}/lck"):
+        q.awaitTermination()
     _land(second.unionByName(first.limit(20)), landing, "part-b")
     jobs.dedup_stream(spark, jobs.file_stream(spark, src, RAW_SCHEMA), f"{scratch_dir}/d",
                       f"{scratch_dir}/dck").awaitTermination()
-    jobs.late_split_stream(spark, jobs.file_stream(spark, src, RAW_SCHEMA), f"{scratch_dir}/l",
-                           f"{scratch_dir}/lck").awaitTermination()
+    for q in jobs.late_split_stream(spark, jobs.file_stream(spark, src, RAW_SCHEMA),
+                                    f"{scratch_dir}/l", f"{scratch_dir}/lck"):
+        q.awaitTermination()
     deduped = spark.read.schema(RAW_SCHEMA).parquet(f"{scratch_dir}/d")
     assert _sorted(deduped) == _sorted(raw.distinct())
     split = jobs.read_late_split(spark, f"{scratch_dir}/l")
