@@ -20,7 +20,7 @@ from almanac.functions.colour import BLUE_GREEN_RED_0_8, colour_scale
 from almanac.functions.parsing import strip_whitespace
 from almanac.operators.containment import containment_join
 from almanac.operators.histogram import grouped_histogram
-from almanac.sources.labor import (EMPLOYED_MEASURE, RATE_MEASURE, UNEMPLOYED_MEASURE,
+from almanac.sources.labor import (EMPLOYED_MEASURE, UNEMPLOYED_MEASURE,
                                    parse_labor_series, parse_labor_values, postal_places,
                                    rate_rows)
 from almanac.sources.tables import read_table
