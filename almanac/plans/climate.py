@@ -545,9 +545,10 @@ FROM latest l LEFT JOIN normals n ON l.station_id = n.station_id AND month(l.day
 WHERE l.element = 'TMAX'"""
 
 
-def record_high_by_calendar_day(current: DataFrame) -> DataFrame:
-    """Per station and calendar day: record TMAX (°C), first year reached, years with a value."""
-    t = current.where(F.col("element") == "TMAX")
+def calendar_day_records(current: DataFrame, element: str) -> DataFrame:
+    """Per station and calendar day (29 February its own): the highest value of ``element``
+    divided by 10, the earliest year it was reached, and the number of years with a value."""
+    t = current.where(F.col("element") == element)
     best = F.max(F.struct(F.col("value"), (-F.year("day")).alias("neg_year")))
     return (t.groupBy("station_id", F.month("day").alias("month"),
                       F.dayofmonth("day").alias("dom"))
@@ -556,6 +557,11 @@ def record_high_by_calendar_day(current: DataFrame) -> DataFrame:
                     (-F.col("_b.neg_year")).cast("int").alias("record_year"), "n_years"))
 
 
+def record_high_by_calendar_day(current: DataFrame) -> DataFrame:
+    """Per station and calendar day: record TMAX (°C), first year reached, years with a value."""
+    return calendar_day_records(current, "TMAX")
+
+
 def record_high_by_calendar_day_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return record_high_by_calendar_day(_current(spark, base_dir))
 
@@ -569,6 +575,51 @@ SELECT station_id, month, dom, max(value) / 10 AS record,
 FROM t GROUP BY station_id, month, dom"""
 
 
+def precipitation_records_by_station(current: DataFrame) -> DataFrame:
+    """Per station and calendar day: the wettest day on record (mm) and the first year of it."""
+    return calendar_day_records(current, "PRCP")
+
+
+def precipitation_records_by_station_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return precipitation_records_by_station(_current(spark, base_dir))
+
+
+PRECIPITATION_RECORDS_BY_STATION_SQL = RECORD_HIGH_BY_CALENDAR_DAY_SQL.replace(
+    "element = 'TMAX'", "element = 'PRCP'")
+
+
+def station_gap_report(current: DataFrame) -> DataFrame:
+    """Per station and element: reported days, gaps between reports and the longest gap.
+
+    A gap is a pair of consecutive reported days more than one day apart;
+    ``longest_gap_days`` counts the missing days inside the longest one (0
+    when the series has none). The window spans one station-element series,
+    at most one row per calendar day.
+    """
+    w = Window.partitionBy("station_id", "element").orderBy("day")
+    step = F.datediff("day", F.lag("day").over(w))
+    steps = current.select("station_id", "element", "day", step.alias("step"))
+    return (steps.groupBy("station_id", "element")
+            .agg(F.count(F.lit(1)).alias("n_days"), F.count_if(F.col("step") > 1).alias("n_gaps"),
+                 F.coalesce(F.max(F.col("step") - 1), F.lit(0)).cast("int")
+                 .alias("longest_gap_days"),
+                 F.min("day").alias("first_day"), F.max("day").alias("last_day")))
+
+
+def station_gap_report_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_gap_report(_current(spark, base_dir))
+
+
+STATION_GAP_REPORT_SQL = "WITH " + LATEST_READINGS_SQL + """,
+s AS (SELECT station_id, element, day,
+             day - lag(day) OVER (PARTITION BY station_id, element ORDER BY day) AS step
+      FROM latest)
+SELECT station_id, element, count(*) AS n_days, count(*) FILTER (WHERE step > 1) AS n_gaps,
+       CAST(coalesce(max(step - 1), 0) AS INTEGER) AS longest_gap_days,
+       min(day) AS first_day, max(day) AS last_day
+FROM s GROUP BY station_id, element"""
+
+
 def monthly_precipitation_totals(current: DataFrame, wet_tenths: float = 10.0) -> DataFrame:
     """Per station, year and month of PRCP: days, total mm, wet days (>= 1 mm), wettest day mm."""
     t = current.where(F.col("element") == "PRCP")

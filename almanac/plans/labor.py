@@ -495,3 +495,41 @@ FROM b WHERE v0 IS NOT NULL
 UNION ALL
 SELECT category, '05', x0, x0 + 0.8::DOUBLE, coalesce(v0, 0.0), coalesce(v0, 0.0) + v1
 FROM b WHERE v1 IS NOT NULL"""
+
+
+def county_rate_extremes(current_rates: DataFrame, series_raw: DataFrame) -> DataFrame:
+    """Per county rate series: its highest and lowest monthly rate and when each first occurred.
+
+    Months are M01..M12 with a value; ties go to the earliest (year, period).
+    Both extremes come from one aggregate with ordered structs, no sort of
+    any series.
+    """
+    county_ids = _series_keys(series_raw).where(F.col("area_type_code") == "F").select("sid")
+    m = (current_rates.where(F.col("period").isin(MONTHS) & F.col("value").isNotNull())
+         .join(county_ids, F.col("id") == county_ids["sid"], "left_semi"))
+    hi = F.min(F.struct((-F.col("value")).alias("k"), "year", "period"))
+    lo = F.min(F.struct(F.col("value").alias("k"), "year", "period"))
+    return (m.groupBy("id").agg(hi.alias("h"), lo.alias("l"), F.count(F.lit(1)).alias("n_months"))
+            .select("id", "n_months", (-F.col("h.k")).alias("max_rate"),
+                    F.col("h.year").alias("max_year"), F.col("h.period").alias("max_period"),
+                    F.col("l.k").alias("min_rate"), F.col("l.year").alias("min_year"),
+                    F.col("l.period").alias("min_period")))
+
+
+def county_rate_extremes_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return county_rate_extremes(_current_rates(spark, base_dir),
+                                read_table(spark, base_dir, "labor_series"))
+
+
+COUNTY_RATE_EXTREMES_SQL = "WITH " + CURRENT_VALUES_SQL + "," + SERIES_SQL + """,
+m AS (SELECT id, year, period, value FROM current_values
+      WHERE ends_with(id, '03') AND value IS NOT NULL
+        AND period IN ('M01','M02','M03','M04','M05','M06','M07','M08','M09','M10','M11','M12')
+        AND id IN (SELECT sid FROM series WHERE area_type_code = 'F'))
+SELECT id, count(*) AS n_months, max(value) AS max_rate,
+       arg_min(year, (-value, year, period)) AS max_year,
+       arg_min(period, (-value, year, period)) AS max_period,
+       min(value) AS min_rate,
+       arg_min(year, (value, year, period)) AS min_year,
+       arg_min(period, (value, year, period)) AS min_period
+FROM m GROUP BY id"""

@@ -80,6 +80,10 @@ CASES = {
                                 labor.LABOR_CONSISTENCY_CHECK_SQL),
     "state_rate_ranking": (labor.state_rate_ranking_at, labor.STATE_RATE_RANKING_SQL),
     "first_series": (labor.first_series_at, labor.FIRST_SERIES_SQL),
+    "county_rate_extremes": (labor.county_rate_extremes_at, labor.COUNTY_RATE_EXTREMES_SQL),
+    "precipitation_records_by_station": (climate.precipitation_records_by_station_at,
+                                         climate.PRECIPITATION_RECORDS_BY_STATION_SQL),
+    "station_gap_report": (climate.station_gap_report_at, climate.STATION_GAP_REPORT_SQL),
     "labor_force_bars": (labor.labor_force_bars_at, labor.LABOR_FORCE_BARS_SQL),
     "rolling_7day_mean_tmax": (climate.rolling_7day_mean_tmax_at,
                                climate.ROLLING_7DAY_MEAN_TMAX_SQL),
