@@ -21,10 +21,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def days_in_month(year, month) -> Column:
+    """Length of a month of the proleptic Gregorian calendar (NULL for a month outside 1..12)."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+            .when(month.isin(4, 6, 9, 11), F.lit(30))
+            .when((month >= 1) & (month <= 12), F.lit(31)))
+
+
 def strict_day(c) -> Column:
-    """``yyyyMMdd`` text to a date; NULL unless eight digits forming a real date."""
+    """``yyyyMMdd`` text to a date; NULL unless eight digits forming a real date (year >= 1).
+
+    The calendar check is integer arithmetic on the three digit groups, and
+    the date is built only from parts already known to be valid, so no row
+    goes through a text date formatter or its exception path.
+    """
     c = _col(c)
-    return F.when(c.rlike(DAY_DIGITS), F.try_to_date(c, "yyyyMMdd"))
+    year = F.substring(c, 1, 4).try_cast("int")
+    month = F.substring(c, 5, 2).try_cast("int")
+    day = F.substring(c, 7, 2).try_cast("int")
+    real = (year >= 1) & (day >= 1) & (day <= days_in_month(year, month))
+    return F.when(c.rlike(DAY_DIGITS) & real, F.make_date(year, month, day))
 
 
 def strict_integer(c) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.colour import BLUE_GREEN_RED_0_100, colour_scale
 from almanac.functions.parsing import day_number, strict_day, strict_integer
+from almanac.operators.filtering import keep_parsed
 from almanac.sources.readings import latest_readings, valid_readings
 from almanac.sources.stations import parse_station_lines, station_ids
 from almanac.sources.tables import read_table
@@ -99,9 +100,10 @@ def _day_moments(readings: DataFrame) -> DataFrame:
     ``m``/``n`` count all TMAX/TMIN rows of the day (a row with an unreadable
     value still forms pairs), ``m1``/``n1`` the rows with a number.
     """
-    r = (readings.select("station_id", "element", strict_day("obs_day").alias("day"),
-                         strict_integer("value").alias("v"))
-         .where(F.col("day").isNotNull() & F.col("element").isin("TMAX", "TMIN")))
+    typed = (readings.where(F.col("element").isin("TMAX", "TMIN"))
+             .select("station_id", "element", strict_day("obs_day").alias("day"),
+                     strict_integer("value").alias("v")))
+    r = keep_parsed(typed, ["station_id", "element"], ["day", "v"], F.col("day").isNotNull())
     is_max = F.col("element") == "TMAX"
     is_min = F.col("element") == "TMIN"
     vmax = F.when(is_max, F.col("v"))

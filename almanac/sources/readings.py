@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almanac.functions.parsing import strict_day, strict_integer
+from almanac.operators.filtering import keep_parsed
 
 RAW_SCHEMA = T.StructType([
     T.StructField("station_id", T.StringType()),
@@ -45,10 +46,18 @@ def classify_readings(raw: DataFrame) -> DataFrame:
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:
-    """One typed row per valid raw row; repeated rows stay repeated."""
-    c = classify_readings(raw).where(F.col("reason").isNull())
-    return c.select("station_id", "day", "element", F.col("value_num").alias("value"),
-                    "m_flag", "q_flag", "s_flag", "obs_time", "received_at")
+    """One typed row per valid raw row; repeated rows stay repeated.
+
+    Day and value are parsed once per row (``keep_parsed``), and filters on
+    station, element or flags applied afterwards still reach the scan.
+    """
+    passthrough = ["station_id", "element", "m_flag", "q_flag", "s_flag", "obs_time",
+                   "received_at"]
+    typed = raw.select(*passthrough, strict_day("obs_day").alias("day"),
+                       strict_integer("value").alias("value"))
+    kept = keep_parsed(typed, passthrough, ["day", "value"],
+                       F.col("day").isNotNull() & F.col("value").isNotNull())
+    return kept.select(*VALID_COLUMNS)
 
 
 def quarantined_readings(raw: DataFrame) -> DataFrame:
