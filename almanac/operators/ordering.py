@@ -120,19 +120,3 @@ def running_sum(df: DataFrame, group_cols: Sequence[str], order_col: str, value_
     j = x.join(offsets, cond, "inner")
     keep = [c for c in x.columns if c not in ("__in", "__bt")]
     return j.select(*keep, (F.col("__off") + F.col("__in")).alias(out))
-
-
-def neighbour(df: DataFrame, key_cols: Sequence[str], pos_col: str, offset: int,
-              value_cols: Sequence[str], prefix: str) -> DataFrame:
-    """Attach columns of the row ``offset`` positions away (same keys), NULL if absent.
-
-    An equi-join on ``pos + offset``; prefer ``sequence_neighbours`` for the
-    rows directly before or after, which needs no extra shuffle.
-    """
-    keys = list(key_cols)
-    other = df.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                      (F.col(pos_col) - F.lit(offset)).alias("_k_pos"),
-                      *[F.col(c).alias(prefix + c) for c in value_cols])
-    cond = [df[k] == other[f"_k_{k}"] for k in keys] + [df[pos_col] == other["_k_pos"]]
-    return df.join(other, cond, "left").drop(*[f"_k_{k}" for k in keys], "_k_pos")
-
