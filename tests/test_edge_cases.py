@@ -32,6 +32,7 @@ def readings(spark, rows):
 
 
 def test_strict_day_and_value(spark):
+    # Made-up day and value texts, deliberately malformed, for the parsing rules.
     df = spark.createDataFrame(
         [("20170101", " 35"), ("2017xx01", "12a"), ("20170231", "NaN"), ("", ""),
          (None, None), ("2016-03-04", "1e3"), ("2019063", "-7"), ("20200229", "--")],
@@ -43,6 +44,7 @@ def test_strict_day_and_value(spark):
 
 
 def test_bad_day_checked_before_bad_value(spark):
+    # Made-up readings with deliberately broken days and values.
     raw = readings(spark, [("A", "20170101", "TMAX", "100"), ("B", "2017xx01", "TMAX", "5"),
                            ("C", "2017xx01", "TMAX", "x"), ("D", "20170101", "TMAX", "x")])
     assert valid_readings(raw).count() == 1
@@ -51,6 +53,7 @@ def test_bad_day_checked_before_bad_value(spark):
 
 
 def test_station_lines_cut_short(spark):
+    # A made-up station line, then copies of it cut short on purpose.
     full = "QXC00000080  29.8652  -56.4503  509.9 PL MARCASEL 5 SW" + " " * 20
     lines = [full, full[:30], full[:41], "ABC00000001" + " " * 10 + " -12.5000", full[:50]]
     st = parse_station_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
@@ -78,6 +81,7 @@ HEADER = "Day,DOY,Month,State_id,Year,PRCP,SNOW,TAVE,TMAX,TMIN"
 
 
 def test_sheet_parsing_rules(spark):
+    # Made-up sheet lines: headers, an empty line, missing and unreadable fields.
     lines = sheet_lines(spark, [
         HEADER, "1,1,1,'212142',1895,T,2,12,26,-2", "", HEADER,
         "2,2,1,'212142',1895,0,0,12,.,-2", "3,3,1,'212142',1895,0.5,M,10,20,0",
