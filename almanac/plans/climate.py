@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.colour import BLUE_GREEN_RED_0_100, colour_scale
 from almanac.functions.parsing import day_number, strict_day, strict_integer
+from almanac.operators.charts import scatter_table
 from almanac.operators.filtering import keep_parsed
 from almanac.sources.readings import latest_readings, valid_readings
 from almanac.sources.stations import parse_station_lines, station_ids
@@ -215,9 +216,8 @@ STATION_MEAN_TEMPERATURE_SQL_SQL = (
 
 def station_temperature_map(station_means: DataFrame) -> DataFrame:
     """Chart points: x = lon, y = lat, size 4, blue-green-red colour of tavg (0/50/100 °F)."""
-    return station_means.select(
-        "sid", F.col("lon").alias("x"), F.col("lat").alias("y"), F.lit(4.0).alias("size"),
-        colour_scale("tavg", BLUE_GREEN_RED_0_100).alias("argb"))
+    return scatter_table(station_means, "lon", "lat", 4.0,
+                         colour_scale("tavg", BLUE_GREEN_RED_0_100), keep=["sid"])
 
 
 def station_temperature_map_at(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.colour import BLUE_GREEN_RED_0_8, colour_scale
 from almanac.functions.parsing import strip_whitespace
+from almanac.operators.charts import bar_table, scatter_table
 from almanac.operators.containment import containment_join
 from almanac.operators.histogram import grouped_histogram
 from almanac.sources.labor import (EMPLOYED_MEASURE, UNEMPLOYED_MEASURE,
@@ -206,9 +207,8 @@ def county_unemployment_map(labor_rows: DataFrame, series_raw: DataFrame,
     matches = county_series_matches(series_raw, county_centroids(places))
     rates = rate_rows(labor_rows).select("id", "year", "period", "value")
     j = rates.join(matches, rates["id"] == matches["sid"], "inner")
-    return j.select("id", "year", "period", "county", "state", "value",
-                    F.col("lon").alias("x"), F.col("lat").alias("y"), F.lit(7.0).alias("size"),
-                    colour_scale("value", BLUE_GREEN_RED_0_8).alias("argb"))
+    return scatter_table(j, "lon", "lat", 7.0, colour_scale("value", BLUE_GREEN_RED_0_8),
+                         keep=["id", "year", "period", "county", "state", "value"])
 
 
 def county_unemployment_map_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -431,46 +431,27 @@ def sample_labor_rows_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def labor_force_bars(labor_rows: DataFrame, series_raw: DataFrame, areas: DataFrame,
                      year: int = 2019, stacked: bool = True, frac: float = 0.8) -> DataFrame:
-    """Bar table of unemployed (series 0, measure 04) and employed (1, 05) people per state.
+    """Bar table of unemployed (slot 0, measure 04) and employed (slot 1, 05) people per state.
 
-    Category i (states by ``sort_sequence``) spans [i, i+1); bars fill the
-    middle ``frac`` of it, stacked or side by side.
+    Categories are the state areas in ``sort_sequence`` order; category i
+    spans [i, i+1) and its bars fill the middle ``frac``, stacked or side by
+    side (see ``operators.charts.bar_table``).
     """
     cats = (areas.where(F.col("area_type_code") == "A")
             .select("area_code", strip_whitespace("area_text").alias("category"),
                     "sort_sequence"))
-    cats = cats.select("area_code", "category",
-                       (F.row_number().over(Window.orderBy("sort_sequence", "area_code")) - 1)
-                       .alias("i"))
     s = _series_keys(series_raw).where(
         F.col("measure_code").isin(UNEMPLOYED_MEASURE, EMPLOYED_MEASURE))
     vals = (labor_rows.where((F.col("period") == ANNUAL) & (F.col("year") == year))
             .groupBy("id").agg(F.max("value").alias("value"))
             .where(F.col("value").isNotNull()))
-    j = (vals.join(s, vals["id"] == s["sid"], "inner")
-         .join(cats, "area_code", "inner"))
-    per_cat = j.groupBy("category", "i").agg(
-        F.max(F.when(F.col("measure_code") == UNEMPLOYED_MEASURE, F.col("value"))).alias("v0"),
-        F.max(F.when(F.col("measure_code") == EMPLOYED_MEASURE, F.col("value"))).alias("v1"))
-    i = F.col("i").cast("double")
-    base = i + F.lit((1 - frac) / 2)
-    if stacked:
-        bar0 = (base, base + F.lit(frac), F.lit(0.0), F.col("v0"))
-        y0_1 = F.coalesce(F.col("v0"), F.lit(0.0))
-        bar1 = (base, base + F.lit(frac), y0_1, y0_1 + F.col("v1"))
-    else:
-        half = frac / 2
-        bar0 = (base, base + F.lit(half), F.lit(0.0), F.col("v0"))
-        bar1 = (base + F.lit(half), base + F.lit(2 * half), F.lit(0.0), F.col("v1"))
-
-    def bar(label, value, b):
-        return F.when(value.isNotNull(), F.struct(
-            F.lit(label).alias("series"), b[0].alias("x0"), b[1].alias("x1"),
-            b[2].alias("y0"), b[3].alias("y1")))
-
-    rows = F.filter(F.array(bar(UNEMPLOYED_MEASURE, F.col("v0"), bar0),
-                            bar(EMPLOYED_MEASURE, F.col("v1"), bar1)), lambda x: x.isNotNull())
-    return per_cat.select("category", F.inline(rows))
+    bars = (vals.join(s, vals["id"] == s["sid"], "inner")
+            .join(cats, "area_code", "inner")
+            .select("category", F.col("measure_code").alias("series"),
+                    F.when(F.col("measure_code") == UNEMPLOYED_MEASURE, 0).otherwise(1)
+                    .alias("slot"), "value"))
+    return bar_table(bars, cats.select("category", "sort_sequence"), "category", "sort_sequence",
+                     "series", "slot", "value", stacked=stacked, frac=frac, slots=2)
 
 
 def labor_force_bars_at(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from almanac.functions.colour import (BLACK_GREEN_BLUE_0_6, BLACK_GREEN_BLUE_0_60,
                                       colour_scale)
-from almanac.operators.histogram import bin_edge, bin_index, histogram
+from almanac.operators.charts import error_intervals, scatter_table, stacked_histogram_table
+from almanac.operators.histogram import histogram
 from almanac.operators.ordering import running_sum, sequence_neighbours
 from almanac.sources.sheets import sheet_days
 from almanac.sources.tables import read_table
@@ -160,10 +161,9 @@ FROM bins"""
 
 def precipitation_scatter(days: DataFrame) -> DataFrame:
     """Day of year against daily high on days with known precipitation, wettest last."""
-    return (days.where(F.col("precip") >= 0)
-            .select("sheet", "line_no", "precip", F.col("doy").cast("double").alias("x"),
-                    F.col("tmax").alias("y"), F.lit(3.0).alias("size"),
-                    colour_scale("precip", BLACK_GREEN_BLUE_0_6).alias("argb"))
+    known = days.where(F.col("precip") >= 0)
+    return (scatter_table(known, "doy", "tmax", 3.0, colour_scale("precip", BLACK_GREEN_BLUE_0_6),
+                          keep=["sheet", "line_no", "precip"])
             .orderBy("precip", "sheet", "line_no"))
 
 
@@ -259,8 +259,7 @@ def error_bars(days: DataFrame) -> DataFrame:
     """Monthly mean daily high per sheet with a one-standard-deviation bar."""
     agg = days.groupBy("sheet", F.col("month").alias("x")).agg(
         F.avg("tmax").alias("y"), F.stddev_samp("tmax").alias("sd"))
-    return agg.select("sheet", "x", "y", "sd", (F.col("y") - F.col("sd")).alias("y_lo"),
-                      (F.col("y") + F.col("sd")).alias("y_hi"))
+    return error_intervals(agg, "x", "y", y_error="sd")
 
 
 def error_bars_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,32 +270,9 @@ def stacked_histogram(days: DataFrame, lo: float = -40.0, width: float = 10.0,
                       n_bins: int = 15) -> DataFrame:
     """Daily lows (first) and highs (second) stacked on shared bins; empty bins included.
 
-    One aggregate counts both series per bin; the stack offsets are then
-    plain arithmetic on the two counts, so the top of each stack is the bin's
-    total.
+    The top of each bin's stack is the bin's total count.
     """
-    b_min = bin_index("tmin", lo, width, n_bins)
-    b_max = bin_index("tmax", lo, width, n_bins)
-    per_value = days.select(F.explode(F.array(
-        F.struct(F.lit(0).alias("s"), b_min.alias("bin")),
-        F.struct(F.lit(1).alias("s"), b_max.alias("bin")))).alias("v")).select("v.*")
-    counts = (per_value.where(F.col("bin").isNotNull()).groupBy("bin")
-              .agg(F.count_if(F.col("s") == 0).alias("n_min"),
-                   F.count_if(F.col("s") == 1).alias("n_max")))
-    grid = days.sparkSession.range(n_bins).select(F.col("id").cast("int").alias("bin"))
-    g = grid.join(counts, "bin", "left").select(
-        "bin", F.coalesce("n_min", F.lit(0)).alias("n_min"),
-        F.coalesce("n_max", F.lit(0)).alias("n_max"))
-    rows = F.array(
-        F.struct(F.lit("tmin").alias("series"), F.col("n_min").alias("n"),
-                 F.lit(0.0).alias("y0"), F.col("n_min").cast("double").alias("y1")),
-        F.struct(F.lit("tmax").alias("series"), F.col("n_max").alias("n"),
-                 F.col("n_min").cast("double").alias("y0"),
-                 (F.col("n_min") + F.col("n_max")).cast("double").alias("y1")))
-    return g.select("bin", bin_edge(lo, width, "bin", n_bins).alias("lo"),
-                    bin_edge(lo, width, F.col("bin") + 1, n_bins).alias("hi"),
-                    F.inline(rows)).select("bin", "lo", "hi", "series",
-                                           F.col("n").cast("bigint").alias("n"), "y0", "y1")
+    return stacked_histogram_table(days, ["tmin", "tmax"], lo, width, n_bins)
 
 
 def stacked_histogram_at(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from almanac.functions.colour import BLUE_GREEN_RED_0_100, colour_scale
 from almanac.functions.parsing import fixed_number, strict_day, strict_integer
@@ -338,3 +339,41 @@ def test_warm_spells_and_rolling_mean(spark):
     roll = {r.day.day: (r.n_days, r.mean7) for r in climate.rolling_7day_mean_tmax(current).collect()}
     assert roll[7] == (6, pytest.approx((310 + 305 + 400 + 299 + 320 + 300) / 6))
     assert roll[8] == (6, pytest.approx((310 + 305 + 400 + 299 + 320 + 330) / 6))
+
+
+def test_bar_table_stacked_and_side_by_side(spark):
+    from almanac.operators.charts import bar_table
+    cats = spark.createDataFrame([("red", 0), ("green", 1), ("blue", 2)], "c string, o int")
+    vals = spark.createDataFrame(
+        [(c, s, j, float(v)) for j, (s, vs) in enumerate([("a", (3, 7, 4)), ("b", (2, 1, 3))])
+         for c, v in zip(["red", "green", "blue"], vs)], "c string, s string, j int, v double")
+    stacked = {(r.c, r.s): r for r in bar_table(vals, cats, "c", "o", "s", "j", "v").collect()}
+    assert [stacked[(c, "b")].y1 for c in ("red", "green", "blue")] == [5.0, 8.0, 7.0]
+    assert stacked[("red", "a")].x0 == pytest.approx(0.1)
+    assert stacked[("red", "a")].x1 == pytest.approx(0.9)
+    four = spark.createDataFrame([(f"c{i}", i) for i in range(4)], "c string, o int")
+    vals4 = spark.createDataFrame([(f"c{i}", f"s{j}", j, float(10 * i + j)) for i in range(4)
+                                   for j in range(4)], "c string, s string, j int, v double")
+    side = bar_table(vals4, four, "c", "o", "s", "j", "v", stacked=False).collect()
+    assert len(side) == 16 and all(r.x1 - r.x0 == pytest.approx(0.2) for r in side)
+    assert max(r.y1 for r in side) == 33.0
+
+
+def test_bar_table_negative_values_stack_down(spark):
+    from almanac.operators.charts import bar_table
+    cats = spark.createDataFrame([("k", 0)], "c string, o int")
+    vals = spark.createDataFrame([("k", "a", 0, 5.0), ("k", "b", 1, -2.0)],
+                                 "c string, s string, j int, v double")
+    got = sorted((r.y0, r.y1) for r in bar_table(vals, cats, "c", "o", "s", "j", "v").collect())
+    assert got == [(0.0, 5.0), (5.0, 3.0)]
+
+
+def test_scatter_table_and_error_intervals(spark):
+    from almanac.operators.charts import error_intervals, scatter_table
+    # Made-up points with errors 0.2x and 0.3y.
+    pts = spark.createDataFrame([(float(x), float(x * x)) for x in range(1, 11)], "a double, b double")
+    t = scatter_table(pts, "a", "b").collect()
+    assert t[0].size == 10.0 and t[0].argb == 0xFF000000
+    e = error_intervals(pts, "a", "b", x_error=F.col("a") * 0.2, y_error=F.col("b") * 0.3)
+    lo = e.agg(F.min("x_lo"), F.max("x_hi"), F.min("y_lo"), F.max("y_hi")).first()
+    assert tuple(lo) == pytest.approx((0.8, 12.0, 0.7, 130.0))
