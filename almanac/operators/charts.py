@@ -101,3 +101,33 @@ def stacked_histogram_table(df: DataFrame, series: Sequence[str], lo: float, wid
                      bin_edge(lo, width, F.col("bin") + 1, n_bins).alias("hi"),
                      F.inline(F.array(*entries)))
             .select("bin", "lo", "hi", "series", F.col("n").cast("bigint").alias("n"), "y0", "y1"))
+
+
+def facet_histogram(df: DataFrame, row_col: str, row_values: Sequence[str], col_col: str,
+                    col_values: Sequence[str], value, lo: float, width: float, n_bins: int,
+                    shared_y: str = "all") -> DataFrame:
+    """Histograms of ``value`` for every cell of a facet grid, on shared bins.
+
+    Every (row, column) cell of the given values and every bin appears,
+    empty ones with 0. ``y_max`` is the largest count over the whole grid
+    (``shared_y="all"``) or over each grid row (``"row"``). The grid has
+    ``len(rows) * len(cols) * n_bins`` rows whatever the input size.
+    Output: ``<row_col>, <col_col>, bin, lo, hi, n, y_max``.
+    """
+    counts = (df.select(row_col, col_col, bin_index(_c(value), lo, width, n_bins).alias("bin"))
+              .where(F.col("bin").isNotNull())
+              .groupBy(row_col, col_col, "bin").agg(F.count(F.lit(1)).alias("n")))
+    nr, nc = len(row_values), len(col_values)
+    cell = F.floor(F.col("id") / n_bins)
+    grid = df.sparkSession.range(nr * nc * n_bins).select(
+        F.element_at(F.array(*[F.lit(v) for v in row_values]),
+                     (F.floor(cell / nc) + 1).cast("int")).alias(row_col),
+        F.element_at(F.array(*[F.lit(v) for v in col_values]),
+                     (cell % nc + 1).cast("int")).alias(col_col),
+        (F.col("id") % n_bins).cast("int").alias("bin"))
+    full = grid.join(counts, [row_col, col_col, "bin"], "left").select(
+        row_col, col_col, "bin", bin_edge(lo, width, "bin", n_bins).alias("lo"),
+        bin_edge(lo, width, F.col("bin") + 1, n_bins).alias("hi"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    scope = Window.partitionBy(row_col) if shared_y == "row" else Window.partitionBy()
+    return full.withColumn("y_max", F.max("n").over(scope))

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators.histogram import bin_edge, bin_index
+from almanac.operators.charts import facet_histogram
 from almanac.plans import climate, labor
 from almanac.sources.readings import valid_readings
 from almanac.sources.stations import parse_station_lines
@@ -121,25 +121,11 @@ def histogram_facets(valid: DataFrame, station_lines: DataFrame, lo: float = -50
            .groupBy("sid").agg(F.min("lat").alias("lat")))
     t = valid.where(F.col("element") == "TMAX")
     j = t.join(lat, t["station_id"] == lat["sid"], "inner")
-    binned = j.select(F.when(F.col("lat") >= 0, "N").otherwise("S").alias("facet_row"),
+    tagged = j.select(F.when(F.col("lat") >= 0, "N").otherwise("S").alias("facet_row"),
                       _season(F.month("day")).alias("facet_col"),
-                      bin_index(F.col("value") / 10, lo, width, n_bins).alias("bin"))
-    counts = (binned.where(F.col("bin").isNotNull())
-              .groupBy("facet_row", "facet_col", "bin").agg(F.count(F.lit(1)).alias("n")))
-    n_facets = len(HEMISPHERES) * len(SEASONS)
-    grid = valid.sparkSession.range(n_facets * n_bins).select(
-        F.element_at(F.array(*[F.lit(h) for h in HEMISPHERES]),
-                     (F.floor(F.col("id") / (n_bins * len(SEASONS))) + 1).cast("int"))
-        .alias("facet_row"),
-        F.element_at(F.array(*[F.lit(s) for s in SEASONS]),
-                     (F.floor(F.col("id") / n_bins) % len(SEASONS) + 1).cast("int"))
-        .alias("facet_col"),
-        (F.col("id") % n_bins).cast("int").alias("bin"))
-    full = grid.join(counts, ["facet_row", "facet_col", "bin"], "left").select(
-        "facet_row", "facet_col", "bin", bin_edge(lo, width, "bin", n_bins).alias("lo"),
-        bin_edge(lo, width, F.col("bin") + 1, n_bins).alias("hi"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-    return full.withColumn("y_max", F.max("n").over(Window.partitionBy()))
+                      (F.col("value") / 10).alias("t"))
+    return facet_histogram(tagged, "facet_row", HEMISPHERES, "facet_col", SEASONS, "t",
+                           lo, width, n_bins)
 
 
 def histogram_facets_at(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -377,3 +377,15 @@ def test_scatter_table_and_error_intervals(spark):
     e = error_intervals(pts, "a", "b", x_error=F.col("a") * 0.2, y_error=F.col("b") * 0.3)
     lo = e.agg(F.min("x_lo"), F.max("x_hi"), F.min("y_lo"), F.max("y_hi")).first()
     assert tuple(lo) == pytest.approx((0.8, 12.0, 0.7, 130.0))
+
+
+def test_facet_histogram_grid_and_row_ranges(spark):
+    from almanac.operators.charts import facet_histogram
+    df = spark.createDataFrame([("a", "x", 0.5), ("a", "x", 0.7), ("a", "y", 1.5), ("b", "x", 9.0)],
+                               "r string, c string, v double")
+    got = facet_histogram(df, "r", ["a", "b"], "c", ["x", "y"], "v", 0.0, 1.0, 2,
+                          shared_y="row").collect()
+    assert len(got) == 8
+    counts = {(g.r, g.c, g.bin): (g.n, g.y_max) for g in got}
+    assert counts[("a", "x", 0)] == (2, 2) and counts[("a", "y", 1)] == (1, 2)
+    assert counts[("b", "x", 0)] == (0, 0)
