@@ -22,7 +22,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 100_000
+# A broadcast nested loop runs |texts| x |needles| substring tests; beyond this many
+# needles the substring-key equi-join is cheaper and has no size limit.
+DEFAULT_MAX_BROADCAST_ROWS = 10_000
 
 
 def _all_contained(text_col: str, needle_cols: Sequence[str]):
