@@ -1,8 +1,9 @@
 """almanac: Spark jobs for weather observations, labor statistics, books and chart tables.
 
-Every public job is a function from DataFrames (or a table folder) to a lazy
-DataFrame. Nothing is collected inside a job; the caller decides whether to
-``show``, ``collect`` or write the result.
+Every public job is a function from DataFrames (or a table folder) to a
+DataFrame. No table is collected inside a job (a few read back one-row
+aggregates such as a size or a range while planning); the caller decides
+whether to ``show``, ``collect`` or write the result.
 
 Subpackages:
 
@@ -12,7 +13,8 @@ Subpackages:
                   blocked running sums, containment joins, sketches, chart helpers)
 * ``plans``     - the end-to-end jobs, one function per result table
 * ``streaming`` - Structured Streaming versions of the ingest and counting jobs
-* ``sinks``     - table writers, including a keyed copy-on-write table
+* ``sinks``     - snapshot table writers and a keyed merge table
+* ``cli``       - run any job by name against a folder of tables
 """
 
 __all__ = ["session"]

@@ -10,9 +10,10 @@ fixed-width ``station_lines``. Most jobs start from one of two derived forms:
 
 Design notes for large inputs:
 
-* every per-station statistic is a hash aggregate with a partial step, so a
-  station holding a large share of all rows never lands in one task before
-  it has been reduced;
+* every per-station statistic is an aggregate with a map-side partial step
+  (hash-based; sort-based where the ordering key is a struct), so a station
+  holding a large share of all rows never lands in one task before it has
+  been reduced;
 * TMAX x TMIN pairing is done with moments per (station, day) instead of a
   self-join: m TMAX and n TMIN rows give m*n pairs, and their sums follow
   from the per-day counts and sums without materialising a single pair;

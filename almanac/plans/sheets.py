@@ -2,7 +2,7 @@
 
 All start from *sheet days* (``sources.sheets.sheet_days``): one typed row per
 data line, keyed by ``(sheet, line_no)``. Statistics per sheet or per sheet
-and month are hash aggregates, so every sheet's rows are reduced map-side
+and month are aggregates with a partial step, so every sheet's rows are reduced map-side
 before the shuffle; per-sheet extremes use ordered-struct ``min``/``max``
 instead of a sort.
 """
