@@ -1,0 +1,52 @@
+"""Frequent items with mergeable Misra-Gries summaries.
+
+Exact counting shuffles one partial row per distinct item per task. For
+"which items make up at least a fraction of everything" that is wasteful:
+each partition can keep only ``k`` counters (Misra-Gries), and summaries
+merge by adding counters (Agarwal et al., "Mergeable summaries", 2012).
+Summed over partitions, an item's estimate undercounts it by at most
+``N/(k+1)`` where N is the number of rows.
+
+The per-partition pass runs in ``mapInPandas`` (Arrow batches, vectorised
+``value_counts``); the merge is an ordinary Spark aggregate.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _misra_gries(column: str, k: int):
+    """Per-partition summary with at most ``k`` counters (underestimates by <= rows/(k+1))."""
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = counts.add(batch[column].value_counts(), fill_value=0)
+            if len(counts) > k:
+                kth = counts.nlargest(k + 1).iloc[-1]
+                counts = counts - kth
+                counts = counts[counts > 0]
+        yield pd.DataFrame({"item": counts.index.astype(object),
+                            "c": counts.values.astype("int64")})
+    return summarise
+
+
+def frequent_items(df: DataFrame, column: str, support: float, k: int = 4000) -> DataFrame:
+    """Items of ``column`` making up at least ``support`` of the non-NULL rows: ``<column>, n_est``.
+
+    Reported when ``n_est >= support*N - N/(k+1)``, so every item at the
+    threshold is reported; with ``k >= 2/support`` no item below half the
+    threshold is, and every estimate is within ``support/2 * N`` (from below).
+    N comes from a separate count of the rows (JVM only).
+    """
+    items = df.select(F.col(column)).where(F.col(column).isNotNull())
+    summaries = items.mapInPandas(_misra_gries(column, k), "item string, c bigint")
+    n_total = items.count()
+    cutoff = support * n_total - n_total / (k + 1)
+    return (summaries.groupBy("item").agg(F.sum("c").alias("n_est"))
+            .where(F.col("n_est") >= F.lit(cutoff))
+            .select(F.col("item").alias(column), F.col("n_est").cast("bigint").alias("n_est")))

@@ -3,17 +3,15 @@
 Tokens come from ``sources.books.book_tokens`` (JVM-side split and explode).
 Counting is a hash aggregate whose partial step runs before the shuffle, so
 a word as common as "the" costs one partial row per task. The frequent-word
-sketch goes further and ships at most ``k`` counters per partition.
+sketch (``operators.sketches``) ships at most ``k`` counters per partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almanac.operators.sketches import frequent_items
 from almanac.sources.books import book_tokens
 from almanac.sources.tables import read_table
 
@@ -147,48 +145,15 @@ def approx_vocabulary_size_at(spark: SparkSession, base_dir: str) -> DataFrame:
 # Frequent words with a mergeable Misra-Gries summary
 # ---------------------------------------------------------------------------
 
-FREQUENT_SCHEMA = "word string, c bigint"
-
-
-def _misra_gries(k: int):
-    """Per-partition summary with at most ``k`` counters, plus one row of the token total.
-
-    Every count is an underestimate by at most ``tokens_in_partition/(k+1)``;
-    summaries merge by adding counters (Agarwal et al., mergeable summaries).
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            counts = counts.add(words.value_counts(), fill_value=0)
-            if len(counts) > k:
-                kth = counts.nlargest(k + 1).iloc[-1]
-                counts = counts - kth
-                counts = counts[counts > 0]
-        out = pd.DataFrame({"word": counts.index.astype(object), "c": counts.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "c": [total]})], ignore_index=True)
-    return summarise
-
-
 def approx_frequent_words(tokens: DataFrame, support: float = 0.001, k: int = 4000) -> DataFrame:
     """Words making up at least ``support`` of all tokens, with approximate counts.
 
-    Each partition ships at most ``k`` counters instead of its whole
-    vocabulary. Summed over partitions the estimate ``n_est`` undercounts a
-    word by at most ``N/(k+1)`` tokens (N = all tokens). Words are reported
-    when ``n_est >= support*N - N/(k+1)``, so every word at the support
-    threshold is reported, and with the default ``k`` no word below half the
-    threshold is, and every estimate is within ``support/2 * N``.
+    See ``operators.sketches.frequent_items``: each partition ships at most
+    ``k`` counters, every word at the support threshold is reported, and with
+    the default ``k`` no word below half of it is, and every estimate is
+    within half the threshold of the true count.
     """
-    summaries = tokens.select("word").mapInPandas(_misra_gries(k), FREQUENT_SCHEMA)
-    n_total = tokens.count()
-    cutoff = support * n_total - n_total / (k + 1)
-    return (summaries.where(F.col("word").isNotNull())
-            .groupBy("word").agg(F.sum("c").alias("n_est"))
-            .where(F.col("n_est") >= F.lit(cutoff))
-            .select("word", F.col("n_est").cast("bigint").alias("n_est")))
+    return frequent_items(tokens, "word", support, k)
 
 
 def approx_frequent_words_at(spark: SparkSession, base_dir: str) -> DataFrame:
