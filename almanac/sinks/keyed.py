@@ -82,3 +82,67 @@ def labor_latest_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_labor_values(table: KeyedTable, labor_rows: DataFrame) -> int:
     """Merge a release of parsed labor rows into the current-values table."""
     return table.merge(labor_values_latest(labor_rows))
+
+
+class KeyedLog:
+    """A keyed table kept as an append-only log of updates plus compacted snapshots.
+
+    For reduce rules that are commutative and idempotent (maxima, newest
+    arrival), a stream does not need to rewrite the table per micro-batch:
+    each batch appends its updated rows under ``<path>/log/batch_id=<n>`` and
+    the table is the reduce over everything appended. A replayed batch only
+    appends rows the reduce already absorbs, so appends stay exactly-once in
+    effect. ``compact`` folds the log into a snapshot (with the highest batch
+    id it covers) so reads only scan the log written since. Append cost is
+    the batch size, not the table size. Nothing is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 reduce: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.reduce = reduce
+        self.log_path = f"{self.path}/log"
+        self.compacted = SnapshotTable(spark, f"{self.path}/compacted")
+
+    def _log_exists(self) -> bool:
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.log_path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch of updated rows (safe to repeat for the same batch)."""
+        (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+         .write.mode("append").partitionBy("batch_id").parquet(self.log_path))
+
+    def _pieces(self):
+        snap = self.compacted.current()
+        upto = -1
+        parts = []
+        if snap is not None:
+            upto = snap.agg(F.max("upto")).first()[0]
+            upto = -1 if upto is None else upto
+            parts.append(snap.drop("upto"))
+        if self._log_exists():
+            log = self.spark.read.parquet(self.log_path)
+            parts.append(log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id"))
+        return parts
+
+    def current(self) -> DataFrame | None:
+        """The table: the reduce over the compacted snapshot and the log written since."""
+        parts = self._pieces()
+        if not parts:
+            return None
+        combined = parts[0]
+        for p in parts[1:]:
+            combined = combined.unionByName(p)
+        return self.reduce(combined)
+
+    def compact(self) -> int | None:
+        """Commit the current table as a snapshot covering every batch appended so far."""
+        if not self._log_exists():
+            return None
+        upto = self.spark.read.parquet(self.log_path).agg(F.max("batch_id")).first()[0]
+        cur = self.current()
+        return self.compacted.write(cur.withColumn("upto", F.lit(upto).cast("bigint")))

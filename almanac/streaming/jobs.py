@@ -5,7 +5,7 @@ in a checkpoint folder, and writes to sinks that stay exactly-once across
 restarts:
 
 * the file sink (its own commit log) for append-only outputs;
-* ``KeyedTable`` merges whose reduce rule is idempotent, for keyed results.
+* ``KeyedLog`` appends whose reduce rule is idempotent, for keyed results.
 
 ``trigger="available_now"`` processes everything present and stops, which is
 how a scheduled job or a test drives a stream; any other value is passed
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from almanac.sinks.keyed import KeyedTable
+from almanac.sinks.keyed import KeyedLog
 from almanac.sources.books import book_tokens
 from almanac.sources.readings import RAW_COLUMNS, RAW_SCHEMA, classify_readings
 from almanac.session import work_dir
@@ -139,8 +139,8 @@ def _latest_pair_reduce(df: DataFrame) -> DataFrame:
                                                F.max("tmin_s").alias("tmin_s"))
 
 
-def midpoint_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir}/current", ["station_id", "day"], _latest_pair_reduce)
+def midpoint_table(spark: SparkSession, out_dir: str) -> KeyedLog:
+    return KeyedLog(spark, f"{out_dir}/current", ["station_id", "day"], _latest_pair_reduce)
 
 
 def station_daily_midpoints_stream(spark: SparkSession, raw: DataFrame, out_dir: str,
@@ -149,9 +149,10 @@ def station_daily_midpoints_stream(spark: SparkSession, raw: DataFrame, out_dir:
     """Keep each station day's newest TMAX and TMIN; invalid rows go to a quarantine.
 
     The streaming aggregate holds, per (station, day), the newest
-    ``(received_at, value)`` of each element; each micro-batch's updated keys
-    are merged into a keyed table with the same max rule, so corrections
-    replace older values and a replayed batch changes nothing.
+    ``(received_at, value)`` of each element; each micro-batch appends its
+    updated keys to a keyed log read with the same max rule, so corrections
+    replace older values, a replayed batch changes nothing, and a batch costs
+    its own size rather than a rewrite of the table.
     """
     c = classify_readings(raw)
     quarantine = (c.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
@@ -163,7 +164,7 @@ def station_daily_midpoints_stream(spark: SparkSession, raw: DataFrame, out_dir:
         F.max(F.when(F.col("element") == "TMAX", newest)).alias("tmax_s"),
         F.max(F.when(F.col("element") == "TMIN", newest)).alias("tmin_s"))
     table = midpoint_table(spark, out_dir)
-    merge = agg.writeStream.outputMode("update").foreachBatch(lambda df, _id: table.merge(df))
+    merge = agg.writeStream.outputMode("update").foreachBatch(table.append)
     return [_start(quarantine, f"{checkpoint}/quarantine", trigger),
             _start(merge, f"{checkpoint}/current", trigger)]
 
@@ -180,17 +181,20 @@ def read_station_daily_midpoints(spark: SparkSession, out_dir: str) -> DataFrame
                        .alias("midpoint_f"))
 
 
-def word_count_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir}/counts", ["word"],
-                      lambda df: df.groupBy("word").agg(F.max("n").alias("n")))
+def word_count_table(spark: SparkSession, out_dir: str) -> KeyedLog:
+    return KeyedLog(spark, f"{out_dir}/counts", ["word"],
+                    lambda df: df.groupBy("word").agg(F.max("n").alias("n")))
 
 
 def word_counts_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
                        trigger: str = "available_now") -> StreamingQuery:
-    """Running word counts: the state store holds totals, a keyed table receives updates."""
+    """Running word counts: the state store holds totals, a keyed log receives updates.
+
+    Totals only grow, so the table is the largest total appended per word.
+    """
     counts = book_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     table = word_count_table(spark, out_dir)
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, _id: table.merge(df))
+    writer = counts.writeStream.outputMode("update").foreachBatch(table.append)
     return _start(writer, checkpoint, trigger)
 
 

@@ -101,3 +101,21 @@ def test_ingest_stream_resumes_without_loss_or_doubles(spark, scratch_dir):
     valid = spark.read.parquet(f"{out}/valid")
     assert _sorted(valid.drop("year")) == _sorted(valid_readings(raw))
     assert valid.count() + spark.read.parquet(f"{out}/quarantine").count() == raw.count()
+
+
+def test_keyed_log_compaction_keeps_the_table(spark, scratch_dir):
+    lines, first, second, landing = _two_drops(spark, scratch_dir, "book_lines")
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    _land(first, landing, "part-a")
+    jobs.word_counts_stream(spark, jobs.file_stream(spark, f"{landing}/*", jobs.BOOK_LINES_SCHEMA),
+                            out, ck).awaitTermination()
+    table = jobs.word_count_table(spark, out)
+    before = _sorted(table.current())
+    assert table.compact() == 1
+    assert _sorted(table.current()) == before
+    _land(second, landing, "part-b")
+    jobs.word_counts_stream(spark, jobs.file_stream(spark, f"{landing}/*", jobs.BOOK_LINES_SCHEMA),
+                            out, ck).awaitTermination()
+    from almanac.sources.books import book_tokens
+    want = books.word_counts(book_tokens(lines)).select("word", "n")
+    assert _sorted(jobs.read_word_counts(spark, out)) == _sorted(want)
