@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from almanac.functions.colour import (BLACK_GREEN_BLUE_0_6, BLACK_GREEN_BLUE_0_60,
                                       colour_scale)
 from almanac.operators.charts import error_intervals, scatter_table, stacked_histogram_table
+from almanac.operators.extremes import extreme_row, rows_at_extreme
 from almanac.operators.histogram import histogram
 from almanac.operators.ordering import running_sum, sequence_neighbours
 from almanac.sources.sheets import sheet_days
@@ -188,15 +189,12 @@ FROM days WHERE precip >= 0 ORDER BY precip, sheet, line_no"""
 def extreme_days(days: DataFrame) -> DataFrame:
     """Per sheet: the hottest day (first line on ties) and the coldest (last line on ties)."""
     rec = ["line_no", "year", "month", "day"]
-    hottest = F.min(F.struct((-F.col("tmax")).alias("k"), *rec, F.col("tmax").alias("temp")))
-    coldest = F.max(F.struct((-F.col("tmin")).alias("k"), *rec, F.col("tmin").alias("temp")))
-    agg = days.groupBy("sheet").agg(hottest.alias("h"), coldest.alias("c"))
-
-    def row(kind, s):
-        return F.struct(F.lit(kind).alias("kind"), *[F.col(f"{s}.{c}").alias(c)
-                                                      for c in rec + ["temp"]])
-
-    return agg.select("sheet", F.inline(F.array(row("hottest", "h"), row("coldest", "c"))))
+    hot = extreme_row(days.withColumn("temp", F.col("tmax")), ["sheet"], "tmax", "line_no",
+                      rec + ["temp"], highest=True, ties="first")
+    cold = extreme_row(days.withColumn("temp", F.col("tmin")), ["sheet"], "tmin", "line_no",
+                       rec + ["temp"], highest=False, ties="last")
+    return (hot.select("sheet", F.lit("hottest").alias("kind"), *rec, "temp")
+            .unionByName(cold.select("sheet", F.lit("coldest").alias("kind"), *rec, "temp")))
 
 
 def extreme_days_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,9 +217,8 @@ def hottest_days_all_ties(days: DataFrame) -> DataFrame:
     The per-sheet maximum is a small aggregate joined back on (sheet, tmax),
     so no sheet is ever gathered into a single window partition.
     """
-    top = days.groupBy("sheet").agg(F.max("tmax").alias("_top")).withColumnRenamed("sheet", "_s")
-    j = days.join(top, (days["sheet"] == top["_s"]) & (days["tmax"] == top["_top"]), "inner")
-    return j.select("sheet", "line_no", "year", "month", "day", "tmax")
+    return rows_at_extreme(days, ["sheet"], "tmax", highest=True).select(
+        "sheet", "line_no", "year", "month", "day", "tmax")
 
 
 def hottest_days_all_ties_at(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,13 +37,17 @@ def _candidates(lines: DataFrame, marker: str) -> DataFrame:
     return kept.where(~missing)
 
 
-def _typed(c: DataFrame) -> DataFrame:
+def _amount(c, unknown_amount: float | None):
+    return number_or_null(c) if unknown_amount is None else number_or_default(c, unknown_amount)
+
+
+def _typed(c: DataFrame, unknown_amount: float | None = -1.0) -> DataFrame:
     f = F.col("_f")
     return c.select(
         "sheet", "line_no", "line",
         int_or_null(f[0]).alias("day"), int_or_null(f[1]).alias("doy"),
         int_or_null(f[2]).alias("month"), int_or_null(f[4]).alias("year"),
-        number_or_default(f[5]).alias("precip"), number_or_default(f[6]).alias("snow"),
+        _amount(f[5], unknown_amount).alias("precip"), _amount(f[6], unknown_amount).alias("snow"),
         number_or_null(f[7]).alias("tave"), number_or_null(f[8]).alias("tmax"),
         number_or_null(f[9]).alias("tmin"),
     )
@@ -57,9 +61,16 @@ def _complete() -> F.Column:
     return cond
 
 
-def sheet_days(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
-    """Typed daily records, one per data line (key ``sheet, line_no``)."""
-    return _typed(_candidates(lines, marker)).where(_complete()).select(*SHEET_DAY_COLUMNS)
+def sheet_days(lines: DataFrame, marker: str = HEADER_MARKER,
+               unknown_amount: float | None = -1.0) -> DataFrame:
+    """Typed daily records, one per data line (key ``sheet, line_no``).
+
+    Precipitation or snow that is not a number becomes ``unknown_amount``
+    (-1.0 by default, so that "precip >= 0" selects known amounts; None
+    keeps it NULL).
+    """
+    return (_typed(_candidates(lines, marker), unknown_amount).where(_complete())
+            .select(*SHEET_DAY_COLUMNS))
 
 
 def quarantined_sheet_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:

@@ -389,3 +389,20 @@ def test_facet_histogram_grid_and_row_ranges(spark):
     counts = {(g.r, g.c, g.bin): (g.n, g.y_max) for g in got}
     assert counts[("a", "x", 0)] == (2, 2) and counts[("a", "y", 1)] == (1, 2)
     assert counts[("b", "x", 0)] == (0, 0)
+
+
+def test_extreme_row_tie_rules(spark):
+    from almanac.operators.extremes import extreme_row, rows_at_extreme
+    df = spark.createDataFrame([("s", i, None if v is None else float(v)) for i, v in
+                                enumerate([5, 9, 1, 9, None, 1], start=1)], "g string, i int, v double")
+    first_hi = extreme_row(df, ["g"], "v", "i", ["i"], highest=True, ties="first").first()
+    last_hi = extreme_row(df, ["g"], "v", "i", ["i"], highest=True, ties="last").first()
+    last_lo = extreme_row(df, ["g"], "v", "i", ["i"], highest=False, ties="last").first()
+    assert (first_hi.i, last_hi.i, last_lo.i) == (2, 4, 6)
+    assert sorted(r.i for r in rows_at_extreme(df, ["g"], "v").collect()) == [2, 4]
+
+
+def test_unknown_amount_can_stay_null(spark):
+    lines = sheet_lines(spark, ["1,1,1,'1',2000,T,M,10,20,0"])
+    assert sheet_days(lines).first().precip == -1.0
+    assert sheet_days(lines, unknown_amount=None).first().snow is None
