@@ -21,6 +21,7 @@ from almanac.functions.parsing import strip_whitespace
 from almanac.operators.charts import bar_table, scatter_table
 from almanac.operators.containment import containment_join
 from almanac.operators.histogram import grouped_histogram
+from almanac.operators.latest import keep_latest
 from almanac.sources.labor import (EMPLOYED_MEASURE, UNEMPLOYED_MEASURE,
                                    parse_labor_series, parse_labor_values, postal_places,
                                    rate_rows)
@@ -246,10 +247,8 @@ def labor_values_latest(labor_rows: DataFrame) -> DataFrame:
     or batching gives the same table (see ``sinks.keyed.KeyedTable``).
     """
     revised = F.coalesce(F.col("footnote_codes").contains("R"), F.lit(False))
-    return (labor_rows.groupBy("id", "year", "period")
-            .agg(F.max(F.struct(revised.alias("r"), F.col("value").alias("v"))).alias("b"))
-            .select("id", "year", "period", F.col("b.v").alias("value"),
-                    F.col("b.r").alias("revised")))
+    rows = labor_rows.withColumn("revised", revised)
+    return keep_latest(rows, ["id", "year", "period"], ["revised", "value"], ["value", "revised"])
 
 
 def labor_values_latest_at(spark: SparkSession, base_dir: str) -> DataFrame:

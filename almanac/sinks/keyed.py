@@ -25,6 +25,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.operators.latest import keep_latest
 from almanac.plans.labor import labor_values_latest
 from almanac.sinks.tables import SnapshotTable
 from almanac.sources.readings import latest_readings, valid_readings
@@ -71,10 +72,8 @@ def merge_readings(table: KeyedTable, raw_batch: DataFrame) -> int:
 def labor_latest_table(spark: SparkSession, path: str) -> KeyedTable:
     """Current labor values keyed by (id, year, period): revised rows first, then larger value."""
     def reduce(df: DataFrame) -> DataFrame:
-        best = F.max(F.struct(F.col("revised").alias("r"), F.col("value").alias("v")))
-        return (df.groupBy("id", "year", "period").agg(best.alias("b"))
-                .select("id", "year", "period", F.col("b.v").alias("value"),
-                        F.col("b.r").alias("revised")))
+        return keep_latest(df, ["id", "year", "period"], ["revised", "value"],
+                           ["value", "revised"])
 
     return KeyedTable(spark, path, ["id", "year", "period"], reduce, ["year"])
 

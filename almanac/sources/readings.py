@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from almanac.functions.parsing import strict_day, strict_integer
 from almanac.operators.filtering import keep_parsed
+from almanac.operators.latest import keep_latest
 
 RAW_SCHEMA = T.StructType([
     T.StructField("station_id", T.StringType()),
@@ -75,10 +76,8 @@ def latest_readings(valid: DataFrame) -> DataFrame:
     key is a struct), so a hot station's re-sent rows collapse before the
     single shuffle.
     """
-    best = F.max(F.struct("received_at", "value")).alias("best")
-    return (valid.groupBy("station_id", "day", "element").agg(best)
-            .select("station_id", "day", "element", F.col("best.value").alias("value"),
-                    F.col("best.received_at").alias("received_at")))
+    return keep_latest(valid, ["station_id", "day", "element"], ["received_at", "value"],
+                       ["value", "received_at"])
 
 
 CSV_COLUMNS = RAW_COLUMNS[:-1]
