@@ -17,21 +17,24 @@ from almanac.sources.sheets import sheet_days
 from almanac.sources.tables import read_table
 from tests.conftest import data_dir
 
-SF = data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request):
+    """Each check runs on a regular scale and on the tables with NULLs and repeats."""
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="module")
-def current(spark):
-    return climate.readings_upsert_latest(read_table(spark, SF, "readings")).toPandas()
+def current(spark, base):
+    return climate.readings_upsert_latest(read_table(spark, base, "readings")).toPandas()
 
 
 @pytest.fixture(scope="module")
-def token_frame(spark):
-    return book_tokens(read_table(spark, SF, "book_lines")).toPandas()
+def token_frame(spark, base):
+    return book_tokens(read_table(spark, base, "book_lines")).toPandas()
 
 
-def test_approx_distinct_stations_per_day(spark):
-    valid = valid_readings(read_table(spark, SF, "readings"))
+def test_approx_distinct_stations_per_day(spark, base):
+    valid = valid_readings(read_table(spark, base, "readings"))
     exact = {r.day: r.n for r in valid.groupBy("day").agg(
         F.count_distinct("station_id").alias("n")).collect()}
     est = {r.day: r.n_stations_est for r in climate.approx_distinct_stations_per_day(valid).collect()}
@@ -40,8 +43,8 @@ def test_approx_distinct_stations_per_day(spark):
         assert abs(est[day] - n) <= (1 if n < 20 else 0.05 * n)
 
 
-def test_approx_tmax_quantiles_ranks(spark, current):
-    got = climate.approx_tmax_quantiles_at(spark, SF).toPandas().set_index("station_id")
+def test_approx_tmax_quantiles_ranks(spark, base, current):
+    got = climate.approx_tmax_quantiles_at(spark, base).toPandas().set_index("station_id")
     tmax = current[current.element == "TMAX"]
     for sid, vals in tmax.groupby("station_id")["value"]:
         v = np.sort(vals.to_numpy())
@@ -54,10 +57,10 @@ def test_approx_tmax_quantiles_ranks(spark, current):
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (sid, col)
 
 
-def test_approx_frequent_words_guarantees(spark, token_frame):
+def test_approx_frequent_words_guarantees(spark, base, token_frame):
     counts = token_frame.word.value_counts()
     total = int(counts.sum())
-    got = books.approx_frequent_words_at(spark, SF).toPandas().set_index("word")["n_est"]
+    got = books.approx_frequent_words_at(spark, base).toPandas().set_index("word")["n_est"]
     must = set(counts[counts >= 0.001 * total].index)
     assert must <= set(got.index)
     for w, est in got.items():
@@ -65,8 +68,8 @@ def test_approx_frequent_words_guarantees(spark, token_frame):
         assert abs(est - counts[w]) <= 0.0005 * total
 
 
-def test_misra_gries_bound_with_small_summary(spark, token_frame):
-    tokens = book_tokens(read_table(spark, SF, "book_lines")).repartition(6)
+def test_misra_gries_bound_with_small_summary(spark, base, token_frame):
+    tokens = book_tokens(read_table(spark, base, "book_lines")).repartition(6)
     counts = token_frame.word.value_counts()
     total = int(counts.sum())
     got = books.approx_frequent_words(tokens, support=0.01, k=50).toPandas()
@@ -76,8 +79,8 @@ def test_misra_gries_bound_with_small_summary(spark, token_frame):
         assert counts[w] - total / 51 <= e <= counts[w]
 
 
-def test_approx_vocabulary_size(spark, token_frame):
-    got = books.approx_vocabulary_size_at(spark, SF).toPandas()
+def test_approx_vocabulary_size(spark, base, token_frame):
+    got = books.approx_vocabulary_size_at(spark, base).toPandas()
     exact = token_frame.groupby("book").word.agg(["size", "nunique"])
     for _, r in got.iterrows():
         if r.book is None:
@@ -89,20 +92,20 @@ def test_approx_vocabulary_size(spark, token_frame):
     assert got.book.isna().sum() == 1
 
 
-def test_sample_labor_rows(spark):
-    rates = rate_rows(parse_labor_values(read_table(spark, SF, "labor_values")))
+def test_sample_labor_rows(spark, base):
+    rates = rate_rows(parse_labor_values(read_table(spark, base, "labor_values")))
     n = rates.count()
-    a = labor.sample_labor_rows_at(spark, SF)
-    b = labor.sample_labor_rows_at(spark, SF)
+    a = labor.sample_labor_rows_at(spark, base)
+    b = labor.sample_labor_rows_at(spark, base)
     k = a.count()
     assert abs(k - 0.1 * n) <= 4 * math.sqrt(0.09 * n)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     assert a.exceptAll(rates).count() == 0
 
 
-def test_station_climate_clusters_fixed_point(spark):
-    got = models.station_climate_clusters_at(spark, SF).toPandas()
-    normals = climate.station_monthly_normals_at(spark, SF).toPandas()
+def test_station_climate_clusters_fixed_point(spark, base):
+    got = models.station_climate_clusters_at(spark, base).toPandas()
+    normals = climate.station_monthly_normals_at(spark, base).toPandas()
     wide = normals.pivot(index="station_id", columns="month", values="mean_tmax").dropna()
     assert set(got.station_id) == set(wide.index)
     k = got.cluster.nunique()
@@ -124,8 +127,8 @@ def _daily_pairs(current):
     return w.dropna().reset_index()
 
 
-def test_tmin_fit_matches_least_squares(spark, current):
-    got = dict(models.tmin_from_tmax_fit_at(spark, SF).toPandas().values)
+def test_tmin_fit_matches_least_squares(spark, base, current):
+    got = dict(models.tmin_from_tmax_fit_at(spark, base).toPandas().values)
     pairs = _daily_pairs(current)
     doy = pd.to_datetime(pairs.day).dt.dayofyear.to_numpy()
     ang = 2 * math.pi * doy / 365.25
@@ -138,13 +141,13 @@ def test_tmin_fit_matches_least_squares(spark, current):
     assert got["n"] == len(pairs)
 
 
-def test_missing_tmin_imputation_rows(spark, current):
-    got = models.missing_tmin_imputation_at(spark, SF).toPandas()
+def test_missing_tmin_imputation_rows(spark, base, current):
+    got = models.missing_tmin_imputation_at(spark, base).toPandas()
     tmax = current[current.element == "TMAX"].set_index(["station_id", "day"])
     tmin = current[current.element == "TMIN"].set_index(["station_id", "day"])
     want = set(tmax.index) - set(tmin.index)
     assert set(zip(got.station_id, got.day)) == want
-    coefs = dict(models.tmin_from_tmax_fit_at(spark, SF).toPandas().values)
+    coefs = dict(models.tmin_from_tmax_fit_at(spark, base).toPandas().values)
     r = got.iloc[0]
     ang = 2 * math.pi * pd.Timestamp(r.day).dayofyear / 365.25
     pred = coefs["intercept"] + coefs["tmax"] * r.tmax + coefs["cos_doy"] * math.cos(ang) \
@@ -152,8 +155,8 @@ def test_missing_tmin_imputation_rows(spark, current):
     assert r.tmin_pred == pytest.approx(pred)
 
 
-def test_station_temperature_trend(spark, current):
-    got = climate.station_temperature_trend_at(spark, SF).toPandas().set_index("station_id")
+def test_station_temperature_trend(spark, base, current):
+    got = climate.station_temperature_trend_at(spark, base).toPandas().set_index("station_id")
     t = current[current.element == "TMAX"].copy()
     t["year"] = pd.to_datetime(t.day).dt.year
     yearly = t.groupby(["station_id", "year"]).value.mean().div(10).reset_index()
@@ -168,8 +171,8 @@ def test_station_temperature_trend(spark, current):
         assert got.loc[sid, "intercept_mean"] == pytest.approx(mean)
 
 
-def test_rolling_mean_brute_force(spark, current):
-    got = climate.rolling_7day_mean_tmax_at(spark, SF).toPandas()
+def test_rolling_mean_brute_force(spark, base, current):
+    got = climate.rolling_7day_mean_tmax_at(spark, base).toPandas()
     t = current[current.element == "TMAX"].copy()
     t["d"] = pd.to_datetime(t.day)
     by_station = {sid: g for sid, g in t.groupby("station_id")}
@@ -181,14 +184,14 @@ def test_rolling_mean_brute_force(spark, current):
         assert r.mean7 == pytest.approx(w.value.mean())
 
 
-def test_sheet_lists_and_error_bars(spark):
-    days = sheet_days(read_table(spark, SF, "weather_sheets")).toPandas()
-    recs = sheets.month_records_at(spark, SF).toPandas()
+def test_sheet_lists_and_error_bars(spark, base):
+    days = sheet_days(read_table(spark, base, "weather_sheets")).toPandas()
+    recs = sheets.month_records_at(spark, base).toPandas()
     for _, r in recs.iterrows():
         g = days[(days.sheet == r.sheet) & (days.month == r.month)].sort_values("line_no")
         assert r.n == len(g)
         assert [x["line_no"] for x in r.records] == list(g.line_no)
-    bars = sheets.error_bars_at(spark, SF).toPandas()
+    bars = sheets.error_bars_at(spark, base).toPandas()
     for _, r in bars.iterrows():
         g = days[(days.sheet == r.sheet) & (days.month == r.x)].tmax
         assert r.y == pytest.approx(g.mean())
@@ -197,9 +200,9 @@ def test_sheet_lists_and_error_bars(spark):
             assert r.y_hi - r.y_lo == pytest.approx(2 * r.sd)
 
 
-def test_rescale_linear_round_trip(spark):
-    points = climate.station_temperature_map_at(spark, SF)
-    ranges = charts.shared_extents_at(spark, SF)
+def test_rescale_linear_round_trip(spark, base):
+    points = climate.station_temperature_map_at(spark, base)
+    ranges = charts.shared_extents_at(spark, base)
     r = {row.axis: (row.lo, row.hi) for row in ranges.collect()}
     scaled = charts.rescale_linear(points, ranges).toPandas().set_index("sid")
     pts = points.toPandas().drop_duplicates("sid").set_index("sid")
@@ -215,18 +218,18 @@ def test_rescale_linear_round_trip(spark):
     assert py == pytest.approx(600 + (one.y - ylo) * -600 / (yhi - ylo))
 
 
-def test_scatter_facets_ranges(spark):
-    got = charts.scatter_facets_at(spark, SF).toPandas()
+def test_scatter_facets_ranges(spark, base):
+    got = charts.scatter_facets_at(spark, base).toPandas()
     assert len(got) > 0
     assert got.x_min.nunique() == 1 and got.x_min.iloc[0] == got.x.min()
     assert got.y_max.iloc[0] == got.y.max()
     assert set(got.facet_row) <= {0, 1, 2} and set(got.facet_col) <= {0, 1}
 
 
-def test_yearly_trend_line_brute_force(spark):
-    days = sheet_days(read_table(spark, SF, "weather_sheets")).toPandas()
-    trend = sheets.yearly_trend_at(spark, SF).toPandas()
-    got = sheets.yearly_trend_line_at(spark, SF).toPandas()
+def test_yearly_trend_line_brute_force(spark, base):
+    days = sheet_days(read_table(spark, base, "weather_sheets")).toPandas()
+    trend = sheets.yearly_trend_at(spark, base).toPandas()
+    got = sheets.yearly_trend_line_at(spark, base).toPandas()
     want = []
     for sheet, g in trend.sort_values("year").groupby("sheet"):
         g = g.reset_index(drop=True)
