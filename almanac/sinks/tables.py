@@ -19,8 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.sources.labor import parse_labor_series, parse_labor_values
 from almanac.sources.readings import quarantined_readings, valid_readings
 from almanac.sources.sheets import quarantined_sheet_lines, sheet_days
+from almanac.sources.stations import parse_station_lines
 
 SNAPSHOT_PREFIX = "snapshot="
 
@@ -112,3 +114,19 @@ def ingest_weather_sheets(spark: SparkSession, lines: DataFrame, out_path: str,
     """Write parsed sheet days (partitioned by sheet) and the quarantined data lines."""
     write_table(sheet_days(lines), out_path, ["sheet"])
     write_table(quarantined_sheet_lines(lines), quarantine_path)
+
+
+def ingest_labor_values(spark: SparkSession, values: DataFrame, out_path: str) -> int:
+    """Write parsed labor values (trimmed ids, numeric values) partitioned by year."""
+    return write_table(parse_labor_values(values), out_path, ["year"])
+
+
+def ingest_labor_series(spark: SparkSession, series: DataFrame, areas: DataFrame,
+                        out_path: str) -> int:
+    """Write the series dimension with area text and place."""
+    return write_table(parse_labor_series(series, areas), out_path)
+
+
+def ingest_station_lines(spark: SparkSession, lines: DataFrame, out_path: str) -> int:
+    """Write the parsed fixed-width station file."""
+    return write_table(parse_station_lines(lines), out_path)

@@ -179,3 +179,19 @@ def test_labor_merge_in_batches_equals_latest(spark, scratch_dir):
         merge_labor_values(table, parts[i])
     got = table.current().select("id", "year", "period", "value", "revised")
     assert _sorted(got) == _sorted(labor.labor_values_latest(rows))
+
+
+def test_dimension_and_value_writers(spark, scratch_dir):
+    from almanac.sinks.tables import ingest_labor_series, ingest_labor_values, ingest_station_lines
+    values = read_table(spark, SF, "labor_values")
+    ingest_labor_values(spark, values, f"{scratch_dir}/values")
+    written = read_current(spark, f"{scratch_dir}/values")
+    assert written.count() == values.count()
+    assert os.path.isdir(f"{scratch_dir}/values/snapshot=00000001/year={written.first().year}")
+    ingest_labor_series(spark, read_table(spark, SF, "labor_series"),
+                        read_table(spark, SF, "area_codes"), f"{scratch_dir}/series")
+    assert read_current(spark, f"{scratch_dir}/series").count() == \
+        read_table(spark, SF, "labor_series").count()
+    ingest_station_lines(spark, read_table(spark, SF, "station_lines"), f"{scratch_dir}/st")
+    assert set(read_current(spark, f"{scratch_dir}/st").columns) == \
+        {"sid", "lat", "lon", "elevation", "state", "name"}
