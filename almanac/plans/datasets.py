@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators.histogram import histogram
 from almanac.operators.ordering import dense_position, running_sum, sequence_neighbours
+from almanac.sources.datasets import evenly_spaced
 from almanac.sources.tables import read_table
 
 
@@ -283,8 +284,8 @@ def scatter_with_marginal(elements: DataFrame, n_curve: int = 100, n_bins: int =
            .where(~F.isnan("x") & ~F.isnan("y")))
     point_rows = pts.select(F.lit("points").alias("layer"), F.col("x").alias("x0"),
                             F.col("x").alias("x1"), F.col("y").alias("y0"), F.col("y").alias("y1"))
-    cx = F.col("id").cast("double") / F.lit(float(n_curve))
-    curve_rows = spark.range(n_curve + 1).select(
+    cx = F.col("x")
+    curve_rows = evenly_spaced(spark, 0.0, 1.0, n_curve + 1).select(
         F.lit("curve").alias("layer"), cx.alias("x0"), cx.alias("x1"), (cx * cx).alias("y0"),
         (cx * cx).alias("y1"))
     hist = histogram(pts, "x", 0.0, 1.0 / n_bins, n_bins)

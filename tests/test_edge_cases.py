@@ -406,3 +406,11 @@ def test_unknown_amount_can_stay_null(spark):
     lines = sheet_lines(spark, ["1,1,1,'1',2000,T,M,10,20,0"])
     assert sheet_days(lines).first().precip == -1.0
     assert sheet_days(lines, unknown_amount=None).first().snow is None
+
+
+def test_data_set_and_evenly_spaced(spark):
+    from almanac.sources.datasets import data_set, evenly_spaced
+    ds = data_set(spark, [[1.0, 2.0], [3.0]], set_id=4).orderBy("row_idx").collect()
+    assert [(r.set_id, r.row_idx, r.x) for r in ds] == [(4, 0, [1.0, 2.0]), (4, 1, [3.0])]
+    xs = [r.x for r in evenly_spaced(spark, 0.0, 1.0, 101).orderBy("i").collect()]
+    assert xs[0] == 0.0 and xs[-1] == 1.0 and xs[7] == 7 / 100 and len(xs) == 101
