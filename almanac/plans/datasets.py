@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.histogram import histogram
@@ -73,15 +73,16 @@ def math_columns_at(spark: SparkSession, base_dir: str) -> DataFrame:
 def row_index(elements: DataFrame) -> DataFrame:
     """Dense 0-based global position in (set_id, row_idx) order.
 
-    Position = rows in earlier sets (a prefix sum over one row per set) +
-    position within the set (blocked numbering, never one task per set).
+    Position = rows in earlier sets (a blocked prefix sum over one row per
+    set) + position within the set (blocked numbering, never one task per set).
     """
     keyed = elements.select("set_id", "row_idx")
     within = dense_position(keyed, ["set_id"], "row_idx", out="pos_in_set")
     sizes = keyed.groupBy("set_id").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("set_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(F.col("set_id").alias("_s"),
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # Rows in earlier sets: a blocked running sum over one row per set, so even
+    # millions of sets never pass through a single window task.
+    offsets = running_sum(sizes, [], "set_id", "_n", "_cum").select(
+        F.col("set_id").alias("_s"), (F.col("_cum") - F.col("_n")).alias("_off"))
     return (within.join(offsets, within["set_id"] == offsets["_s"], "inner")
             .select("set_id", "row_idx", (F.col("_off") + F.col("pos_in_set")).cast("bigint").alias("pos")))
 
