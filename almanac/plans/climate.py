@@ -79,6 +79,7 @@ FROM typed WHERE day IS NOT NULL AND v IS NOT NULL"""
 
 
 def ingest_station_lines_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fixed-width station file typed: id, position, elevation, state and padded name."""
     return parse_station_lines(read_table(spark, base_dir, "station_lines"))
 
 

@@ -72,6 +72,7 @@ def _series(spark, base_dir):
 # ---------------------------------------------------------------------------
 
 def ingest_labor_series_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The series dimension: trimmed id, area, measure, title, the area's text and the place."""
     return _series(spark, base_dir)
 
 
@@ -83,6 +84,7 @@ FROM series s LEFT JOIN area_codes a ON s.area = a.area_code"""
 
 
 def ingest_labor_values_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly labor values typed: trimmed id, period number, numeric value (NULL for '-')."""
     return _values(spark, base_dir)
 
 
@@ -91,6 +93,7 @@ SELECT id, year, period, period_num, value, footnote_codes FROM labor_rows"""
 
 
 def ingest_zip_places_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postal places with a known latitude, as inputs of the county centroids."""
     return postal_places(read_table(spark, base_dir, "zip_places"))
 
 

@@ -188,6 +188,7 @@ def load_tmin_model(spark: SparkSession, path: str) -> dict[str, float]:
 
 
 def tmin_from_tmax_fit(current: DataFrame) -> DataFrame:
+    """Least-squares model of the daily low from the daily high and season, as ``term, coef``."""
     return coefficient_table(current.sparkSession, fit_tmin_model(current))
 
 

@@ -47,6 +47,7 @@ def _days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_weather_sheets_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sheet lines typed into daily records, headers and days missing a temperature dropped."""
     return _days(spark, base_dir)
 
 
