@@ -30,6 +30,7 @@ from almanac.functions.colour import BLUE_GREEN_RED_0_100, colour_scale
 from almanac.functions.parsing import day_number, strict_day, strict_integer
 from almanac.operators.charts import scatter_table
 from almanac.operators.filtering import keep_parsed
+from almanac.operators.trends import linear_trend
 from almanac.sources.readings import latest_readings, valid_readings
 from almanac.sources.stations import parse_station_lines, station_ids
 from almanac.sources.tables import read_table
@@ -693,6 +694,37 @@ SELECT station_id, CAST(year(day) AS INTEGER) AS year,
 FROM latest WHERE element IN ('SNOW', 'SNWD') GROUP BY ALL"""
 
 
+def station_snow_season(current: DataFrame) -> DataFrame:
+    """Per station and winter, the first and last day with snow cover and the season's length.
+
+    A winter runs from July to June and is named by the year it starts in.
+    Snow cover is a current SNWD value above 0. ``season_days`` counts the
+    calendar days from the first to the last covered day; ``cover_days`` the
+    days with cover among them.
+    """
+    snwd = current.where((F.col("element") == "SNWD") & (F.col("value") > 0))
+    winter = (F.year("day") - F.when(F.month("day") < 7, 1).otherwise(0)).cast("int")
+    agg = (snwd.groupBy("station_id", winter.alias("winter"))
+           .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                F.count(F.lit(1)).alias("cover_days")))
+    return agg.select("station_id", "winter", "first_day", "last_day",
+                      (F.datediff("last_day", "first_day") + 1).cast("int").alias("season_days"),
+                      "cover_days")
+
+
+def station_snow_season_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_snow_season(_current(spark, base_dir))
+
+
+STATION_SNOW_SEASON_SQL = "WITH " + LATEST_READINGS_SQL + """,
+s AS (SELECT station_id, day,
+             CAST(year(day) - CASE WHEN month(day) < 7 THEN 1 ELSE 0 END AS INTEGER) AS winter
+      FROM latest WHERE element = 'SNWD' AND value > 0)
+SELECT station_id, winter, min(day) AS first_day, max(day) AS last_day,
+       CAST(max(day) - min(day) + 1 AS INTEGER) AS season_days, count(*) AS cover_days
+FROM s GROUP BY station_id, winter"""
+
+
 def _daily_pairs(current: DataFrame) -> DataFrame:
     """Current TMAX and TMIN side by side per station and day (both present)."""
     t = current.where(F.col("element").isin("TMAX", "TMIN"))
@@ -730,27 +762,15 @@ FROM pairs GROUP BY station_id"""
 def station_temperature_trend(current: DataFrame, min_years: int = 3) -> DataFrame:
     """Per station with ``min_years``+ years: OLS slope of yearly mean TMAX (°C) on year.
 
-    Yearly means are one row per station and year; each station's list of
-    them is bounded by its number of years, so the least-squares sums are
-    evaluated over that short array with higher-order functions.
+    Yearly means are one row per station and year, so each station's series
+    is bounded by its number of years (``operators.trends.linear_trend``).
     """
     yearly = (current.where(F.col("element") == "TMAX")
               .groupBy("station_id", F.year("day").alias("year"))
               .agg((F.avg("value") / 10).alias("m")))
-    per = (yearly.groupBy("station_id")
-           .agg(F.collect_list(F.struct(F.col("year").cast("double").alias("y"), "m")).alias("p"))
-           .where(F.size("p") >= min_years))
-    n = F.size("p")
-    ybar = F.aggregate("p", F.lit(0.0), lambda a, e: a + e["y"]) / n
-    mbar = F.aggregate("p", F.lit(0.0), lambda a, e: a + e["m"]) / n
-    with_means = per.select("station_id", "p", n.cast("bigint").alias("n_years"),
-                            ybar.alias("ybar"), mbar.alias("mbar"))
-    sxy = F.aggregate("p", F.lit(0.0),
-                      lambda a, e: a + (e["y"] - F.col("ybar")) * (e["m"] - F.col("mbar")))
-    sxx = F.aggregate("p", F.lit(0.0),
-                      lambda a, e: a + (e["y"] - F.col("ybar")) * (e["y"] - F.col("ybar")))
-    return with_means.select("station_id", "n_years", (sxy / sxx).alias("slope"),
-                             F.col("mbar").alias("intercept_mean"))
+    t = linear_trend(yearly, ["station_id"], "year", "m", min_years)
+    return t.select("station_id", F.col("n").alias("n_years"), "slope",
+                    F.col("mean_y").alias("intercept_mean"))
 
 
 def station_temperature_trend_at(spark: SparkSession, base_dir: str) -> DataFrame:

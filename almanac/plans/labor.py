@@ -22,6 +22,7 @@ from almanac.operators.charts import bar_table, scatter_table
 from almanac.operators.containment import containment_join
 from almanac.operators.histogram import grouped_histogram
 from almanac.operators.latest import keep_latest
+from almanac.operators.trends import linear_trend
 from almanac.sources.labor import (EMPLOYED_MEASURE, UNEMPLOYED_MEASURE,
                                    parse_labor_series, parse_labor_values, postal_places,
                                    rate_rows)
@@ -516,3 +517,28 @@ SELECT id, count(*) AS n_months, max(value) AS max_rate,
        arg_min(year, (value, year, period)) AS min_year,
        arg_min(period, (value, year, period)) AS min_period
 FROM m GROUP BY id"""
+
+
+def state_rate_trend(current_rates: DataFrame, series_raw: DataFrame, areas: DataFrame,
+                     min_years: int = 3) -> DataFrame:
+    """Per state, the least-squares trend of its published annual unemployment rate.
+
+    Annual rates are the current M13 values of state rate series; a state
+    needs ``min_years`` years with a value. ``slope`` is in rate points per
+    year; ``mean_rate`` is the mean of the annual rates.
+    """
+    st = _series_keys(series_raw).where(F.col("area_type_code") == "A")
+    a = areas.select(F.col("area_code").alias("_ac"), strip_whitespace("area_text").alias("state"))
+    annual = current_rates.where((F.col("period") == ANNUAL) & F.col("value").isNotNull())
+    j = (annual.join(st, annual["id"] == st["sid"], "inner")
+         .join(a, F.col("area_code") == a["_ac"], "inner")
+         .select("id", "state", "year", "value"))
+    t = linear_trend(j, ["id", "state"], "year", "value", min_years)
+    return t.select("id", "state", F.col("n").alias("n_years"), "slope",
+                    F.col("mean_y").alias("mean_rate"))
+
+
+def state_rate_trend_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return state_rate_trend(_current_rates(spark, base_dir),
+                            read_table(spark, base_dir, "labor_series"),
+                            read_table(spark, base_dir, "area_codes"))

@@ -240,3 +240,20 @@ def test_yearly_trend_line_brute_force(spark, base):
             want.append((sheet, g.year[i - 1], g.year[i], g.argb[i], run))
     assert sorted(zip(got.sheet, got.year0, got.year1, got.argb, got.run_id)) == sorted(want)
     assert len(days) > 0
+
+
+def test_state_rate_trend_matches_polyfit(spark, base):
+    from almanac.sources.labor import parse_labor_values
+    got = labor.state_rate_trend_at(spark, base).toPandas().set_index("id")
+    cur = labor.labor_values_latest(parse_labor_values(read_table(spark, base, "labor_values")))
+    series = read_table(spark, base, "labor_series").toPandas()
+    series["sid"] = series.series_id.str.strip()
+    states = set(series[series.area_type_code == "A"].sid)
+    annual = cur.where("period = 'M13' AND value IS NOT NULL").toPandas()
+    annual = annual[annual.id.isin(states) & annual.id.str.endswith("03")]
+    for sid, g in annual.groupby("id"):
+        if len(g) >= 3:
+            assert got.loc[sid, "n_years"] == len(g)
+            assert got.loc[sid, "slope"] == pytest.approx(np.polyfit(g.year, g.value, 1)[0],
+                                                          rel=1e-6, abs=1e-9)
+            assert got.loc[sid, "mean_rate"] == pytest.approx(g.value.mean())
