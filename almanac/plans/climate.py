@@ -725,8 +725,12 @@ SELECT station_id, winter, min(day) AS first_day, max(day) AS last_day,
 FROM s GROUP BY station_id, winter"""
 
 
-def _daily_pairs(current: DataFrame) -> DataFrame:
-    """Current TMAX and TMIN side by side per station and day (both present)."""
+def daily_pairs(current: DataFrame) -> DataFrame:
+    """Current TMAX and TMIN side by side per station and day (days with both only).
+
+    One aggregate keyed by (station, day); after the upsert each key holds at
+    most one value per element, so ``max`` just picks it.
+    """
     t = current.where(F.col("element").isin("TMAX", "TMIN"))
     return (t.groupBy("station_id", "day")
             .agg(F.max(F.when(F.col("element") == "TMAX", F.col("value"))).alias("tmax"),
@@ -736,7 +740,7 @@ def _daily_pairs(current: DataFrame) -> DataFrame:
 
 def diurnal_range_by_station(current: DataFrame) -> DataFrame:
     """Per station: days with both TMAX and TMIN, mean (TMAX - TMIN) in °C, inverted days."""
-    return (_daily_pairs(current).groupBy("station_id")
+    return (daily_pairs(current).groupBy("station_id")
             .agg(F.count(F.lit(1)).alias("n_days"),
                  (F.avg(F.col("tmax") - F.col("tmin")) / 10).alias("mean_range"),
                  F.count_if(F.col("tmin") > F.col("tmax")).alias("n_inverted")))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.plans.climate import _daily_pairs, readings_upsert_latest, station_monthly_normals
+from almanac.plans.climate import daily_pairs, readings_upsert_latest, station_monthly_normals
 from almanac.session import materialize
 from almanac.sinks.tables import read_current, write_table
 from almanac.sources.tables import read_table
@@ -138,7 +138,7 @@ def season_features(day_col="day") -> list[F.Column]:
 
 def _design(current: DataFrame) -> DataFrame:
     """One row per station day with both elements: the four features and the target."""
-    return _daily_pairs(current).select(F.lit(1.0).alias("intercept"), "tmax",
+    return daily_pairs(current).select(F.lit(1.0).alias("intercept"), "tmax",
                                         *season_features(), F.col("tmin").alias("y"))
 
 

@@ -121,7 +121,7 @@ def test_station_climate_clusters_fixed_point(spark, base):
         assert all(d_own <= np.sum((p - other) ** 2) * (1 + 1e-9) + 1e-9 for other in centres.values())
 
 
-def _daily_pairs(current):
+def daily_pairs(current):
     t = current[current.element.isin(["TMAX", "TMIN"])]
     w = t.pivot_table(index=["station_id", "day"], columns="element", values="value")
     return w.dropna().reset_index()
@@ -129,7 +129,7 @@ def _daily_pairs(current):
 
 def test_tmin_fit_matches_least_squares(spark, base, current):
     got = dict(models.tmin_from_tmax_fit_at(spark, base).toPandas().values)
-    pairs = _daily_pairs(current)
+    pairs = daily_pairs(current)
     doy = pd.to_datetime(pairs.day).dt.dayofyear.to_numpy()
     ang = 2 * math.pi * doy / 365.25
     X = np.column_stack([np.ones(len(pairs)), pairs.TMAX, np.cos(ang), np.sin(ang)])

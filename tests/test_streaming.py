@@ -44,7 +44,7 @@ def test_midpoints_survive_restart(spark, scratch_dir):
         q.awaitTermination()
     got = jobs.read_station_daily_midpoints(spark, out)
     cur = climate.readings_upsert_latest(raw)
-    pairs = climate._daily_pairs(cur).select(
+    pairs = climate.daily_pairs(cur).select(
         "station_id", "day", "tmax", "tmin", ((F.col("tmax") + F.col("tmin")) / 20 * 1.8 + 32))
     assert _sorted(got) == _sorted(pairs)
     quarantine = spark.read.parquet(f"{out}/quarantine").count()
