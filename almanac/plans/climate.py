@@ -811,8 +811,14 @@ SELECT day, count(DISTINCT station_id) AS n_stations_est
 FROM typed WHERE day IS NOT NULL AND v IS NOT NULL GROUP BY day"""
 
 
-def approx_tmax_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per station: exact TMAX count and approximate 10th, 50th and 90th percentiles."""
+def approx_tmax_quantiles(current: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per station: exact TMAX count and approximate 10th, 50th and 90th percentiles.
+
+    Each percentile is a value of the station whose rank is within
+    ``n / accuracy`` of the exact rank (Greenwald-Khanna summaries merged
+    map-side); 1 000 keeps that ten times inside a one-percent rank bound
+    while keeping each station's summary small.
+    """
     t = current.where(F.col("element") == "TMAX")
     q = F.percentile_approx("value", [0.1, 0.5, 0.9], accuracy)
     return (t.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
