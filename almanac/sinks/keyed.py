@@ -52,6 +52,12 @@ class KeyedTable:
         return self.snapshots.write(self.reduce(combined))
 
 
+def readings_latest_log(spark: SparkSession, path: str) -> "KeyedLog":
+    """Current readings as an append-only keyed log: merges cost the batch, reads reduce."""
+    return KeyedLog(spark, path, ["station_id", "day", "element"],
+                    lambda df: latest_readings(df).withColumn("year", F.year("day")))
+
+
 def readings_latest_table(spark: SparkSession, path: str) -> KeyedTable:
     """Current readings keyed by (station_id, day, element): newest arrival, then larger value.
 
@@ -63,8 +69,12 @@ def readings_latest_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["station_id", "day", "element"], reduce, ["year"])
 
 
-def merge_readings(table: KeyedTable, raw_batch: DataFrame) -> int:
-    """Validate a batch of raw readings and merge its current values into ``table``."""
+def merge_readings(table, raw_batch: DataFrame) -> int:
+    """Validate a batch of raw readings and merge its current values into ``table``.
+
+    ``table`` is a ``KeyedTable`` (materialised snapshot per merge) or a
+    ``KeyedLog`` (append per merge, reduce on read).
+    """
     batch = latest_readings(valid_readings(raw_batch)).withColumn("year", F.year("day"))
     return table.merge(batch)
 
@@ -115,6 +125,30 @@ class KeyedLog:
         (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
          .write.mode("append").partitionBy("batch_id").parquet(self.log_path))
 
+    def _batch_ids(self) -> list[int]:
+        if not self._log_exists():
+            return []
+        jvm = self.spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.log_path)
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch_id=") and name[9:].isdigit():
+                ids.append(int(name[9:]))
+        return sorted(ids)
+
+    def merge(self, batch: DataFrame) -> int:
+        """Append a batch under the next free batch id (for batch, not streaming, merges).
+
+        Running the same batch again appends rows the reduce already absorbs,
+        so the table does not change; the cost is the batch, not the table.
+        """
+        ids = self._batch_ids()
+        n = (ids[-1] + 1) if ids else 0
+        self.append(batch, n)
+        return n
+
     def _pieces(self):
         snap = self.compacted.current()
         upto = -1

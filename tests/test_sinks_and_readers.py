@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from almanac.plans import labor
 from almanac.sinks.keyed import (KeyedTable, labor_latest_table, merge_labor_values,
-                                 merge_readings, readings_latest_table)
+                                 merge_readings, readings_latest_log, readings_latest_table)
 from almanac.sinks.tables import (SnapshotTable, ingest_readings, ingest_weather_sheets,
                                   read_current, write_table)
 from almanac.sources.books import book_tokens, read_book_files
@@ -195,3 +195,17 @@ def test_dimension_and_value_writers(spark, scratch_dir):
     ingest_station_lines(spark, read_table(spark, SF, "station_lines"), f"{scratch_dir}/st")
     assert set(read_current(spark, f"{scratch_dir}/st").columns) == \
         {"sid", "lat", "lon", "elevation", "state", "name"}
+
+
+def test_readings_log_merges_equal_upsert_and_compact(spark, scratch_dir):
+    from almanac.plans.climate import readings_upsert_latest
+    raw = read_table(spark, SF, "readings")
+    parts = [raw.where(F.abs(F.xxhash64(*raw.columns)) % 3 == i) for i in range(3)]
+    log = readings_latest_log(spark, f"{scratch_dir}/log")
+    assert [merge_readings(log, parts[i]) for i in (1, 2, 0, 1)] == [0, 1, 2, 3]
+    want = _sorted(readings_upsert_latest(raw))
+    cols = ["station_id", "day", "element", "value", "received_at"]
+    assert _sorted(log.current().select(*cols)) == want
+    log.compact()
+    merge_readings(log, parts[2])
+    assert _sorted(log.current().select(*cols)) == want
