@@ -3,6 +3,7 @@
     python -m almanac.cli list
     python -m almanac.cli run station_mean_temperature --data /data/weather --out /out/means
     python -m almanac.cli show top_words --data /data/books --rows 10
+    python -m almanac.cli reports --data /data/weather --out /out/reports
 
 ``run`` commits the result as a new snapshot of the output table (see
 ``sinks.tables``); ``show`` prints the first rows. Every job is the
@@ -38,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run a job and commit its result as a table snapshot")
     show = sub.add_parser("show", help="run a job and print its first rows")
+    rep = sub.add_parser("reports", help="write all station reports from one current-readings table")
+    rep.add_argument("--data", required=True)
+    rep.add_argument("--out", required=True)
     for p in (run, show):
         p.add_argument("job")
         p.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
@@ -47,6 +51,12 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     registry = jobs()
+    if args.command == "reports":
+        from almanac.plans.reports import write_station_reports
+        from almanac.session import build_session
+        for name, n in write_station_reports(build_session(), args.data, args.out).items():
+            print(f"{name}: snapshot {n}")
+        return 0
     if args.command == "list":
         for name, fn in registry.items():
             print(name)
