@@ -725,6 +725,28 @@ SELECT station_id, winter, min(day) AS first_day, max(day) AS last_day,
 FROM s GROUP BY station_id, winter"""
 
 
+def station_frost_days(current: DataFrame) -> DataFrame:
+    """Per station and year: days with a daily low below 0 °C, the last spring frost
+    (January to June) and the first autumn frost (July to December); NULL when none."""
+    frost = current.where((F.col("element") == "TMIN") & (F.col("value") < 0))
+    spring = F.month("day") <= 6
+    return (frost.groupBy("station_id", F.year("day").alias("year"))
+            .agg(F.count(F.lit(1)).alias("frost_days"),
+                 F.max(F.when(spring, F.col("day"))).alias("last_spring_frost"),
+                 F.min(F.when(~spring, F.col("day"))).alias("first_autumn_frost")))
+
+
+def station_frost_days_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_frost_days(_current(spark, base_dir))
+
+
+STATION_FROST_DAYS_SQL = "WITH " + LATEST_READINGS_SQL + """
+SELECT station_id, CAST(year(day) AS INTEGER) AS year, count(*) AS frost_days,
+       max(day) FILTER (WHERE month(day) <= 6) AS last_spring_frost,
+       min(day) FILTER (WHERE month(day) > 6) AS first_autumn_frost
+FROM latest WHERE element = 'TMIN' AND value < 0 GROUP BY ALL"""
+
+
 def daily_pairs(current: DataFrame) -> DataFrame:
     """Current TMAX and TMIN side by side per station and day (days with both only).
 

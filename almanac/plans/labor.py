@@ -23,7 +23,7 @@ from almanac.operators.containment import containment_join
 from almanac.operators.histogram import grouped_histogram
 from almanac.operators.latest import keep_latest
 from almanac.operators.trends import linear_trend
-from almanac.sources.labor import (EMPLOYED_MEASURE, UNEMPLOYED_MEASURE,
+from almanac.sources.labor import (EMPLOYED_MEASURE, LABOR_FORCE_MEASURE, UNEMPLOYED_MEASURE,
                                    parse_labor_series, parse_labor_values, postal_places,
                                    rate_rows)
 from almanac.sources.tables import read_table
@@ -542,3 +542,46 @@ def state_rate_trend_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_rate_trend(_current_rates(spark, base_dir),
                             read_table(spark, base_dir, "labor_series"),
                             read_table(spark, base_dir, "area_codes"))
+
+
+def county_labor_force_share(current: DataFrame, series_raw: DataFrame) -> DataFrame:
+    """Per county and year: its annual labor force and its share of its state's labor force.
+
+    Annual labor force is the current M13 value of measure 06. A county
+    belongs to the state with the same state code (``srd_code``); the state
+    total is the state series' own value, not a sum of counties.
+    """
+    keys = series_raw.select(strip_whitespace("series_id").alias("sid"), "area_type_code",
+                             "area_code", "srd_code", "measure_code")
+    lf = (current.where((F.col("period") == ANNUAL) & F.col("value").isNotNull())
+          .join(keys.where(F.col("measure_code") == LABOR_FORCE_MEASURE),
+                F.col("id") == F.col("sid"), "inner"))
+    counties = lf.where(F.col("area_type_code") == "F").select(
+        "area_code", "srd_code", "year", F.col("value").alias("labor_force"))
+    states = lf.where(F.col("area_type_code") == "A").select(
+        F.col("srd_code").alias("_srd"), F.col("year").alias("_y"),
+        F.col("value").alias("state_labor_force"))
+    j = counties.join(states, (counties["srd_code"] == states["_srd"])
+                      & (counties["year"] == states["_y"]), "inner")
+    return j.select("area_code", F.col("srd_code").alias("state_code"), "year", "labor_force",
+                    "state_labor_force",
+                    F.when(F.col("state_labor_force") > 0,
+                           F.col("labor_force") / F.col("state_labor_force")).alias("share"))
+
+
+def county_labor_force_share_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return county_labor_force_share(labor_values_latest(_values(spark, base_dir)),
+                                    read_table(spark, base_dir, "labor_series"))
+
+
+COUNTY_LABOR_FORCE_SHARE_SQL = "WITH " + CURRENT_VALUES_SQL + r""",
+k AS (SELECT regexp_replace(series_id, '^\s+|\s+$', '', 'g') AS sid, area_type_code, area_code,
+             srd_code FROM labor_series WHERE measure_code = '06'),
+lf AS (SELECT k.area_type_code, k.area_code, k.srd_code, v.year, v.value
+       FROM current_values v JOIN k ON v.id = k.sid
+       WHERE v.period = 'M13' AND v.value IS NOT NULL)
+SELECT c.area_code, c.srd_code AS state_code, c.year, c.value AS labor_force,
+       s.value AS state_labor_force,
+       CASE WHEN s.value > 0 THEN c.value / s.value END AS share
+FROM lf c JOIN lf s ON c.srd_code = s.srd_code AND c.year = s.year
+WHERE c.area_type_code = 'F' AND s.area_type_code = 'A'"""

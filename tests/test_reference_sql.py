@@ -85,6 +85,9 @@ CASES = {
                                          climate.PRECIPITATION_RECORDS_BY_STATION_SQL),
     "station_gap_report": (climate.station_gap_report_at, climate.STATION_GAP_REPORT_SQL),
     "station_snow_season": (climate.station_snow_season_at, climate.STATION_SNOW_SEASON_SQL),
+    "station_frost_days": (climate.station_frost_days_at, climate.STATION_FROST_DAYS_SQL),
+    "county_labor_force_share": (labor.county_labor_force_share_at,
+                                 labor.COUNTY_LABOR_FORCE_SHARE_SQL),
     "labor_force_bars": (labor.labor_force_bars_at, labor.LABOR_FORCE_BARS_SQL),
     "rolling_7day_mean_tmax": (climate.rolling_7day_mean_tmax_at,
                                climate.ROLLING_7DAY_MEAN_TMAX_SQL),
