@@ -23,8 +23,9 @@ from almanac.operators.containment import containment_join
 from almanac.operators.histogram import grouped_histogram
 from almanac.operators.latest import keep_latest
 from almanac.operators.trends import linear_trend
-from almanac.sources.labor import (EMPLOYED_MEASURE, LABOR_FORCE_MEASURE, UNEMPLOYED_MEASURE,
-                                   parse_labor_series, parse_labor_values, postal_places,
+from almanac.sources.labor import (EMPLOYED_MEASURE, LABOR_FORCE_MEASURE, RATE_MEASURE,
+                                   UNEMPLOYED_MEASURE, parse_labor_series, parse_labor_values,
+                                   postal_places,
                                    rate_rows)
 from almanac.sources.tables import read_table
 
@@ -585,3 +586,45 @@ SELECT c.area_code, c.srd_code AS state_code, c.year, c.value AS labor_force,
        CASE WHEN s.value > 0 THEN c.value / s.value END AS share
 FROM lf c JOIN lf s ON c.srd_code = s.srd_code AND c.year = s.year
 WHERE c.area_type_code = 'F' AND s.area_type_code = 'A'"""
+
+
+def county_rate_vs_state(current: DataFrame, series_raw: DataFrame) -> DataFrame:
+    """Per county and month: its unemployment rate, its state's rate and the difference.
+
+    Monthly (M01..M12) current rate values; a county's state is the state
+    series with the same state code (``srd_code``). Months without both rates
+    are left out.
+    """
+    keys = series_raw.select(strip_whitespace("series_id").alias("sid"), "area_type_code",
+                             "area_code", "srd_code", "measure_code")
+    rates = (current.where(F.col("period").isin(MONTHS) & F.col("value").isNotNull())
+             .join(keys.where(F.col("measure_code") == RATE_MEASURE),
+                   F.col("id") == F.col("sid"), "inner"))
+    counties = rates.where(F.col("area_type_code") == "F").select(
+        "area_code", "srd_code", "year", "period", F.col("value").alias("rate"))
+    states = rates.where(F.col("area_type_code") == "A").select(
+        F.col("srd_code").alias("_srd"), F.col("year").alias("_y"), F.col("period").alias("_p"),
+        F.col("value").alias("state_rate"))
+    j = counties.join(states, (counties["srd_code"] == states["_srd"])
+                      & (counties["year"] == states["_y"]) & (counties["period"] == states["_p"]),
+                      "inner")
+    return j.select("area_code", F.col("srd_code").alias("state_code"), "year", "period", "rate",
+                    "state_rate", (F.col("rate") - F.col("state_rate")).alias("diff"))
+
+
+def county_rate_vs_state_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return county_rate_vs_state(labor_values_latest(_values(spark, base_dir)),
+                                read_table(spark, base_dir, "labor_series"))
+
+
+COUNTY_RATE_VS_STATE_SQL = "WITH " + CURRENT_VALUES_SQL + r""",
+k AS (SELECT regexp_replace(series_id, '^\s+|\s+$', '', 'g') AS sid, area_type_code, area_code,
+             srd_code FROM labor_series WHERE measure_code = '03'),
+r AS (SELECT k.area_type_code, k.area_code, k.srd_code, v.year, v.period, v.value
+      FROM current_values v JOIN k ON v.id = k.sid
+      WHERE v.value IS NOT NULL AND v.period IN ('M01','M02','M03','M04','M05','M06','M07',
+                                                 'M08','M09','M10','M11','M12'))
+SELECT c.area_code, c.srd_code AS state_code, c.year, c.period, c.value AS rate,
+       s.value AS state_rate, c.value - s.value AS diff
+FROM r c JOIN r s ON c.srd_code = s.srd_code AND c.year = s.year AND c.period = s.period
+WHERE c.area_type_code = 'F' AND s.area_type_code = 'A'"""

@@ -88,6 +88,7 @@ CASES = {
     "station_frost_days": (climate.station_frost_days_at, climate.STATION_FROST_DAYS_SQL),
     "county_labor_force_share": (labor.county_labor_force_share_at,
                                  labor.COUNTY_LABOR_FORCE_SHARE_SQL),
+    "county_rate_vs_state": (labor.county_rate_vs_state_at, labor.COUNTY_RATE_VS_STATE_SQL),
     "labor_force_bars": (labor.labor_force_bars_at, labor.LABOR_FORCE_BARS_SQL),
     "rolling_7day_mean_tmax": (climate.rolling_7day_mean_tmax_at,
                                climate.ROLLING_7DAY_MEAN_TMAX_SQL),
