@@ -119,3 +119,12 @@ def test_keyed_log_compaction_keeps_the_table(spark, scratch_dir):
     from almanac.sources.books import book_tokens
     want = books.word_counts(book_tokens(lines)).select("word", "n")
     assert _sorted(jobs.read_word_counts(spark, out)) == _sorted(want)
+
+
+def test_dedup_with_a_generous_watermark_keeps_every_distinct_row(spark, scratch_dir):
+    raw, first, second, landing = _two_drops(spark, scratch_dir, "readings")
+    _land(raw.unionByName(first), landing, "part-a")
+    jobs.dedup_stream(spark, jobs.file_stream(spark, f"{landing}/*", RAW_SCHEMA),
+                      f"{scratch_dir}/d", f"{scratch_dir}/ck", watermark="36500 days").awaitTermination()
+    got = spark.read.schema(RAW_SCHEMA).parquet(f"{scratch_dir}/d")
+    assert _sorted(got) == _sorted(raw.distinct())
