@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.colour import BLUE_GREEN_RED_0_8, colour_scale
-from almanac.functions.parsing import strip_whitespace
+from almanac.functions.parsing import digits_as_int, strip_whitespace
 from almanac.operators.charts import bar_table, scatter_table
 from almanac.operators.containment import containment_join
 from almanac.operators.histogram import grouped_histogram
@@ -628,3 +628,26 @@ SELECT c.area_code, c.srd_code AS state_code, c.year, c.period, c.value AS rate,
        s.value AS state_rate, c.value - s.value AS diff
 FROM r c JOIN r s ON c.srd_code = s.srd_code AND c.year = s.year AND c.period = s.period
 WHERE c.area_type_code = 'F' AND s.area_type_code = 'A'"""
+
+
+def county_rate_seasonality(current_rates: DataFrame, series_raw: DataFrame) -> DataFrame:
+    """Per county rate series and calendar month: the month's mean rate over all years,
+    the series' overall monthly mean, and their difference (the seasonal component).
+
+    Monthly (M01..M12) current values with a rate; both means are aggregates
+    (per series and month, then per series), joined on the series id.
+    """
+    county_ids = _series_keys(series_raw).where(F.col("area_type_code") == "F").select("sid")
+    m = (current_rates.where(F.col("period").isin(MONTHS) & F.col("value").isNotNull())
+         .join(county_ids, F.col("id") == county_ids["sid"], "left_semi")
+         .select("id", digits_as_int("period").alias("month"), "value"))
+    by_month = m.groupBy("id", "month").agg(F.avg("value").alias("mean_rate"))
+    overall = m.groupBy(F.col("id").alias("_id")).agg(F.avg("value").alias("overall_mean"))
+    j = by_month.join(overall, by_month["id"] == overall["_id"], "inner")
+    return j.select("id", "month", "mean_rate", "overall_mean",
+                    (F.col("mean_rate") - F.col("overall_mean")).alias("seasonal"))
+
+
+def county_rate_seasonality_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return county_rate_seasonality(_current_rates(spark, base_dir),
+                                   read_table(spark, base_dir, "labor_series"))

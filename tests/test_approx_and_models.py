@@ -257,3 +257,20 @@ def test_state_rate_trend_matches_polyfit(spark, base):
             assert got.loc[sid, "slope"] == pytest.approx(np.polyfit(g.year, g.value, 1)[0],
                                                           rel=1e-6, abs=1e-9)
             assert got.loc[sid, "mean_rate"] == pytest.approx(g.value.mean())
+
+
+def test_county_rate_seasonality_matches_pandas(spark, base):
+    from almanac.sources.labor import parse_labor_values
+    got = labor.county_rate_seasonality_at(spark, base).toPandas().set_index(["id", "month"])
+    cur = labor.labor_values_latest(parse_labor_values(read_table(spark, base, "labor_values")))
+    series = read_table(spark, base, "labor_series").toPandas()
+    counties = set(series[series.area_type_code == "F"].series_id.str.strip())
+    m = cur.where("value IS NOT NULL AND period <> 'M13'").toPandas()
+    m = m[m.id.isin(counties) & m.id.str.endswith("03") & m.period.str.match(r"^M(0[1-9]|1[0-2])$")]
+    m["month"] = m.period.str[1:].astype(int)
+    assert len(got) == m.groupby(["id", "month"]).ngroups
+    for (sid, month), g in m.groupby(["id", "month"]):
+        overall = m[m.id == sid].value.mean()
+        row = got.loc[(sid, month)]
+        assert row.mean_rate == pytest.approx(g.value.mean())
+        assert row.seasonal == pytest.approx(g.value.mean() - overall)
