@@ -747,6 +747,32 @@ SELECT station_id, CAST(year(day) AS INTEGER) AS year, count(*) AS frost_days,
 FROM latest WHERE element = 'TMIN' AND value < 0 GROUP BY ALL"""
 
 
+def station_precipitation_percentiles(current: DataFrame, wet_tenths: float = 10.0) -> DataFrame:
+    """Per station and calendar month: wet days (PRCP >= 1 mm) and the median and 90th
+    percentile of their amounts in mm (exact, linear interpolation between ranks).
+
+    A group holds one station's wet days of one calendar month over all
+    years, so the exact percentile's value buffer stays small.
+    """
+    wet = current.where((F.col("element") == "PRCP") & (F.col("value") >= wet_tenths))
+    q = F.percentile(F.col("value") / 10, F.array(F.lit(0.5), F.lit(0.9)))
+    return (wet.groupBy("station_id", F.month("day").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_wet"), q.alias("_q"))
+            .select("station_id", "month", "n_wet", F.col("_q")[0].alias("p50_mm"),
+                    F.col("_q")[1].alias("p90_mm")))
+
+
+def station_precipitation_percentiles_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_precipitation_percentiles(_current(spark, base_dir))
+
+
+# Equal to the job up to the last bits of the interpolated percentiles.
+STATION_PRECIPITATION_PERCENTILES_SQL = "WITH " + LATEST_READINGS_SQL + """
+SELECT station_id, CAST(month(day) AS INTEGER) AS month, count(*) AS n_wet,
+       quantile_cont(value / 10, 0.5) AS p50_mm, quantile_cont(value / 10, 0.9) AS p90_mm
+FROM latest WHERE element = 'PRCP' AND value >= 10 GROUP BY ALL"""
+
+
 def daily_pairs(current: DataFrame) -> DataFrame:
     """Current TMAX and TMIN side by side per station and day (days with both only).
 

@@ -33,6 +33,7 @@ CURRENT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "snow_day_counts": climate.snow_day_counts,
     "station_snow_season": climate.station_snow_season,
     "station_frost_days": climate.station_frost_days,
+    "station_precipitation_percentiles": climate.station_precipitation_percentiles,
     "diurnal_range_by_station": climate.diurnal_range_by_station,
     "station_temperature_trend": climate.station_temperature_trend,
     "approx_tmax_quantiles": climate.approx_tmax_quantiles,

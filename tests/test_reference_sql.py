@@ -86,6 +86,8 @@ CASES = {
     "station_gap_report": (climate.station_gap_report_at, climate.STATION_GAP_REPORT_SQL),
     "station_snow_season": (climate.station_snow_season_at, climate.STATION_SNOW_SEASON_SQL),
     "station_frost_days": (climate.station_frost_days_at, climate.STATION_FROST_DAYS_SQL),
+    "station_precipitation_percentiles": (climate.station_precipitation_percentiles_at,
+                                          climate.STATION_PRECIPITATION_PERCENTILES_SQL),
     "county_labor_force_share": (labor.county_labor_force_share_at,
                                  labor.COUNTY_LABOR_FORCE_SHARE_SQL),
     "county_rate_vs_state": (labor.county_rate_vs_state_at, labor.COUNTY_RATE_VS_STATE_SQL),
