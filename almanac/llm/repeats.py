@@ -20,8 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from almanac.llm.induced_sort import repeated_suffixes
 from almanac.llm.near_copies import BYTE, mix
@@ -31,8 +33,13 @@ LENGTH, ANCHOR = 100, 24
 #: Bytes that are scanned at a time; the low bits of a hash make room for a position among them.
 SCAN = 1 << 19
 PLACE_BITS = np.uint64(20)
+SPAN = ["_id", "start", "stop"]
+PIECE = pa.schema([("route", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("stop", pa.int64()),
+                   ("near", pa.int32()), ("before", pa.binary()), ("after", pa.binary())])
 #: Pieces whose suffixes are sorted in memory; a larger group spills to disk.
 PIECES = 200_000
+#: Pieces that a task remembers, to send equal ones once.
+PIECES_SEEN = 500_000
 
 
 def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -115,18 +122,19 @@ def _keep_repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut_pieces(length: int):
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()  # documents come in order, so what was seen lies further ahead
         for rows in batches:
-            seen: set[bytes] = set()
             out = []
-            order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
-            for doc_id, text, spots in zip(*(rows[c].to_numpy()[order] for c in ("doc_id", "text", "spots")), strict=True):
-                data, gone = text.encode("utf-8"), []
-                for spot in np.unique(spots).tolist():
+            if len(seen) > PIECES_SEEN:
+                seen.clear()
+            for doc_id, text, spots in zip(*(rows.column(c) for c in ("_id", "_text", "_spots")), strict=True):
+                doc_id, data, gone = doc_id.as_py(), text.as_buffer().to_pybytes(), []
+                for spot in np.unique(spots.values.to_numpy()).tolist():
                     place, far, near = spot >> 16, spot >> 8 & 255, spot & 255
                     piece = data[place - far:place - near + length]
                     mark = piece + bytes([far])
-                    if mark in seen:  # an equal piece lies further ahead in this batch
+                    if mark in seen:  # an equal piece has been sent
                         if gone and gone[-1][1] >= place - far:
                             gone[-1][1] = place - near + length
                         else:
@@ -136,7 +144,7 @@ def _cut_pieces(length: int):
                     out.append((int.from_bytes(hashlib.blake2b(piece[far:far + ANCHOR], digest_size=8).digest(), "little", signed=True),
                                 doc_id, place, 0, near, piece[:far][::-1], piece[far:]))
                 out += [(hash((doc_id, a)), doc_id, a, b, 0, b"", b"") for a, b in gone]
-            yield pd.DataFrame(out, columns=["route", "doc_id", "place", "stop", "near", "before", "after"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * len(PIECE), PIECE.types, strict=True)], schema=PIECE)
     return cut
 
 
@@ -197,7 +205,7 @@ def _spans(rows: list[pd.DataFrame], length: int, limit: int) -> Iterator[pd.Dat
         flags = np.unpackbits(marks[own].view(np.uint8), axis=1, bitorder="little")
         edges = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (piece, low), (_, high) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        yield pd.DataFrame({"doc_id": doc_id[own[piece]], "start": place[own[piece]] - high + 1, "stop": place[own[piece]] - low + length})
+        yield pd.DataFrame({"_id": doc_id[own[piece]], "start": place[own[piece]] - high + 1, "stop": place[own[piece]] - low + length})
 
 
 def _sort_pieces(length: int, limit: int = PIECES):
@@ -206,7 +214,7 @@ def _sort_pieces(length: int, limit: int = PIECES):
         for rows in batches:
             known = rows["stop"].to_numpy() > 0
             if known.any():
-                yield rows[known][["doc_id", "place", "stop"]].rename(columns={"place": "start"})
+                yield rows[known][["doc_id", "place", "stop"]].set_axis(SPAN, axis=1)
             if not known.all():
                 for whole in group.add(rows[~known]):
                     yield from _spans([whole], length, limit)
@@ -215,19 +223,20 @@ def _sort_pieces(length: int, limit: int = PIECES):
     return sort
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, start and stop (bytes) of text covered by strings of ``length`` bytes that start earlier elsewhere.
+def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
+    """_id, start and stop (bytes) of text covered by strings of ``length`` bytes that start earlier elsewhere.
 
-    Spans of a document may overlap. ``length`` is from 40 to 150.
+    ``keyed`` has ``_id`` and ``_text``, without nulls. Spans of a document may
+    overlap. ``length`` is from 40 to 150.
     """
-    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), plain_text().alias("text"))
-    found = (docs.mapInPandas(_find_anchors(length), "route long, doc_id long, spot long")
+    texts = keyed.select(F.col("_id").alias("doc_id"), F.col("_text").alias("text"))
+    found = (texts.mapInPandas(_find_anchors(length), "route long, doc_id long, spot long")
              .repartition("route").sortWithinPartitions("route").mapInPandas(_keep_repeated, "doc_id long, spot long"))
-    spots = found.groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
-    pieces = docs.join(spots, "doc_id").mapInPandas(
+    spots = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("spot").alias("_spots"))
+    pieces = keyed.join(spots, "_id").sortWithinPartitions("_id").mapInArrow(
         _cut_pieces(length), "route long, doc_id long, place long, stop long, near int, before binary, after binary")
     return (pieces.repartition("route").sortWithinPartitions("route", "after")
-            .mapInPandas(_sort_pieces(length), "doc_id long, start long, stop long"))
+            .mapInPandas(_sort_pieces(length), "_id long, start long, stop long"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -238,19 +247,30 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     is cut stays. A null text counts as empty and stays null. Rows with one
     doc_id are copies of one document and don't count as repeats of each other.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
+    # Both joins below read the same rows by _id, so the texts are shuffled once.
+    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), plain_text().alias("_text"),
+                        F.struct("doc_id", F.col("text").isNull().alias("_null"), *[F.col(c) for c in docs.columns if c not in ("doc_id", "text")]).alias("_row"))
+    spans = repeated_spans(keyed, length).groupBy("_id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
 
-    @F.pandas_udf("struct<text:string, n_removed:long, n_spans:long, kept_sha256:string>")
-    def without(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
+    done = keyed.join(spans, "_id", "left").mapInArrow(_without_spans, StructType(
+        [keyed.schema["_row"], *StructType.fromDDL("_text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")]))
+    text = F.when(~F.col("_row._null"), F.col("_text")).alias("text")
+    added = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return done.select(*[text if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns if c not in added], *added)
+
+
+def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the spans out of each text, and pass ``_row`` on as it is."""
+    for rows in batches:
         out = []
-        for text, start, stop in zip(texts, starts, stops, strict=True):
-            data = text.encode("utf-8")
-            kept, readable, at, gone, count = [], [], 0, 0, 0
-            if start is not None and len(start):
+        for text, spans in zip(rows.column("_text"), rows.column("_spans"), strict=True):
+            data = text.as_buffer().to_pybytes()
+            kept, readable, at, shown, gone, count = [], [], 0, 0, 0, 0
+            if spans.is_valid:
+                start, stop = (spans.values.field(c).to_numpy() for c in ("start", "stop"))
                 order = np.argsort(start, kind="stable")
-                start, stop = np.asarray(start)[order], np.maximum.accumulate(np.asarray(stop)[order])
+                start, stop = start[order], np.maximum.accumulate(stop[order])
                 heads = np.flatnonzero(np.append(True, start[1:] > stop[:-1]))
-                shown = 0
                 for a, b in zip(start[heads].tolist(), stop[np.append(heads[1:], len(stop)) - 1].tolist(), strict=True):
                     kept.append(data[at:a])
                     at, gone, count = b, gone + b - a, count + 1
@@ -260,18 +280,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         b -= 1
                     readable.append(data[shown:a])
                     shown = b
-                readable.append(data[shown:])
             kept.append(data[at:])
-            out.append((b"".join(readable).decode("utf-8") if count else text, gone, count, hashlib.sha256(b"".join(kept)).hexdigest()))
-        return pd.DataFrame(out, columns=["text", "n_removed", "n_spans", "kept_sha256"])
-
-    key = F.coalesce("doc_id", F.lit(NO_ID))
-    joined = docs.drop("_spans", "_key").withColumn("_key", key).join(spans.withColumnRenamed("doc_id", "_key"), "_key", "left")
-    done = joined.withColumn("_done", without(plain_text(), F.col("_spans.start"), F.col("_spans.stop")))
-    return (done.withColumns({"n_bytes": F.octet_length(plain_text()).cast("long"),
-                              "text": F.when(F.col("text").isNotNull(), F.col("_done.text")),
-                              **{c: F.col(f"_done.{c}") for c in ("n_removed", "n_spans", "kept_sha256")}})
-            .drop("_done", "_spans", "_key"))
+            readable.append(data[shown:])
+            out.append((b"".join(readable).decode("utf-8"), len(data), gone, count, hashlib.sha256(b"".join(kept)).hexdigest()))
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+        columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 5, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays([rows.column("_row"), *columns], ["_row", "_text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
 def repeats_at(spark: SparkSession, folder: str) -> DataFrame:
