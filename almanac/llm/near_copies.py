@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from almanac.llm.links import connected
 from almanac.llm.storage import NO_ID, documents, plain_text, stored
 
-BANDS, ROWS, BITS = 32, 4, 4
-HASHES = BANDS * ROWS
+BANDS, ROWS = 32, 4
+#: Hash functions. The first BANDS * ROWS make up the bands; of each minimum one bit is kept.
+HASHES = 512
 #: Ids that every executor is sent; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 _rng = np.random.default_rng(11)
 BYTE = _rng.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-FACTOR = _rng.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FACTOR = _rng.integers(0, 2**31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 PLACE = np.uint64(0x9E3779B97F4A7C15)
 #: A-Z in lower case; the other bytes as they are. Words end at space, tab, line breaks and form feeds.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -83,18 +84,16 @@ def digest(own: np.ndarray) -> int:
 
 def minima(own: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a set that isn't empty."""
-    found = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(own), 1024):
-        found = np.minimum(found, (own[at:at + 1024] * FACTOR[:, None]).min(axis=1))
-    return found
+    found, short = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32), (own >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(own), 512):
+        found = np.minimum(found, (short[at:at + 512] * FACTOR).min(axis=1))
+    return found.astype(np.uint64)
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: n_shingles, a digest of its set, its band keys and its packed low bits; the last two null for an empty set."""
-    per_long = 64 // BITS
+    """Per document: n_shingles, a digest of its set, its band keys and its packed bits; the last two null for an empty set."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shifts = np.arange(per_long, dtype=np.uint64) * np.uint64(BITS)
         for rows in batches:
             out = []
             for text in rows["text"]:
@@ -102,12 +101,11 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 if not len(own):
                     out.append((0, 0, 0, None, None))
                     continue
-                # A product's low bits say little about its size; the bits to keep come from a hash of the minimum.
-                smallest = mix(minima(own))
+                smallest = mix(minima(own))  # a product's low bits would say little about its size
                 weights = PLACE * np.arange(1, ROWS + 1, dtype=np.uint64) | np.uint64(1)
-                keys = mix((smallest.reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-                low = ((smallest & np.uint64((1 << BITS) - 1)).reshape(-1, per_long) << shifts).sum(axis=1, dtype=np.uint64)
-                out.append((len(own), digest(own), digest(own ^ FACTOR[0]), keys.view(np.int64), low.view(np.int64)))
+                keys = mix((smallest[:BANDS * ROWS].reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+                low = np.packbits((smallest & np.uint64(1)).astype(np.uint8)).view(np.uint64)
+                out.append((len(own), digest(own), digest(own ^ BYTE[0]), keys.view(np.int64), low.view(np.int64)))
             yield pd.concat([rows[["doc_id"]].reset_index(drop=True),
                              pd.DataFrame(out, columns=["n_shingles", "digest", "digest2", "bands", "low"])], axis=1)
 
@@ -116,47 +114,72 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def equal_minima(one: str, other: str) -> Column:
-    """How many of the packed low bits' groups are equal in two signatures."""
-    ones = int("0" * (BITS - 1) + "1", 2)
-    mask = sum(ones << BITS * i for i in range(64 // BITS))
-    differing = F.lit(0)
-    for i in range(HASHES * BITS // 64):
-        x = F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))
-        step = BITS // 2
-        while step:
-            x, step = x.bitwiseOR(F.shiftrightunsigned(x, step)), step // 2
-        differing += F.bit_count(x.bitwiseAND(F.lit(mask)))
-    return F.lit(HASHES) - differing
+    """How many of the packed bits are equal in two signatures."""
+    differing = [F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(HASHES // 64)]
+    return F.lit(HASHES) - sum(differing[1:], differing[0])
 
 
 def _least_equal(percent: int) -> int:
-    """Equal groups below which a pair's similarity is under ``percent``, but for one pair in some 300,000.
+    """Equal bits below which a pair's similarity is under ``percent``, but for one pair in some 300,000.
 
-    Of two different minima's low bits, one pair in 2**BITS is equal by chance.
+    The bits of two different minima are equal by chance half of the time.
     """
-    share = percent / 100
-    share += (1 - share) / 2**BITS
+    share = (1 + percent / 100) / 2
     return int(HASHES * share - 4.5 * (HASHES * share * (1 - share)) ** 0.5)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (one, other) whose full sets are at least ``percent`` alike."""
+def _full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """doc_id and ``own``, the whole shingle set, of the documents in ``ids``."""
 
-    @F.pandas_udf("array<long>")
-    def own(column: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t, words).view(np.int64) for t in column], dtype=object)
+    def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for at in range(0, len(rows), 500):
+                part = rows.iloc[at:at + 500]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "own": [shingles(t, words).view(np.int64) for t in part["text"]]})
 
-    ids = stored(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct(), "compared")
+    ids = stored(ids, "compared")
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    texts = docs.select("doc_id", plain_text().alias("text")).join(ids, "doc_id", "left_semi")
-    sets = stored(texts.select("doc_id", own("text").alias("own")).dropDuplicates(["doc_id"]), "sets")
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), plain_text().alias("text"))
+    return texts.join(ids, "doc_id", "left_semi").mapInPandas(own, "doc_id long, own array<long>")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (one, other) whose full sets are at least ``percent`` alike."""
+    ids = pairs.select(F.col("one").alias("doc_id")).union(pairs.select("other")).distinct()
+    sets = stored(_full_sets(ids, docs, words).dropDuplicates(["doc_id"]), "sets")
     first = pairs.join(sets.select(F.col("doc_id").alias("one"), F.col("own").alias("a")), "one")
     both = first.join(sets.select(F.col("doc_id").alias("other"), F.col("own").alias("b")), "other")
     shared = F.size(F.array_intersect("a", "b"))
     return both.filter(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("one", "other")
 
 
+def _pairs_across(open_: DataFrame, bands: DataFrame, docs: DataFrame, words: int, percent: int, alike: Column) -> DataFrame:
+    """Pairs (one, other) of different components that share a band key and may be ``percent`` alike.
+
+    Shingles that no other document in question has can't be shared. They bound
+    a pair's similarity, which leaves few pairs even in a large group of
+    documents that are each edited in other places.
+    """
+    end = lambda frame, name: frame.select("band", *[F.col(c).alias(f"{c}_{name}") for c in frame.columns if c != "band"])
+    join = (F.col("one.band") == F.col("other.band")) & alike
+    sides = lambda frame: (end(frame, "one").alias("one"), end(frame, "other").alias("other"))
+    one, other = sides(open_)
+    doubtful = stored(one.join(other, join & (F.col("part_one") != F.col("part_other")), "left_semi")
+                      .select(F.col("doc_id_one").alias("doc_id")).distinct(), "doubtful")
+    found = (_full_sets(doubtful, docs, words).select("doc_id", F.explode("own").alias("shingle"))
+             .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")))
+    lonely = found.filter("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("lonely"))
+    lonely = stored(doubtful.join(lonely, "doc_id", "left").select("doc_id", F.coalesce("lonely", F.lit(0)).alias("lonely")), "lonely")
+    one, other = sides(open_.join(lonely, "doc_id").join(bands, "doc_id"))
+    most = F.least(F.col("n_one") - F.col("lonely_one"), F.col("n_other") - F.col("lonely_other"))
+    possible = 100 * most >= percent * (F.col("n_one") + F.col("n_other") - most)
+    # A pair that meets under several band keys counts under the smallest.
+    once = F.array_min(F.array_intersect("bands_one", "bands_other")) == F.col("one.band")
+    return (one.join(other, join & possible & (F.col("part_one") < F.col("part_other")) & once)
+            .select(F.col("doc_id_one").alias("one"), F.col("doc_id_other").alias("other")))
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every row of ``docs``.
 
@@ -167,8 +190,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     names one document; its repeated rows get equal results.
 
     Equal sets are one set from the start. Under each band key, every set is
-    first compared with the smallest id there. Then only sets that are still in
-    different components are compared with each other, so a large group of
+    first compared with the most central one there. Then only sets that are still
+    in different components are compared with each other, so a large group of
     copies costs about one comparison for each of them.
     """
     features = stored(signatures(docs, words), "signatures")
@@ -176,27 +199,26 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             .agg(F.min(F.struct("doc_id", "bands", "low")).alias("own")))
     sets = stored(sets.select("digest", "digest2", "n_shingles", "own.*"), "distinct-sets")
     keyed = sets.select("doc_id", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    met = stored(keyed.join(shared.select("band", "first"), "band"), "met")
-
-    sizes = sets.select("doc_id", "n_shingles", "low")
+    shared = keyed.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    met = stored(keyed.join(shared, "band"), "met")
+    # The original of a group of copies meets more of them than they meet each other.
+    weight = met.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    centre = met.join(weight, "doc_id").groupBy("band").agg(F.max(F.struct("weight", F.bitwise_not("doc_id").alias("id"))).alias("top"))
+    stars = (met.join(centre.select("band", F.bitwise_not("top.id").alias("one")), "band")
+             .filter("doc_id <> one").select("one", F.col("doc_id").alias("other")).distinct())
+
+    sizes = sets.select("doc_id", F.col("n_shingles").alias("n"), "low")
     alike = ((100 * F.least("n_one", "n_other") >= percent * F.greatest("n_one", "n_other"))
              & (equal_minima("low_one", "low_other") >= _least_equal(percent)))
-    side = lambda name: sizes.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("low").alias(f"low_{name}"))
-    stars = met.filter("doc_id <> first").select(F.col("first").alias("one"), F.col("doc_id").alias("other")).distinct()
+    side = lambda name: sizes.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("low").alias(f"low_{name}"))
     stars = stored(stars.join(side("one"), "one").join(side("other"), "other").filter(alike).select("one", "other"), "pairs")
     links = stored(_confirmed(stars, docs, words, percent), "confirmed")
-    components = connected(links)
+    components = connected(links).withColumnRenamed("id", "doc_id")
 
-    placed = met.select("band", "doc_id").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    placed = placed.select("band", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    placed = met.select("band", "doc_id").join(components, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("band")
     open_ = stored(placed.join(split, "band", "left_semi").join(sizes, "doc_id"), "open")
-    end = lambda name: open_.select("band", F.col("doc_id").alias(name), F.col("part").alias(f"part_{name}"),
-                                    F.col("n_shingles").alias(f"n_{name}"), F.col("low").alias(f"low_{name}"))
-    across = end("one").join(end("other"), "band").filter((F.col("part_one") < F.col("part_other")) & alike).select("one", "other").distinct()
-    across = stored(across.join(stars, ["one", "other"], "left_anti")
-                    .join(stars.select(F.col("one").alias("other"), F.col("other").alias("one")), ["one", "other"], "left_anti"), "pairs")
+    across = stored(_pairs_across(open_, sets.select("doc_id", "bands"), docs, words, percent, alike), "pairs")
     more = _confirmed(across, docs, words, percent)
     components = connected(links.unionByName(more)).withColumnRenamed("id", "first")
 
