@@ -25,7 +25,8 @@ from almanac.llm.storage import plain_text
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 4000, 300
 #: Longer words are read in parts of this many bytes.
 LONGEST = 24
-WORDS_KEPT = 700_000
+WORDS_KEPT = 250_000
+LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -102,8 +103,8 @@ class Network:
 
 
 def word_parts(text: str) -> list[bytes]:
-    """Lower-case words as bytes, the long ones in parts."""
-    words = text.lower().encode("utf-8", "replace").split()
+    """Lower-case words as bytes, the long ones in parts. Digits and ASCII punctuation end a word."""
+    words = text.lower().encode("utf-8", "replace").translate(LETTERS).split()
     if max(map(len, words), default=0) <= LONGEST:
         return words
     return [w[i:i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
@@ -118,7 +119,7 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.array(own), np.frombuffer(b"".join([words[i] for i in own]), np.uint8).reshape(-1, length)
 
 
-def train(texts: list[str], languages: list[str], hidden: int = 16, passes: int = 4, batch: int = 512, steps: int = 600, seed: int = 1) -> Network:
+def train(texts: list[str], languages: list[str], hidden: int = 8, passes: int = 4, batch: int = 512, steps: int = 600, seed: int = 1) -> Network:
     """Fit a network to texts of known language by Adam, in at least so many passes and steps."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
@@ -216,7 +217,7 @@ def identify(docs: DataFrame, network: Network) -> DataFrame:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         labeller = _labeller(model.value)
         for texts in batches:
-            pooled = np.exp(labeller.pool(texts.tolist()))
+            pooled = np.exp(np.concatenate([labeller.pool(texts.iloc[at:at + 500].tolist()) for at in range(0, max(1, len(texts)), 500)]))
             yield pd.DataFrame({"lang": names[pooled.argmax(axis=1)], "score": pooled.max(axis=1) / pooled.sum(axis=1)})
 
     letters: Column = plain_text().rlike(r"\p{L}")

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 CHUNK = 32_768
 OVERLAP = 512
 #: Words whose ids a worker keeps; it starts afresh when they are more.
-WORDS_KEPT = 700_000
+WORDS_KEPT = 400_000
 SPACES = " \t\n\r"
 #: Splitting that drops white space, so that no token depends on what lies beyond it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
