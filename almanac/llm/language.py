@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.storage import plain_text
+from almanac.llm.storage import expect_long_rows, plain_text
 
 #: Training sample: so many documents, balanced over languages, and so many characters of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 4000, 300
@@ -210,6 +210,7 @@ def identify(docs: DataFrame, network: Network) -> DataFrame:
     A null text or one without any letter is ``und`` with score 0. Score is the
     predicted language's share of the pooled probability, from 0 to 1.
     """
+    expect_long_rows(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(pickle.dumps(network))
     names = np.array(network.languages, object)
 

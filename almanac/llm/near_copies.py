@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.links import connected
-from almanac.llm.storage import NO_ID, documents, plain_text, stored
+from almanac.llm.storage import NO_ID, documents, expect_long_rows, plain_text, stored
 
 BANDS, ROWS = 32, 4
 #: Hash functions. The first BANDS * ROWS make up the bands; of each minimum one bit is kept.
@@ -194,6 +194,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     in different components are compared with each other, so a large group of
     copies costs about one comparison for each of them.
     """
+    expect_long_rows(docs.sparkSession)
     features = stored(signatures(docs, words), "signatures")
     sets = (features.filter("n_shingles > 0").groupBy("digest", "digest2", "n_shingles")
             .agg(F.min(F.struct("doc_id", "bands", "low")).alias("own")))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.storage import NO_ID, documents, plain_text, stored
+from almanac.llm.storage import NO_ID, documents, expect_long_rows, plain_text, stored
 from almanac.llm.tokens import encoder, read_definition
 
 DIMENSIONS, BITS, BUCKETS = 3, 10, 4096
@@ -26,6 +26,8 @@ DIRECTIONS = np.random.default_rng(7).standard_normal((BUCKETS, DIMENSIONS))
 RANGE_BYTES = 32 << 20
 #: Most ranges of one run, which bounds the list of borders; ranges grow beyond it.
 MOST_RANGES = 100_000
+#: Bytes of ids after which a task hands its pieces on.
+HELD_BYTES = 2 << 20
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
          "offset long, ids array<int>")
 
@@ -121,6 +123,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, size: int = 4096, end_id
     ``doc_id`` are documents of their own. ``ids`` is null without ``keep_ids``.
     """
     spark = docs.sparkSession
+    expect_long_rows(spark)
     definition = read_definition(spark, tokenizer)
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), plain_text().alias("text"))
 
@@ -144,8 +147,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, size: int = 4096, end_id
         borders = np.unique(points.select(order("doc_id", "point").alias("key")).agg(F.percentile_approx("key", shares, 20 * ranges)).first()[0])
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(definition.value).encode
-        for rows in batches:
+        encode = encoder(definition.value).encode_words
+        for rows in (batch.iloc[at:at + 1000] for batch in batches for at in range(0, len(batch), 1000)):
             ids = rows["doc_id"].to_numpy(np.int64)
             keys = curve_order(np.stack([project(t) for t in rows["text"]]), ids, centre, spread)
             yield pd.DataFrame({"doc_id": rows["doc_id"], "range": np.searchsorted(borders, keys, "right"), "key": keys,
@@ -156,12 +159,16 @@ def pack(docs: DataFrame, tokenizer: str | None = None, size: int = 4096, end_id
         sequences = Sequences(size, 0, keep_ids)
         columns = [c.split()[0] for c in PIECE.split(", ")]
         for rows in batches:
-            out = []
+            out, held = [], 0
             for doc_id, where, ids in zip(rows["doc_id"], rows["range"], rows["ids"], strict=True):
                 if where != last:
                     out += sequences.close()
                     sequences, last = Sequences(size, int(where) << 40, keep_ids), where
                 out += sequences.add(doc_id, np.append(np.frombuffer(ids, dtype), dtype.type(end_id)))
+                held += len(ids)
+                if held > HELD_BYTES:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
             yield pd.DataFrame(out, columns=columns)
         yield pd.DataFrame(list(sequences.close()), columns=columns)
 

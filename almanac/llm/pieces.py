@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.storage import documents
+from almanac.llm.storage import documents, expect_long_rows
 
 SPACE = "▁"
 #: A word with the spaces before it.
@@ -169,6 +169,7 @@ def _loaded(model: bytes, kind: str) -> PieceModel:
 
 def encode_pieces(docs: DataFrame, model: str | None = None, kind: str = "bpe") -> DataFrame:
     """``docs`` with ``ids``, the piece ids of the whole ``text``; none for a null or empty text."""
+    expect_long_rows(docs.sparkSession)
     shared = read_model(docs.sparkSession, model)
 
     @F.pandas_udf("array<int>")

@@ -26,6 +26,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def expect_long_rows(spark: SparkSession) -> None:
+    """Hand Python at most 2000 rows at a time, as whole texts are long; a lower setting stays."""
+    name, most = "spark.sql.execution.arrow.maxRecordsPerBatch", 2000
+    if not 0 < int(spark.conf.get(name)) <= most:
+        spark.conf.set(name, most)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 

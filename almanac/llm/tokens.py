@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 CHUNK = 32_768
 OVERLAP = 512
 #: Words whose ids a worker keeps; it starts afresh when they are more.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 300_000
 SPACES = " \t\n\r"
 #: Splitting that drops white space, so that no token depends on what lies beyond it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -66,6 +66,10 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         if len(text) > self.chunk:
             return b"".join(self.spliced(text))
+        return self.encode_words(text)
+
+    def encode_words(self, text: str) -> bytes:
+        """Ids of a text word by word where the tokenizer allows it, else of the whole text at once."""
         if not self.by_word or SEPARATORS.search(text):
             return self.words.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self.words) > WORDS_KEPT:
