@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 CHUNK = 32_768
 OVERLAP = 512
 #: Words whose ids a worker keeps; it starts afresh when they are more.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 400_000
 SPACES = " \t\n\r"
 #: Splitting that drops white space, so that no token depends on what lies beyond it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -28,6 +28,29 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if printable, else the next from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def spelled(word: str) -> str:
+    return word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
+def lowered(text: str) -> str:
+    """Lower case where that can't change the ids: in Latin-1 texts without special tokens."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else text.lower()
+
+
 class WordIds(dict):
     """Ids of a word (a text without white space), encoded when first met."""
 
@@ -39,9 +62,9 @@ class WordIds(dict):
         stem = word.rstrip(".,")
         if stem.isalpha() and max(stem) < "ɐ" and stem != word:
             ids = self[stem] + self[word[len(stem):]]
-        elif word.isascii() and word.isalpha():
+        elif word.isalpha() and max(word) < "Ā":
             lower = word.lower()
-            ids = self[lower] if lower != word else self.pack([t.id for t in self.tokenizer.model.tokenize(word)])
+            ids = self[lower] if lower != word else self.pack([t.id for t in self.tokenizer.model.tokenize(spelled(word))])
         else:
             ids = self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
@@ -74,7 +97,7 @@ class TextEncoder:
             return self.words.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
-        return b"".join(map(self.words.__getitem__, text.split()))
+        return b"".join(map(self.words.__getitem__, lowered(text).split()))
 
     def count(self, text: str) -> int:
         return len(self.encode(text)) // self.dtype.itemsize
