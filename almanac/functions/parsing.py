@@ -12,9 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An observation day is exactly eight digits that form a real calendar date.
-DAY_DIGITS = r"^[0-9]{8}$"
+DAY_DIGITS = r"^[0-9]{8}\z"
 # A whole number: optional minus sign, then digits (after trimming spaces).
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+# A decimal number; words such as NaN and suffixes such as 12d are text.
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -52,7 +54,8 @@ def strict_integer(c) -> Column:
 
 def number_or_null(c) -> Column:
     """Text to double, NULL when it is not a number."""
-    return F.trim(_col(c)).try_cast("double")
+    t = F.trim(_col(c))
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
 
 
 def number_or_default(c, default: float = -1.0) -> Column:
@@ -86,7 +89,7 @@ def fixed_number(line, start: int, end: int) -> Column:
     """
     line = _col(line)
     return F.when(F.length(line) >= end,
-                  F.trim(fixed_slice(line, start, end)).try_cast("double"))
+                  number_or_null(fixed_slice(line, start, end)))
 
 
 def field(c, sep: str, n: int) -> Column:

@@ -140,8 +140,10 @@ def peak_unemployment_decade(labor_rows: DataFrame, series: DataFrame,
     """
     decade = F.floor(F.col("year") / 10).cast("int")
     means = (_known_rates(labor_rows).groupBy("id", decade.alias("d"))
-             .agg(F.avg("value").alias("avg_rate")))
-    best = (means.groupBy("id").agg(F.max(F.struct("avg_rate", (-F.col("d")).alias("nd")))
+             .agg(F.avg("value").alias("avg_rate"),
+                  # exact sums, so that the order of the rows can't part equal means
+                  (F.sum(F.col("value").cast("decimal(18,6)")) / F.count("value")).alias("exact")))
+    best = (means.groupBy("id").agg(F.max(F.struct("exact", (-F.col("d")).alias("nd"), "avg_rate"))
                                     .alias("b"))
             .select("id", F.col("b.avg_rate").alias("avg_rate"),
                     (-F.col("b.nd")).alias("d")))
@@ -425,8 +427,16 @@ FROM series ORDER BY sid LIMIT 5"""
 
 
 def sample_labor_rows(labor_rows: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """About ``fraction`` of the rate rows, each kept independently (Bernoulli, seeded)."""
-    return rate_rows(labor_rows).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """About ``fraction`` of the rate rows, each kept independently.
+
+    A hash of the row, the seed and the row's number among exact repeats
+    decides, so the same rows are drawn however the input is split into files.
+    """
+    rows = rate_rows(labor_rows)
+    number = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(0)))
+    draw = F.pmod(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rows.columns],
+                             "_n", F.lit(seed)), F.lit(1 << 40))
+    return (rows.withColumn("_n", number).where(draw < F.lit(int(fraction * (1 << 40)))).drop("_n"))
 
 
 def sample_labor_rows_at(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -102,6 +102,8 @@ def kmeans_fixed_point(points: DataFrame, k: int = 6, seed: int = 7,
         if new == centres:
             break
         centres = new
+    else:
+        raise RuntimeError(f"the clusters still change after {max_iter} rounds; raise max_iter")
     return _assign(pts, centres).drop("_dist"), centres
 
 

@@ -120,10 +120,18 @@ class KeyedLog:
         p = jvm.org.apache.hadoop.fs.Path(self.log_path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch of updated rows (safe to repeat for the same batch)."""
+    def append(self, batch: DataFrame) -> int:
+        """Append updated rows under the log's own next number (safe to repeat for the same batch).
+
+        A stream's batch ids start again with a new checkpoint; numbers of the
+        log never do, so rows appended after a snapshot are never taken for
+        rows that it covers.
+        """
+        ids = self._batch_ids()
+        batch_id = ids[-1] + 1 if ids else 0
         (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
          .write.mode("append").partitionBy("batch_id").parquet(self.log_path))
+        return batch_id
 
     def _batch_ids(self) -> list[int]:
         if not self._log_exists():
@@ -144,10 +152,7 @@ class KeyedLog:
         Running the same batch again appends rows the reduce already absorbs,
         so the table does not change; the cost is the batch, not the table.
         """
-        ids = self._batch_ids()
-        n = (ids[-1] + 1) if ids else 0
-        self.append(batch, n)
-        return n
+        return self.append(batch)
 
     def _pieces(self):
         snap = self.compacted.current()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.functions.parsing import digits_as_int, field, strip_whitespace
+from almanac.functions.parsing import digits_as_int, field, number_or_null, strip_whitespace
 
 # Column layouts of the three published tab-separated files, in file order.
 AREA_FILE_COLUMNS = ["area_type_code", "area_code", "area_text", "display_level", "selectable",
@@ -67,7 +67,7 @@ def parse_labor_values(values: DataFrame) -> DataFrame:
         F.col("year").cast("int").alias("year"),
         F.col("period"),
         digits_as_int("period").alias("period_num"),
-        F.trim(F.col("value")).try_cast("double").alias("value"),
+        number_or_null("value").alias("value"),
         F.col("footnote_codes"),
     )
 

@@ -40,6 +40,15 @@ def file_stream(spark: SparkSession, folder: str, schema, pattern: str | None =
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+    """The files of a stored table as a stream, whether it is one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isDirectory():
+        return file_stream(spark, f"{base_dir.rstrip('/')}/{name}.parquet", schema)
+    return file_stream(spark, base_dir, schema, f"{name}.parquet")
+
+
 def _start(writer, checkpoint: str, trigger: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger == "available_now":
@@ -164,7 +173,7 @@ def station_daily_midpoints_stream(spark: SparkSession, raw: DataFrame, out_dir:
         F.max(F.when(F.col("element") == "TMAX", newest)).alias("tmax_s"),
         F.max(F.when(F.col("element") == "TMIN", newest)).alias("tmin_s"))
     table = midpoint_table(spark, out_dir)
-    merge = agg.writeStream.outputMode("update").foreachBatch(table.append)
+    merge = agg.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.append(batch))
     return [_start(quarantine, f"{checkpoint}/quarantine", trigger),
             _start(merge, f"{checkpoint}/current", trigger)]
 
@@ -194,7 +203,7 @@ def word_counts_stream(spark: SparkSession, lines: DataFrame, out_dir: str, chec
     """
     counts = book_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     table = word_count_table(spark, out_dir)
-    writer = counts.writeStream.outputMode("update").foreachBatch(table.append)
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.append(batch))
     return _start(writer, checkpoint, trigger)
 
 
@@ -220,28 +229,28 @@ def _await(queries) -> None:
 
 def stream_late_split_at(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _fresh(spark, "late-split")
-    raw = file_stream(spark, base_dir, RAW_SCHEMA, "readings.parquet")
+    raw = table_stream(spark, base_dir, "readings", RAW_SCHEMA)
     _await(late_split_stream(spark, raw, f"{root}/out", f"{root}/checkpoint"))
     return read_late_split(spark, f"{root}/out")
 
 
 def stream_readings_dedup_at(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _fresh(spark, "dedup")
-    raw = file_stream(spark, base_dir, RAW_SCHEMA, "readings.parquet")
+    raw = table_stream(spark, base_dir, "readings", RAW_SCHEMA)
     _await(dedup_stream(spark, raw, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(RAW_SCHEMA).parquet(f"{root}/out")
 
 
 def stream_station_daily_midpoints_at(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _fresh(spark, "midpoints")
-    raw = file_stream(spark, base_dir, RAW_SCHEMA, "readings.parquet")
+    raw = table_stream(spark, base_dir, "readings", RAW_SCHEMA)
     _await(station_daily_midpoints_stream(spark, raw, f"{root}/out", f"{root}/checkpoint"))
     return read_station_daily_midpoints(spark, f"{root}/out")
 
 
 def stream_word_counts_at(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _fresh(spark, "word-counts")
-    lines = file_stream(spark, base_dir, BOOK_LINES_SCHEMA, "book_lines.parquet")
+    lines = table_stream(spark, base_dir, "book_lines", BOOK_LINES_SCHEMA)
     _await(word_counts_stream(spark, lines, f"{root}/out", f"{root}/checkpoint"))
     return read_word_counts(spark, f"{root}/out")
 
