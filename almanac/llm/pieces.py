@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,10 @@ from almanac.llm.storage import documents, expect_long_rows
 
 SPACE = "▁"
 #: A word with the spaces before it.
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+UNIT = re.compile(" *[^ ]+| +")
 WORDS_KEPT, PAIRS_KEPT, LONGEST_KEPT = 600_000, 1_000_000, 40
+#: Texts whose new words are learned together.
+TEXTS = 500
 
 
 class PieceModel:
@@ -50,6 +54,8 @@ class PieceModel:
         self.prefix = read.normalize("a").startswith(SPACE)
         # Where no piece reaches over the start of a word, words are independent of each other.
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        # Pieces can be looked up with plain spaces too: strings without SPACE are cut and hashed faster.
+        self.ids |= {piece.replace(SPACE, " "): i for piece, i in self.ids.items()}
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         spelled = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
@@ -60,10 +66,13 @@ class PieceModel:
         """Pieces of a short text by merging the best neighbours first, the left ones of equals."""
         parts = list(text)
         while True:
-            found = [(self.scores[i], -n) for n in range(len(parts) - 1) if (i := self.ids.get(parts[n] + parts[n + 1])) is not None]
-            if not found:
+            best, at = None, 0
+            for n in range(len(parts) - 1):
+                known = self.ids.get(parts[n] + parts[n + 1])
+                if known is not None and (best is None or self.scores[known] > best):
+                    best, at = self.scores[known], n
+            if best is None:
                 return parts
-            at = -max(found)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def stay_apart(self, left: str, right: str) -> bool:
@@ -75,20 +84,41 @@ class PieceModel:
             self.pairs[key] = self.merged(left + right) == ([left, right] if left else [right])
         return self.pairs[key]
 
-    def _step(self, window: str, last: list[str], score: list[float], end: int) -> tuple[str, float]:
-        """Last piece and score of the best way to ``end``."""
-        best = (window[end - 1:end], score[end - 1] + self.worst)
-        for begin in range(max(0, end - self.longest), end):
-            piece = window[begin:end]
-            known = self.ids.get(piece)
-            if known is None:
-                continue
-            if self.merging:
-                if self.stay_apart(last[begin], piece):
-                    return piece, 0.0
-            elif score[begin] + self.scores[known] > best[1]:
-                best = (piece, score[begin] + self.scores[known])
-        return best
+    def _extend(self, window: str, last: list[str], score: list[float], stop: int) -> None:
+        if self.merging:
+            self._extend_merged(window, last, stop)
+        else:
+            self._extend_scored(window, last, score, stop)
+
+    def _extend_merged(self, window: str, last: list[str], stop: int) -> None:
+        """Add the last piece of the way that merging leads to, for each position up to ``stop``.
+
+        As only one piece can be right, the likely ones come first: the piece
+        before with one character more, and that character alone.
+        """
+        ids, pairs = self.ids, self.pairs
+        for end in range(len(last), stop + 1):
+            for begin in (max(0, end - 1 - len(last[-1])), end - 1):
+                piece = window[begin:end]
+                if piece in ids and (pairs.get((last[begin], piece)) or self.stay_apart(last[begin], piece)):
+                    break
+            else:
+                for begin in range(max(0, end - self.longest), end):
+                    piece = window[begin:end]
+                    if piece in ids and self.stay_apart(last[begin], piece):
+                        break
+            last.append(piece)  # a character of its own if no piece fits
+
+    def _extend_scored(self, window: str, last: list[str], score: list[float], stop: int) -> None:
+        """Add last piece and score of the best way to each position up to ``stop``."""
+        for end in range(len(last), stop + 1):
+            best = (window[end - 1:end], score[end - 1] + self.worst)
+            for begin in range(max(0, end - self.longest), end):
+                known = self.ids.get(window[begin:end])
+                if known is not None and score[begin] + self.scores[known] > best[1]:
+                    best = (window[begin:end], score[begin] + self.scores[known])
+            last.append(best[0])
+            score.append(best[1])
 
     def segment(self, parts: Iterable[str]) -> Iterator[list[str]]:
         """Pieces of a normalized text that arrives in parts, given out as soon as they are final."""
@@ -96,10 +126,8 @@ class PieceModel:
         for part in parts:
             window += part
             while len(last) <= len(window):
-                end = len(last)
-                piece, total = self._step(window, last, score, end)
-                last.append(piece)
-                score.append(total)
+                end = min(len(window), checked + self.longest)
+                self._extend(window, last, score, end)
                 if end - checked < self.longest:
                     continue
                 final, checked = self._shared_boundary(last), end
@@ -126,30 +154,50 @@ class PieceModel:
             end -= len(last[end])
         return found[::-1]
 
-    def _packed(self, text: str) -> bytes:
-        """Ids of a normalized text; characters without a piece are spelled in bytes."""
+    def _packed(self, pieces: Iterable[str]) -> bytes:
+        """Ids of pieces; characters without a piece are spelled in bytes."""
         out: list[int] = []
-        for pieces in self.segment([text]):
-            for piece in pieces:
-                known = self.ids.get(piece)
-                out += [known] if known is not None else [self.bytes.get(b, self.unknown) for b in piece.encode()]
-        return np.array(out, "<i4").tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        text = self.normalize(text)
+        for piece in pieces:
+            known = self.ids.get(piece)
+            if known is not None:
+                out.append(known)
+            else:
+                out += [self.bytes.get(b, self.unknown) for b in piece.encode()]
+        return array("i", out).tobytes()
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Find the ids of new words. In sorted order, each continues the search where it parts from the one before."""
+        before, last, score = "", [""], [0.0]
+        for word in sorted(words):
+            if len(word) > LONGEST_KEPT:
+                self.words[word] = self._packed(chain.from_iterable(self.segment([word])))
+                continue
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
+            del last[shared + 1:], score[shared + 1:]
+            self._extend(word, last, score, len(word))
+            self.words[word] = self._packed(self._way(last, len(word)))
+            before = word
+
+    def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        plain = [self.normalize(text).replace(SPACE, " ") for text in texts]
         if not self.by_word:
-            return np.frombuffer(self._packed(text), "<i4")
+            return [np.frombuffer(self._packed(chain.from_iterable(self.segment([text]))), "i4") for text in plain]
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
-        out = []
-        for word in UNIT.findall(text):
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self._packed(word)
-                if len(word) <= LONGEST_KEPT:
-                    self.words[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), "<i4")
+        split = [UNIT.findall(text) for text in plain]
+        new = set().union(*split).difference(self.words)
+        self._learn(new)
+        found = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "i4") for words in split]
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del self.words[word]
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -174,9 +222,10 @@ def encode_pieces(docs: DataFrame, model: str | None = None, kind: str = "bpe")
 
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = _loaded(shared.value, kind).encode
+        encode = _loaded(shared.value, kind).encode_all
         for texts in batches:
-            yield pd.Series([encode(t or "") for t in texts], dtype=object)
+            plain = texts.fillna("").tolist()
+            yield pd.Series([ids for at in range(0, len(plain), TEXTS) for ids in encode(plain[at:at + TEXTS])], dtype=object)
 
     return docs.withColumn("ids", encoded("text"))
 
