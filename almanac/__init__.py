@@ -10,7 +10,7 @@ Subpackages:
 * ``sources``   - parsers for the raw layouts (fixed-width, CSV, TSV, sheets, text)
 * ``functions`` - reusable column expressions (strict parsing, colour scales, tokens)
 * ``operators`` - generic DataFrame operators (histograms, blocked ordering,
-                  containment joins, parsed filters, frequent-item sketches, chart tables)
+                  containment joins, parsed filters, chart tables)
 * ``plans``     - the end-to-end jobs, one function per result table
 * ``streaming`` - Structured Streaming versions of the ingest and counting jobs
 * ``sinks``     - snapshot table writers and a keyed merge table

@@ -105,18 +105,21 @@ def stacked_histogram_table(df: DataFrame, series: Sequence[str], lo: float, wid
 
 def facet_histogram(df: DataFrame, row_col: str, row_values: Sequence[str], col_col: str,
                     col_values: Sequence[str], value, lo: float, width: float, n_bins: int,
-                    shared_y: str = "all") -> DataFrame:
+                    shared_y: str = "all", weight: str | None = None) -> DataFrame:
     """Histograms of ``value`` for every cell of a facet grid, on shared bins.
 
+    A row counts once, or as often as its ``weight`` column says.
+
     Every (row, column) cell of the given values and every bin appears,
     empty ones with 0. ``y_max`` is the largest count over the whole grid
     (``shared_y="all"``) or over each grid row (``"row"``). The grid has
     ``len(rows) * len(cols) * n_bins`` rows whatever the input size.
     Output: ``<row_col>, <col_col>, bin, lo, hi, n, y_max``.
     """
-    counts = (df.select(row_col, col_col, bin_index(_c(value), lo, width, n_bins).alias("bin"))
+    times = F.lit(1) if weight is None else F.col(weight)
+    counts = (df.select(row_col, col_col, times.alias("_times"), bin_index(_c(value), lo, width, n_bins).alias("bin"))
               .where(F.col("bin").isNotNull())
-              .groupBy(row_col, col_col, "bin").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy(row_col, col_col, "bin").agg(F.sum("_times").alias("n")))
     nr, nc = len(row_values), len(col_values)
     cell = F.floor(F.col("id") / n_bins)
     grid = df.sparkSession.range(nr * nc * n_bins).select(
@@ -131,3 +134,16 @@ def facet_histogram(df: DataFrame, row_col: str, row_values: Sequence[str], col_
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
     scope = Window.partitionBy(row_col) if shared_y == "row" else Window.partitionBy()
     return full.withColumn("y_max", F.max("n").over(scope))
+
+
+def stacked_bar_extents(df: DataFrame, category: str, value: str) -> DataFrame:
+    """Value range of stacked bars: a bar is as high as its category's total, and starts at 0."""
+    totals = df.where(~F.isnan(value)).groupBy(category).agg(F.sum(value).cast("double").alias("total"))
+    return totals.agg(F.count(F.lit(1)).alias("n_bars"), F.least(F.lit(0.0), F.min("total")).alias("y_min"),
+                      F.greatest(F.lit(0.0), F.max("total")).alias("y_max"))
+
+
+def bin_extents(bins: DataFrame) -> DataFrame:
+    """Range of a histogram with ``lo, hi, n``: all bins side by side, counts from 0."""
+    return bins.agg(F.min("lo").alias("x_min"), F.max("hi").alias("x_max"), F.lit(0.0).alias("y_min"),
+                    F.max("n").cast("double").alias("y_max"))

@@ -10,25 +10,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def extreme_row(df: DataFrame, group_cols: Sequence[str], value: str, order: str,
-                fields: Sequence[str], highest: bool = True, ties: str = "first") -> DataFrame:
-    """Per group, the row with the highest (or lowest) ``value``.
+def extreme_record(value: str, order: str, fields: Sequence[str | Column], highest: bool = True,
+                   ties: str = "first") -> Column:
+    """Aggregate that gives ``fields`` of the row with the highest (or lowest) ``value``, as a struct.
 
     Among rows with the same extreme value, ``ties="first"`` keeps the one
     with the smallest ``order`` and ``"last"`` the largest. NULL values never
-    win while the group has a value. Output: ``*group_cols, *fields``.
+    win while the group has a value.
     """
-    groups = list(group_cols)
     key = F.col(value) if highest else -F.col(value)
     tie = F.col(order) if ties == "last" else -F.col(order)
-    best = F.max(F.when(F.col(value).isNotNull(),
-                        F.struct(key.alias("_k"), tie.alias("_t"),
-                                 *[F.col(f).alias(f) for f in fields])))
-    return (df.groupBy(*groups).agg(best.alias("_b"))
+    return F.max(F.when(F.col(value).isNotNull(),
+                        F.struct(key.alias("_k"), tie.alias("_t"), F.struct(*fields).alias("_r"))))["_r"]
+
+
+def extreme_row(df: DataFrame, group_cols: Sequence[str], value: str, order: str,
+                fields: Sequence[str], highest: bool = True, ties: str = "first") -> DataFrame:
+    """Per group, the row that ``extreme_record`` picks. Output: ``*group_cols, *fields``."""
+    groups = list(group_cols)
+    return (df.groupBy(*groups).agg(extreme_record(value, order, fields, highest, ties).alias("_b"))
             .select(*groups, *[F.col(f"_b.{f}").alias(f) for f in fields]))
 
 

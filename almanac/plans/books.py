@@ -2,8 +2,7 @@
 
 Tokens come from ``sources.books.book_tokens`` (JVM-side split and explode).
 Counting is a hash aggregate whose partial step runs before the shuffle, so
-a word as common as "the" costs one partial row per task. The frequent-word
-sketch (``operators.sketches``) ships at most ``k`` counters per partition.
+a word as common as "the" costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almanac.operators.sketches import frequent_items
 from almanac.sources.books import book_tokens
 from almanac.sources.tables import read_table
 
@@ -131,9 +129,14 @@ FROM t WHERE text <> '' GROUP BY book, text HAVING count(*) >= 2"""
 
 
 def approx_vocabulary_size(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact token count and HyperLogLog++ distinct-word estimate per book and overall (book NULL)."""
-    return tokens.rollup("book").agg(
-        F.count(F.lit(1)).alias("n_words"),
+    """Exact token count and HyperLogLog++ distinct-word estimate per book and overall (book NULL).
+
+    Tokens are first reduced to one row per book and word, so the total over
+    all books repeats those rows and not every token.
+    """
+    words = tokens.groupBy("book", "word").agg(F.count(F.lit(1)).alias("n"))
+    return words.rollup("book").agg(
+        F.sum("n").alias("n_words"),
         F.approx_count_distinct("word", rsd).alias("n_distinct_est"))
 
 
@@ -141,19 +144,15 @@ def approx_vocabulary_size_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_vocabulary_size(_tokens(spark, base_dir))
 
 
-# ---------------------------------------------------------------------------
-# Frequent words with a mergeable Misra-Gries summary
-# ---------------------------------------------------------------------------
-
-def approx_frequent_words(tokens: DataFrame, support: float = 0.001, k: int = 4000) -> DataFrame:
-    """Words making up at least ``support`` of all tokens, with approximate counts.
+def approx_frequent_words(tokens: DataFrame, support: float = 0.001) -> DataFrame:
+    """Words making up at least ``support`` of all tokens, with their counts.
 
-    See ``operators.sketches.frequent_items``: each partition ships at most
-    ``k`` counters, every word at the support threshold is reported, and with
-    the default ``k`` no word below half of it is, and every estimate is
-    within half the threshold of the true count.
+    The counts are exact: each task sends one partial count per word, and the
+    total is summed from the same counts.
     """
-    return frequent_items(tokens, "word", support, k)
+    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
+    total = counts.agg(F.sum("n_est")).scalar()
+    return counts.where(F.col("n_est") >= F.lit(support) * total)
 
 
 def approx_frequent_words_at(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.charts import facet_histogram
+from almanac.operators.histogram import bin_index
 from almanac.plans import climate, labor
+from almanac.session import materialize
 from almanac.sources.readings import valid_readings
 from almanac.sources.stations import parse_station_lines
 from almanac.sources.tables import read_table
@@ -59,13 +61,10 @@ def shared_extents(layers: list[DataFrame], x_axis: str = "longitude", y_axis: s
                                          row(y_axis, "y_lo", "y_hi"))))
 
 
-def _map_layers(spark: SparkSession, base_dir: str) -> list[DataFrame]:
-    return [climate.station_temperature_map_at(spark, base_dir),
-            labor.county_unemployment_map_at(spark, base_dir)]
-
-
 def shared_extents_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shared_extents(_map_layers(spark, base_dir))
+    """Shared ranges of the station map and the county map."""
+    return shared_extents([climate.station_temperature_map_at(spark, base_dir),
+                           labor.county_map_places_at(spark, base_dir)])
 
 
 SHARED_EXTENTS_SQL = (
@@ -100,8 +99,8 @@ def rescale_linear(points: DataFrame, ranges: DataFrame, x_axis: str = "longitud
 
 
 def rescale_linear_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    layers = _map_layers(spark, base_dir)
-    return rescale_linear(layers[0], shared_extents(layers))
+    stations = materialize(climate.station_temperature_map_at(spark, base_dir))
+    return rescale_linear(stations, shared_extents([stations, labor.county_map_places_at(spark, base_dir)]))
 
 
 def inverse_rescale(pixels, lo: float, hi: float, p0: float, p1: float):
@@ -116,16 +115,21 @@ def _season(month):
 
 def histogram_facets(valid: DataFrame, station_lines: DataFrame, lo: float = -50.0,
                      width: float = 5.0, n_bins: int = 20) -> DataFrame:
-    """Daily-high histograms per hemisphere (N/S) and season on shared bins and count range."""
+    """Daily-high histograms per hemisphere (N/S) and season on shared bins and count range.
+
+    Readings are counted per station, season and bin before they meet the
+    stations, so a station with very many readings joins with a few rows.
+    """
     lat = (parse_station_lines(station_lines).where(F.col("lat").isNotNull())
            .groupBy("sid").agg(F.min("lat").alias("lat")))
-    t = valid.where(F.col("element") == "TMAX")
+    celsius = F.col("value") / 10
+    t = (valid.where(F.col("element") == "TMAX")
+         .groupBy("station_id", _season(F.month("day")).alias("facet_col"), bin_index(celsius, lo, width, n_bins).alias("_bin"))
+         .agg(F.min(celsius).alias("t"), F.count(F.lit(1)).alias("n_days")))
     j = t.join(lat, t["station_id"] == lat["sid"], "inner")
-    tagged = j.select(F.when(F.col("lat") >= 0, "N").otherwise("S").alias("facet_row"),
-                      _season(F.month("day")).alias("facet_col"),
-                      (F.col("value") / 10).alias("t"))
+    tagged = j.select(F.when(F.col("lat") >= 0, "N").otherwise("S").alias("facet_row"), "facet_col", "t", "n_days")
     return facet_histogram(tagged, "facet_row", HEMISPHERES, "facet_col", SEASONS, "t",
-                           lo, width, n_bins)
+                           lo, width, n_bins, weight="n_days")
 
 
 def histogram_facets_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,12 +163,12 @@ def scatter_facets(station_means: DataFrame) -> DataFrame:
     """
     kept = station_means.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
                                & F.col("elevation").isNotNull() & F.col("tavg").isNotNull())
-    pts = kept.select(
+    pts = materialize(kept.select(
         "sid",
         F.when(F.col("elevation") < 500, 0).when(F.col("elevation") < 1500, 1).otherwise(2)
         .cast("int").alias("facet_row"),
         F.when(F.col("lon") < 0, 0).otherwise(1).cast("int").alias("facet_col"),
-        F.col("lat").alias("x"), F.col("tavg").alias("y"))
+        F.col("lat").alias("x"), F.col("tavg").alias("y")))
     e = pts.agg(F.min("x").alias("x_min"), F.max("x").alias("x_max"),
                 F.min("y").alias("y_min"), F.max("y").alias("y_max")).first()
     return pts.select("*", *[F.lit(e[c]).cast("double").alias(c)

@@ -31,6 +31,7 @@ from almanac.functions.parsing import day_number, strict_day, strict_integer
 from almanac.operators.charts import scatter_table
 from almanac.operators.filtering import keep_parsed
 from almanac.operators.trends import linear_trend
+from almanac.session import materialize
 from almanac.sources.readings import latest_readings, valid_readings
 from almanac.sources.stations import parse_station_lines, station_ids
 from almanac.sources.tables import read_table
@@ -536,8 +537,10 @@ def daily_temperature_anomalies(current: DataFrame, normals: DataFrame) -> DataF
 
 
 def daily_temperature_anomalies_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = _current(spark, base_dir)
-    return daily_temperature_anomalies(current, station_monthly_normals(current))
+    # The normals come from the same rows: they are stored, so the upsert runs once.
+    highs = materialize(_current(spark, base_dir).where(F.col("element") == "TMAX"))
+    normals = highs.groupBy("station_id", F.month("day").alias("month")).agg((F.avg("value") / 10).alias("mean_tmax"))
+    return daily_temperature_anomalies(highs, normals)
 
 
 DAILY_TEMPERATURE_ANOMALIES_SQL = "WITH " + LATEST_READINGS_SQL + """,
@@ -773,8 +776,8 @@ SELECT station_id, CAST(month(day) AS INTEGER) AS month, count(*) AS n_wet,
 FROM latest WHERE element = 'PRCP' AND value >= 10 GROUP BY ALL"""
 
 
-def daily_pairs(current: DataFrame) -> DataFrame:
-    """Current TMAX and TMIN side by side per station and day (days with both only).
+def daily_highs_and_lows(current: DataFrame) -> DataFrame:
+    """Current TMAX and TMIN side by side per station and day; one of them may be NULL.
 
     One aggregate keyed by (station, day); after the upsert each key holds at
     most one value per element, so ``max`` just picks it.
@@ -782,8 +785,12 @@ def daily_pairs(current: DataFrame) -> DataFrame:
     t = current.where(F.col("element").isin("TMAX", "TMIN"))
     return (t.groupBy("station_id", "day")
             .agg(F.max(F.when(F.col("element") == "TMAX", F.col("value"))).alias("tmax"),
-                 F.max(F.when(F.col("element") == "TMIN", F.col("value"))).alias("tmin"))
-            .where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull()))
+                 F.max(F.when(F.col("element") == "TMIN", F.col("value"))).alias("tmin")))
+
+
+def daily_pairs(current: DataFrame) -> DataFrame:
+    """Current TMAX and TMIN of the days that have both."""
+    return daily_highs_and_lows(current).where("tmax is not null and tmin is not null")
 
 
 def diurnal_range_by_station(current: DataFrame) -> DataFrame:

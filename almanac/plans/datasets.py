@@ -229,6 +229,14 @@ def bin_bounds_from_centres(elements: DataFrame) -> DataFrame:
             .select("set_id", "row_idx", lo.alias("lo"), hi.alias("hi")))
 
 
+def bin_bounds_from_edges(elements: DataFrame) -> DataFrame:
+    """Bin bounds from each set's ordered edges x[0]: n edges bound n - 1 bins."""
+    edges = elements.select("set_id", "row_idx", F.get("x", 0).alias("lo"))
+    edges = sequence_neighbours(edges, ["set_id"], "row_idx", lead_cols=["lo", "row_idx"])
+    return (edges.where(F.col("next_row_idx").isNotNull())
+            .select("set_id", "row_idx", "lo", F.col("next_lo").alias("hi")))
+
+
 def bin_bounds_from_centres_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return bin_bounds_from_centres(_elements(spark, base_dir))
 

@@ -219,12 +219,24 @@ def county_unemployment_map(labor_rows: DataFrame, series_raw: DataFrame,
                          keep=["id", "year", "period", "county", "state", "value"])
 
 
+def county_map_places(labor_rows: DataFrame, series_raw: DataFrame, places: DataFrame) -> DataFrame:
+    """Where the points of ``county_unemployment_map`` lie: one ``x, y`` per county series with rates."""
+    matches = county_series_matches(series_raw, county_centroids(places))
+    rated = rate_rows(labor_rows).select(F.col("id").alias("sid")).distinct()
+    return matches.join(rated, "sid", "left_semi").select(F.col("lon").alias("x"), F.col("lat").alias("y"))
+
+
 def county_unemployment_map_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return county_unemployment_map(_values(spark, base_dir),
                                    read_table(spark, base_dir, "labor_series"),
                                    read_table(spark, base_dir, "zip_places"))
 
 
+def county_map_places_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return county_map_places(_values(spark, base_dir), read_table(spark, base_dir, "labor_series"),
+                             read_table(spark, base_dir, "zip_places"))
+
+
 COUNTY_UNEMPLOYMENT_MAP_SQL = "WITH " + LABOR_ROWS_SQL + "," + SERIES_SQL + "," + CENTROIDS_SQL + """,
 m AS (SELECT r.id, r.year, r.period, c.county, c.state, r.value AS t, c.lon, c.lat
       FROM labor_rows r JOIN series s ON r.id = s.sid

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.plans.climate import daily_pairs, readings_upsert_latest, station_monthly_normals
+from almanac.plans.climate import daily_highs_and_lows, readings_upsert_latest, station_monthly_normals
 from almanac.session import materialize
 from almanac.sinks.tables import read_current, write_table
 from almanac.sources.tables import read_table
@@ -138,13 +138,18 @@ def season_features(day_col="day") -> list[F.Column]:
     return [F.cos(angle).alias("cos_doy"), F.sin(angle).alias("sin_doy")]
 
 
-def _design(current: DataFrame) -> DataFrame:
+def _design(days: DataFrame) -> DataFrame:
     """One row per station day with both elements: the four features and the target."""
-    return daily_pairs(current).select(F.lit(1.0).alias("intercept"), "tmax",
+    return days.where("tmax is not null and tmin is not null").select(F.lit(1.0).alias("intercept"), "tmax",
                                         *season_features(), F.col("tmin").alias("y"))
 
 
 def fit_tmin_model(current: DataFrame) -> dict[str, float]:
+    """The model of ``fit_highs_and_lows`` for current readings."""
+    return fit_highs_and_lows(daily_highs_and_lows(current))
+
+
+def fit_highs_and_lows(days: DataFrame) -> dict[str, float]:
     """Ordinary least squares of TMIN on TMAX and the seasonal cycle, in one pass.
 
     A single aggregate sums the cross products ``X'X`` (4 x 4), ``X'y`` and
@@ -152,7 +157,7 @@ def fit_tmin_model(current: DataFrame) -> dict[str, float]:
     shuffled); the 4 x 4 system is then solved on the driver. The residual
     sum of squares follows from the same sums, so no second pass is needed.
     """
-    d = _design(current)
+    d = _design(days)
     cols = TERMS
     sums = [F.sum(F.col(a) * F.col(b)).alias(f"xx_{i}_{j}")
             for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
@@ -200,18 +205,18 @@ def tmin_from_tmax_fit_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def missing_tmin_imputation(current: DataFrame, coefficients: dict[str, float]) -> DataFrame:
     """Station days with a TMAX but no TMIN, with the model's TMIN prediction (tenths of °C)."""
-    tmax = current.where(F.col("element") == "TMAX").select("station_id", "day",
-                                                            F.col("value").alias("tmax"))
-    tmin = current.where(F.col("element") == "TMIN").select(
-        F.col("station_id").alias("_s"), F.col("day").alias("_d"))
-    missing = tmax.join(tmin, (tmax["station_id"] == tmin["_s"]) & (tmax["day"] == tmin["_d"]),
-                        "left_anti")
+    return predict_missing_lows(daily_highs_and_lows(current), coefficients)
+
+
+def predict_missing_lows(days: DataFrame, coefficients: dict[str, float]) -> DataFrame:
+    """``missing_tmin_imputation`` for days with ``tmax`` and ``tmin`` side by side."""
     cos_doy, sin_doy = season_features()
     pred = (F.lit(coefficients["intercept"]) + F.lit(coefficients["tmax"]) * F.col("tmax")
             + F.lit(coefficients["cos_doy"]) * cos_doy + F.lit(coefficients["sin_doy"]) * sin_doy)
-    return missing.select("station_id", "day", "tmax", pred.alias("tmin_pred"))
+    return (days.where("tmax is not null and tmin is null")
+            .select("station_id", "day", "tmax", pred.alias("tmin_pred")))
 
 
 def missing_tmin_imputation_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = readings_upsert_latest(read_table(spark, base_dir, "readings"))
-    return missing_tmin_imputation(current, fit_tmin_model(current))
+    days = materialize(daily_highs_and_lows(readings_upsert_latest(read_table(spark, base_dir, "readings"))))
+    return predict_missing_lows(days, fit_highs_and_lows(days))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from almanac.functions.colour import (BLACK_GREEN_BLUE_0_6, BLACK_GREEN_BLUE_0_60,
                                       colour_scale)
 from almanac.operators.charts import error_intervals, scatter_table, stacked_histogram_table
-from almanac.operators.extremes import extreme_row, rows_at_extreme
+from almanac.operators.extremes import extreme_record, rows_at_extreme
 from almanac.operators.histogram import histogram
 from almanac.operators.ordering import running_sum, sequence_neighbours
 from almanac.sources.sheets import sheet_days
@@ -190,12 +190,12 @@ FROM days WHERE precip >= 0 ORDER BY precip, sheet, line_no"""
 def extreme_days(days: DataFrame) -> DataFrame:
     """Per sheet: the hottest day (first line on ties) and the coldest (last line on ties)."""
     rec = ["line_no", "year", "month", "day"]
-    hot = extreme_row(days.withColumn("temp", F.col("tmax")), ["sheet"], "tmax", "line_no",
-                      rec + ["temp"], highest=True, ties="first")
-    cold = extreme_row(days.withColumn("temp", F.col("tmin")), ["sheet"], "tmin", "line_no",
-                       rec + ["temp"], highest=False, ties="last")
-    return (hot.select("sheet", F.lit("hottest").alias("kind"), *rec, "temp")
-            .unionByName(cold.select("sheet", F.lit("coldest").alias("kind"), *rec, "temp")))
+    both = days.groupBy("sheet").agg(
+        extreme_record("tmax", "line_no", [*rec, F.col("tmax").alias("temp")]).alias("hottest"),
+        extreme_record("tmin", "line_no", [*rec, F.col("tmin").alias("temp")], highest=False, ties="last").alias("coldest"))
+    return both.select("sheet", F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), *[F.col(kind)[c].alias(c) for c in (*rec, "temp")])
+        for kind in ("hottest", "coldest")])))
 
 
 def extreme_days_at(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,16 +42,20 @@ def java_trim(c) -> F.Column:
 
 
 def read_tab_file(spark: SparkSession, path: str, columns: Sequence[str],
-                  header_marker: str, trim_fields: bool = True) -> DataFrame:
+                  header_marker: str | None, trim_fields: bool = True) -> DataFrame:
     """A tab-separated file as named string columns (ints cast), header lines dropped.
 
     Fields are picked by position; a missing field is NULL. Lines containing
-    ``header_marker`` are dropped wherever they occur.
+    ``header_marker`` are dropped wherever they occur. Without a marker the
+    first line of each file is the header, and an empty field is NULL.
     """
-    lines = spark.read.text(path).where(~F.col("value").contains(header_marker))
+    if header_marker is None:
+        lines = spark.read.csv(path, sep="\t", header=True, quote="", schema=", ".join(f"`{c}` string" for c in columns))
+    else:
+        lines = spark.read.text(path).where(~F.col("value").contains(header_marker))
     cols = []
     for i, name in enumerate(columns):
-        v = field(F.col("value"), "\t", i)
+        v = F.col(name) if header_marker is None else field(F.col("value"), "\t", i)
         if trim_fields and name not in ("series_id", "value"):
             v = java_trim(v)
         if name in _INT_COLUMNS:

@@ -68,15 +68,11 @@ def test_approx_frequent_words_guarantees(spark, base, token_frame):
         assert abs(est - counts[w]) <= 0.0005 * total
 
 
-def test_misra_gries_bound_with_small_summary(spark, base, token_frame):
+def test_frequent_words_are_exact(spark, base, token_frame):
     tokens = book_tokens(read_table(spark, base, "book_lines")).repartition(6)
     counts = token_frame.word.value_counts()
-    total = int(counts.sum())
-    got = books.approx_frequent_words(tokens, support=0.01, k=50).toPandas()
-    est = got.set_index("word")["n_est"]
-    assert set(counts[counts >= 0.01 * total].index) <= set(est.index)
-    for w, e in est.items():
-        assert counts[w] - total / 51 <= e <= counts[w]
+    got = books.approx_frequent_words(tokens, support=0.01).toPandas()
+    assert dict(zip(got.word, got.n_est)) == counts[counts >= 0.01 * counts.sum()].to_dict()
 
 
 def test_approx_vocabulary_size(spark, base, token_frame):
