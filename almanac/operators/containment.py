@@ -1,15 +1,10 @@
 """Joins on substring containment (no equality key).
 
-``text contains needle`` has no hash key, so Spark can only run it as a
-nested loop. That is cheap when the needle side is a small dimension that
-can be broadcast, and ruinous otherwise. ``containment_join`` first measures
-the needle side (one small aggregate job) and then picks:
-
-* broadcast nested loop when the side is within ``max_broadcast_rows``;
-* otherwise an exact equi-join: every distinct substring of each text up to
-  the longest needle's length becomes a candidate key and is joined to the
-  needles by equality. This is exact for unanchored, case-sensitive
-  containment and shuffles by key, so it has no size limit.
+``text contains needle`` has no hash key, so Spark could only run it as a nested
+loop over all pairs. Here every text is expanded to its distinct substrings of
+the lengths that needles have, and these are joined to the needles by equality.
+That is exact for unanchored, case-sensitive containment, and is one plan for
+needle tables of any size: Spark broadcasts a small one by itself.
 
 NULL needles never match; an empty needle matches every text.
 """
@@ -17,55 +12,26 @@ NULL needles never match; an empty needle matches every text.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A broadcast nested loop runs |texts| x |needles| substring tests; beyond this many
-# needles the substring-key equi-join is cheaper and has no size limit.
-DEFAULT_MAX_BROADCAST_ROWS = 10_000
-
-
-def _all_contained(text_col: str, needle_cols: Sequence[str]):
-    return reduce(lambda a, b: a & b,
-                  [F.col(text_col).contains(F.col(c)) for c in needle_cols])
-
 
 def containment_join(texts: DataFrame, text_col: str, needles: DataFrame,
-                     needle_cols: Sequence[str],
-                     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                     needle_cols: Sequence[str]) -> DataFrame:
     """Every (text row, needle row) pair whose text contains all of ``needle_cols``.
 
-    Matching is many-to-many and duplicates are kept: a needle row that
-    appears twice matches twice.
-    """
-    needle_cols = list(needle_cols)
-    first = needle_cols[0]
-    stats = needles.agg(F.count(F.lit(1)).alias("n"),
-                        F.max(F.length(first)).alias("longest")).first()
-    if stats["n"] <= max_broadcast_rows:
-        return texts.join(F.broadcast(needles), _all_contained(text_col, needle_cols), "inner")
-    return substring_key_join(texts, text_col, needles, needle_cols, int(stats["longest"] or 0))
-
-
-def substring_key_join(texts: DataFrame, text_col: str, needles: DataFrame,
-                       needle_cols: Sequence[str], longest: int) -> DataFrame:
-    """Exact containment join through an equality join on substrings of the text.
-
-    Each text expands to its distinct substrings of length 0..``longest``
-    (at most ``len(text) * (longest + 1)`` keys), which are joined to the
-    first needle column; the other needle columns are then tested directly.
+    The first needle column is joined by equality, the others are then tested
+    directly, so the most selective one comes first. Matching is many-to-many
+    and duplicates are kept: a needle row that appears twice matches twice.
     """
-    needle_cols = list(needle_cols)
-    first = needle_cols[0]
-    t = F.col(text_col)
-    subs = F.array_distinct(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.length(t) + 1),
-        lambda i: F.transform(
-            F.sequence(F.lit(0), F.least(F.lit(longest), F.length(t) + 1 - i)),
-            lambda n: F.substring(t, i, n)))))
-    keyed = texts.withColumn("_sub", F.explode(subs))
-    joined = keyed.join(needles, keyed["_sub"] == needles[first], "inner").drop("_sub")
-    rest = needle_cols[1:]
-    return joined.where(_all_contained(text_col, rest)) if rest else joined
+    first, *rest = needle_cols
+    lengths = sorted(needles.agg(F.collect_set(F.length(first))).first()[0])
+    text = F.col(text_col)
+    substrings = F.array_distinct(F.flatten(F.transform(
+        F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.length(text)),
+        lambda n: F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda at: F.substring(text, at, n)))))
+    joined = texts.withColumn("_part", F.explode(substrings)).join(needles, F.col("_part") == needles[first]).drop("_part")
+    for column in rest:
+        joined = joined.where(F.col(text_col).contains(F.col(column)))
+    return joined

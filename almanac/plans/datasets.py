@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators.histogram import histogram
 from almanac.operators.ordering import dense_position, running_sum, sequence_neighbours
+from almanac.operators.row_lookup import join_by_index
 from almanac.sources.datasets import evenly_spaced
 from almanac.sources.tables import read_table
 
@@ -102,7 +103,7 @@ def lookup_by_index(elements: DataFrame, scale: int = 2, shift: int = 3,
                                              F.get("x", column).alias("value"))
     rows = elements.select("set_id", "row_idx",
                            (F.col("row_idx") * scale + shift).alias("target"))
-    return (rows.join(b, rows["target"] == b["_r"], "left")
+    return (join_by_index(rows, F.col("target"), "set_id", b, "_r")
             .select("set_id", "row_idx", "target", "value"))
 
 
@@ -129,9 +130,8 @@ def indexed_formula(elements: DataFrame) -> DataFrame:
     b = _reference_set_rows(elements).select(F.col("row_idx").alias("_r"),
                                              F.get("x", 1).alias("b"))
     rows = elements.select("set_id", F.col("row_idx").alias("i"))
-    j = (rows.join(nxt, (rows["set_id"] == nxt["_s"]) & (rows["i"] == nxt["_i"]), "left")
-         .join(b, b["_r"] == rows["i"] * 2 + 3, "left"))
-    return j.select("set_id", "i", (F.col("a") * F.col("b")).alias("f"))
+    j = rows.join(nxt, (rows["set_id"] == nxt["_s"]) & (rows["i"] == nxt["_i"]), "left")
+    return join_by_index(j, F.col("i") * 2 + 3, "set_id", b, "_r").select("set_id", "i", (F.col("a") * F.col("b")).alias("f"))
 
 
 def indexed_formula_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def align_series(elements: DataFrame) -> DataFrame:
               .select(F.col("set_id").alias("_s"), F.least("_n", "_nb").alias("_len")))
     s = elements.join(limits, elements["set_id"] == limits["_s"], "inner") \
         .where(F.col("row_idx") < F.col("_len"))
-    return (s.join(b, s["row_idx"] == b["_r"], "left")
+    return (join_by_index(s, F.col("row_idx"), "set_id", b, "_r")
             .select("set_id", F.col("row_idx").alias("i"), F.get("x", 0).alias("a"), "b"))
 
 

@@ -263,7 +263,7 @@ def labor_values_latest(labor_rows: DataFrame) -> DataFrame:
     """One current value per (id, year, period): a revised row first, then the larger value.
 
     The rule is commutative and idempotent, so merging releases in any order
-    or batching gives the same table (see ``sinks.keyed.KeyedTable``).
+    or batching gives the same table (see ``sinks.keyed.KeyedLog``).
     """
     revised = F.coalesce(F.col("footnote_codes").contains("R"), F.lit(False))
     rows = labor_rows.withColumn("revised", revised)

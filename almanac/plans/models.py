@@ -66,8 +66,9 @@ def kmeans_fixed_point(points: DataFrame, k: int = 6, seed: int = 7,
     """Lloyd's algorithm run to an exact fixed point over ``station_id, p`` rows.
 
     Seeds come from MLlib's k-means|| on the same points; Lloyd steps then
-    repeat until the centres stop changing, so every centre is the mean of
-    its members and every point sits in its nearest cluster. An emptied
+    repeat until no point changes its cluster, so every centre is the mean of
+    its members and every point sits in its nearest cluster. Clusters that
+    still change after ``max_iter`` rounds are an error. An emptied
     cluster is re-seeded with the point farthest from its own centre.
     ``k`` is capped by the number of distinct points. Only the k centres
     travel to the driver.
@@ -89,9 +90,13 @@ def kmeans_fixed_point(points: DataFrame, k: int = 6, seed: int = 7,
     while len(centres) < k:
         far = _assign(pts, centres).orderBy(F.col("_dist").desc(), "station_id").first()
         centres.append([float(v) for v in far["p"]])
+    before = None
     for _ in range(max_iter):
         assigned = _assign(pts, centres)
+        if before is not None and assigned.where(F.col("cluster") != _nearest(before)["j"]).isEmpty():
+            break  # the centres are the means of exactly these clusters
         means = _centres(assigned, dims)
+        before = centres
         new = [means.get(j) for j in range(len(centres))]
         empty = [j for j, c in enumerate(new) if c is None]
         if empty:
@@ -99,8 +104,7 @@ def kmeans_fixed_point(points: DataFrame, k: int = 6, seed: int = 7,
                    .select("p").limit(len(empty)).collect())
             for j, row in zip(empty, far):
                 new[j] = [float(v) for v in row["p"]]
-        if new == centres:
-            break
+            before = None
         centres = new
     else:
         raise RuntimeError(f"the clusters still change after {max_iter} rounds; raise max_iter")

@@ -1,21 +1,13 @@
 """A keyed table updated by merging batches, without a table-format library.
 
-Each merge writes a new *snapshot* ``<path>/snapshot=<n>`` (see
-``sinks.tables.SnapshotTable``) holding one row per key: the previous
-snapshot and the batch are combined with the table's reduce rule. A
-snapshot counts only once Spark's committer has written its ``_SUCCESS``
-marker, so a merge that stops half way leaves the previous snapshot current
-and is simply redone into a fresh folder. Nothing is ever deleted.
+A merge appends the batch to a log, so it costs the batch and not the table;
+reading reduces the log to one row per key. ``KeyedLog.compact`` folds the log
+into a snapshot from time to time, so that reads stay short.
 
 The reduce rule must be commutative and idempotent (for instance "keep the
 newest arrival" or "keep the larger running count"). Then merging batches
 in any split and any order gives the same table, and re-running a batch
 changes nothing.
-
-Each merge rewrites the whole table (copy-on-write). That is the cost a
-table format's MERGE pays per touched file; with very large targets,
-partition the keys (``partition_by``) so each snapshot writes many
-moderate files in parallel.
 """
 
 from __future__ import annotations
@@ -30,65 +22,24 @@ from almanac.plans.labor import labor_values_latest
 from almanac.sinks.tables import SnapshotTable
 from almanac.sources.readings import latest_readings, valid_readings
 
-class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 reduce: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.keys = list(keys)
-        self.reduce = reduce
-        self.snapshots = SnapshotTable(spark, path, partition_by)
-
-    def committed_snapshots(self) -> list[int]:
-        return self.snapshots.committed_snapshots()
-
-    def current(self) -> DataFrame | None:
-        """The latest committed snapshot, or None before the first merge."""
-        return self.snapshots.current()
-
-    def merge(self, batch: DataFrame) -> int:
-        """Fold ``batch`` into the table; returns the new snapshot number."""
-        cur = self.current()
-        combined = batch if cur is None else cur.unionByName(batch.select(*cur.columns))
-        return self.snapshots.write(self.reduce(combined))
-
-
-def readings_latest_log(spark: SparkSession, path: str) -> "KeyedLog":
-    """Current readings as an append-only keyed log: merges cost the batch, reads reduce."""
-    return KeyedLog(spark, path, ["station_id", "day", "element"],
-                    lambda df: latest_readings(df).withColumn("year", F.year("day")))
-
-
-def readings_latest_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Current readings keyed by (station_id, day, element): newest arrival, then larger value.
 
-    Partitioned by year of day, so each snapshot writes many moderate files.
-    """
-    def reduce(df: DataFrame) -> DataFrame:
-        return latest_readings(df).withColumn("year", F.year("day"))
-
-    return KeyedTable(spark, path, ["station_id", "day", "element"], reduce, ["year"])
+def readings_latest_log(spark: SparkSession, path: str) -> KeyedLog:
+    """Current readings keyed by (station_id, day, element): newest arrival, then larger value."""
+    return KeyedLog(spark, path, ["station_id", "day", "element"], latest_readings)
 
 
-def merge_readings(table, raw_batch: DataFrame) -> int:
-    """Validate a batch of raw readings and merge its current values into ``table``.
+def merge_readings(table: KeyedLog, raw_batch: DataFrame) -> int:
+    """Validate a batch of raw readings and merge its current values into ``table``."""
+    return table.merge(latest_readings(valid_readings(raw_batch)))
 
-    ``table`` is a ``KeyedTable`` (materialised snapshot per merge) or a
-    ``KeyedLog`` (append per merge, reduce on read).
-    """
-    batch = latest_readings(valid_readings(raw_batch)).withColumn("year", F.year("day"))
-    return table.merge(batch)
 
-
-def labor_latest_table(spark: SparkSession, path: str) -> KeyedTable:
+def labor_latest_log(spark: SparkSession, path: str) -> KeyedLog:
     """Current labor values keyed by (id, year, period): revised rows first, then larger value."""
-    def reduce(df: DataFrame) -> DataFrame:
-        return keep_latest(df, ["id", "year", "period"], ["revised", "value"],
-                           ["value", "revised"])
-
-    return KeyedTable(spark, path, ["id", "year", "period"], reduce, ["year"])
+    keys = ["id", "year", "period"]
+    return KeyedLog(spark, path, keys, lambda rows: keep_latest(rows, keys, ["revised", "value"], ["value", "revised"]))
 
 
-def merge_labor_values(table: KeyedTable, labor_rows: DataFrame) -> int:
+def merge_labor_values(table: KeyedLog, labor_rows: DataFrame) -> int:
     """Merge a release of parsed labor rows into the current-values table."""
     return table.merge(labor_values_latest(labor_rows))
 

@@ -111,8 +111,8 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, out_path: str,
 
 def ingest_weather_sheets(spark: SparkSession, lines: DataFrame, out_path: str,
                           quarantine_path: str) -> None:
-    """Write parsed sheet days (partitioned by sheet) and the quarantined data lines."""
-    write_table(sheet_days(lines), out_path, ["sheet"])
+    """Write parsed sheet days (partitioned by year) and the quarantined data lines."""
+    write_table(sheet_days(lines), out_path, ["year"])
     write_table(quarantined_sheet_lines(lines), quarantine_path)
 
 

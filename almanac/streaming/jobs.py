@@ -157,11 +157,10 @@ def station_daily_midpoints_stream(spark: SparkSession, raw: DataFrame, out_dir:
                                    ) -> list[StreamingQuery]:
     """Keep each station day's newest TMAX and TMIN; invalid rows go to a quarantine.
 
-    The streaming aggregate holds, per (station, day), the newest
-    ``(received_at, value)`` of each element; each micro-batch appends its
-    updated keys to a keyed log read with the same max rule, so corrections
-    replace older values, a replayed batch changes nothing, and a batch costs
-    its own size rather than a rewrite of the table.
+    Each micro-batch is reduced to the newest ``(received_at, value)`` of each
+    element per station day and appended to a keyed log, which is read with the
+    same max rule. So corrections replace older values, a replayed batch changes
+    nothing, a batch costs its own size, and the stream keeps no state.
     """
     c = classify_readings(raw)
     quarantine = (c.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
@@ -169,11 +168,10 @@ def station_daily_midpoints_stream(spark: SparkSession, raw: DataFrame, out_dir:
                   .outputMode("append"))
     valid = c.where(F.col("reason").isNull() & F.col("element").isin("TMAX", "TMIN"))
     newest = F.struct(F.col("received_at"), F.col("value_num").alias("value"))
-    agg = valid.groupBy("station_id", "day").agg(
-        F.max(F.when(F.col("element") == "TMAX", newest)).alias("tmax_s"),
-        F.max(F.when(F.col("element") == "TMIN", newest)).alias("tmin_s"))
+    pairs = valid.select("station_id", "day", F.when(F.col("element") == "TMAX", newest).alias("tmax_s"),
+                         F.when(F.col("element") == "TMIN", newest).alias("tmin_s"))
     table = midpoint_table(spark, out_dir)
-    merge = agg.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.append(batch))
+    merge = pairs.writeStream.foreachBatch(lambda batch, _: table.append(_latest_pair_reduce(batch)))
     return [_start(quarantine, f"{checkpoint}/quarantine", trigger),
             _start(merge, f"{checkpoint}/current", trigger)]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.colour import BLUE_GREEN_RED_0_100, colour_scale
 from almanac.functions.parsing import fixed_number, strict_day, strict_integer
-from almanac.operators.containment import containment_join, substring_key_join
+from almanac.operators.containment import containment_join
 from almanac.operators.histogram import histogram
 from almanac.plans import climate, datasets, labor, sheets
 from almanac.sources.books import book_tokens
@@ -283,16 +283,14 @@ def test_series_extents_errors_and_nan(spark):
     assert got[1].n_points == 1 and got[1].y_min is None and got[1].x_min == 1.0
 
 
-def test_containment_join_both_paths(spark):
+def test_containment_join(spark):
     texts = spark.createDataFrame([("s1", "Rate: Red Lake County, MN"), ("s2", "Rate: Lakeside, MN"),
                                    ("s3", "Rate: Red Lake County, VR")], "sid string, t string")
     needles = spark.createDataFrame([("Lake", "MN"), ("Red Lake", "MN"), ("lake", "MN"),
                                      (None, "MN"), ("", "VR")], "county string, state string")
-    small = containment_join(texts, "t", needles, ["county", "state"])
-    keyed = substring_key_join(texts, "t", needles, ["county", "state"], 8)
-    rows = sorted((r.sid, r.county) for r in small.collect())
-    assert rows == [("s1", "Lake"), ("s1", "Red Lake"), ("s2", "Lake"), ("s3", "")]
-    assert sorted((r.sid, r.county) for r in keyed.collect()) == rows
+    found = containment_join(texts, "t", needles, ["county", "state"])
+    assert sorted((r.sid, r.county) for r in found.collect()) == [("s1", "Lake"), ("s1", "Red Lake"), ("s2", "Lake"), ("s3", "")]
+    assert containment_join(texts, "t", needles.limit(0), ["county", "state"]).isEmpty()
 
 
 def test_labor_force_bars_stacked_and_side_by_side(spark):

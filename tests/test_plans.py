@@ -40,7 +40,7 @@ def test_station_mean_prunes_and_pushes_down(spark):
         assert unused not in schema
 
 
-def test_containment_join_broadcasts_only_the_measured_dimension(spark):
+def test_containment_join_has_an_equality_key(spark):
     plan = _plan(labor.county_unemployment_map_at(spark, SF))
-    assert "BroadcastNestedLoopJoin" in plan
+    assert "BroadcastNestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan

@@ -88,13 +88,13 @@ def test_quarantine_plus_valid_is_input(spark):
     assert valid_readings(raw).count() + quarantined_readings(raw).count() == raw.count()
 
 
-def test_containment_paths_agree_on_real_titles(spark):
+def test_containment_join_equals_testing_all_pairs(spark):
     from almanac.operators.containment import containment_join
     series = read_table(spark, data_dir("sf0.01"), "labor_series").select("series_id", "series_title")
     cents = labor.county_centroids(read_table(spark, data_dir("sf0.01"), "zip_places"))
-    small = containment_join(series, "series_title", cents, ["county", "state"])
-    keyed = containment_join(series, "series_title", cents, ["county", "state"],
-                             max_broadcast_rows=0)
+    title = series["series_title"]
+    small = series.join(cents, title.contains(cents["county"]) & title.contains(cents["state"]))
+    keyed = containment_join(series, "series_title", cents, ["county", "state"])
     assert "BroadcastNestedLoopJoin" not in keyed._jdf.queryExecution().executedPlan().toString()
     assert _rows(small.select("series_id", "county", "state")) == \
         _rows(keyed.select("series_id", "county", "state"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from almanac.plans import labor
-from almanac.sinks.keyed import (KeyedTable, labor_latest_table, merge_labor_values,
-                                 merge_readings, readings_latest_log, readings_latest_table)
+from almanac.sinks.keyed import (KeyedLog, labor_latest_log, merge_labor_values, merge_readings,
+                                 readings_latest_log)
 from almanac.sinks.tables import (SnapshotTable, ingest_readings, ingest_weather_sheets,
                                   read_current, write_table)
 from almanac.sources.books import book_tokens, read_book_files
@@ -41,15 +41,14 @@ def test_keyed_table_merges_in_any_order(spark, scratch_dir):
     parts = [rows.where(F.abs(F.xxhash64("id", "year", "period", "value")) % 3 == i)
              for i in range(3)]
     for order in ([0, 1, 2], [2, 0, 1]):
-        table = KeyedTable(spark, f"{scratch_dir}/t{order[0]}", ["id", "year", "period"],
-                           _latest_reduce)
+        table = KeyedLog(spark, f"{scratch_dir}/t{order[0]}", ["id", "year", "period"],
+                         _latest_reduce)
         for i in order:
             table.merge(labor.labor_values_latest(parts[i]))
         assert _sorted(table.current()) == want
     before = _sorted(table.current())
-    table.merge(labor.labor_values_latest(parts[0]))
+    assert table.merge(labor.labor_values_latest(parts[0])) == 3
     assert _sorted(table.current()) == before
-    assert table.committed_snapshots() == [1, 2, 3, 4]
 
 
 def test_ingest_readings_is_repeatable(spark, scratch_dir):
@@ -163,7 +162,7 @@ def test_readings_merge_in_batches_equals_upsert(spark, scratch_dir):
     from almanac.plans.climate import readings_upsert_latest
     raw = read_table(spark, SF, "readings")
     parts = [raw.where(F.abs(F.xxhash64(*raw.columns)) % 3 == i) for i in range(3)]
-    table = readings_latest_table(spark, f"{scratch_dir}/latest")
+    table = readings_latest_log(spark, f"{scratch_dir}/latest")
     for i in (2, 0, 1, 0):
         merge_readings(table, parts[i])
     got = table.current().select("station_id", "day", "element", "value", "received_at")
@@ -174,7 +173,7 @@ def test_labor_merge_in_batches_equals_latest(spark, scratch_dir):
     rows = parse_labor_values(read_table(spark, SF, "labor_values"))
     parts = [rows.where(F.abs(F.xxhash64("id", "year", "period", "value")) % 2 == i)
              for i in range(2)]
-    table = labor_latest_table(spark, f"{scratch_dir}/labor")
+    table = labor_latest_log(spark, f"{scratch_dir}/labor")
     for i in (1, 0, 1):
         merge_labor_values(table, parts[i])
     got = table.current().select("id", "year", "period", "value", "revised")
