@@ -155,7 +155,8 @@ def _matrix(column: list[bytes], width: int) -> np.ndarray:
 class _Group:
     """Pieces in the order of their anchors and following text, collected until whole groups are at hand.
 
-    What a group holds beyond ``PIECES`` goes to temporary files.
+    The rows of one group are held in memory; what sorting them adds beyond
+    ``PIECES`` goes to temporary files.
     """
 
     def __init__(self, length: int, limit: int):
