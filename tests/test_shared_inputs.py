@@ -5,13 +5,14 @@ import math
 import pytest
 
 from almanac.operators.charts import bin_extents, stacked_bar_extents
-from almanac.plans import books, climate, datasets, models, sheets
+from almanac.plans import books, charts, climate, datasets, models, sheets
 from almanac.sources.labor import read_tab_file
 from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("job", [climate.daily_temperature_anomalies_at, sheets.extreme_days_at,
-                                 models.missing_tmin_imputation_at, books.approx_frequent_words_at])
+                                 models.missing_tmin_imputation_at, books.approx_frequent_words_at,
+                                 charts.scatter_facets_at, charts.rescale_linear_at])
 def test_the_table_is_read_once(spark, job):
     found = job(spark, data_dir("sf0.001"))
     found.collect()
