@@ -2,7 +2,8 @@
 
 Every byte goes that lies in a string of 100 bytes which also starts earlier:
 in a document with a smaller id, or further ahead in the same one. The first
-occurrence stays.
+occurrence stays. Different texts under one id, or without one, are documents of
+their own, in the order of a hash of their text.
 
 Strings that are equal have the same anchor: of their runs of 24 bytes, the one
 with the smallest hash. Anchors that occur once can't lie in a repeated string
@@ -33,8 +34,10 @@ LENGTH, ANCHOR = 100, 24
 #: Bytes that are scanned at a time; the low bits of a hash make room for a position among them.
 SCAN = 1 << 19
 PLACE_BITS = np.uint64(20)
-SPAN = ["_id", "start", "stop"]
-PIECE = pa.schema([("route", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("stop", pa.int64()),
+#: A document: its id, and a number that tells apart different texts under one id.
+KEY = ["_id", "_twin"]
+SPAN = [*KEY, "start", "stop"]
+PIECE = pa.schema([("route", pa.int64()), ("doc_id", pa.int64()), ("twin", pa.int64()), ("place", pa.int64()), ("stop", pa.int64()),
                    ("near", pa.int32()), ("before", pa.binary()), ("after", pa.binary())])
 #: Pieces whose suffixes are sorted in memory; a larger group spills to disk.
 PIECES = 200_000
@@ -88,7 +91,7 @@ def _find_anchors(length: int):
             if not own:
                 continue
             keys = np.concatenate([a[0] for a in own]).view(np.int64)
-            docs = np.repeat(rows["doc_id"].to_numpy(np.int64), [len(a[0]) for a in own])
+            docs, twins = (np.repeat(rows[c].to_numpy(np.int64), [len(a[0]) for a in own]) for c in ("doc_id", "twin"))
             spot = np.concatenate([_pack(*a[1:]) for a in own])
             # Keys met twice in this batch are known to repeat. One row of each goes
             # on to tell the other batches; the rest are dealt out by document.
@@ -97,7 +100,8 @@ def _find_anchors(length: int):
             again, known = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
             again[order[1:][same]] = True
             known[order[1:][same]] = known[order[:-1][same]] = True
-            yield pd.DataFrame({"route": np.where(again, mix(docs.view(np.uint64) + np.uint64(1)).view(np.int64), keys), "doc_id": docs, "spot": spot | known})
+            home = mix(docs.view(np.uint64) + twins.view(np.uint64) + np.uint64(1)).view(np.int64)
+            yield pd.DataFrame({"route": np.where(again, home, keys), "doc_id": docs, "twin": twins, "spot": spot | known})
     return scan
 
 
@@ -107,29 +111,33 @@ def _keep_repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         if not len(rows):
             continue
-        routes, docs, spots = (rows[c].to_numpy() for c in ("route", "doc_id", "spot"))
+        routes, docs, twins, spots = (rows[c].to_numpy() for c in ("route", "doc_id", "twin", "spot"))
         if waiting is not None:
-            routes, docs, spots = (np.append(w, x) for w, x in zip(waiting, (routes, docs, spots), strict=True))
+            routes, docs, twins, spots = (np.append(w, x) for w, x in zip(waiting, (routes, docs, twins, spots), strict=True))
         same = routes[1:] == routes[:-1]
         spots = spots.copy()
         spots[1:][same] |= 1
         spots[:-1][same] |= 1
-        waiting = routes[-1], docs[-1], spots[-1]
+        waiting = routes[-1], docs[-1], twins[-1], spots[-1]
         keep = (spots[:-1] & 1) == 1
-        yield pd.DataFrame({"doc_id": docs[:-1][keep], "spot": spots[:-1][keep] >> 1})
-    if waiting is not None and waiting[2] & 1:
-        yield pd.DataFrame({"doc_id": [waiting[1]], "spot": [waiting[2] >> 1]})
+        yield pd.DataFrame({"_id": docs[:-1][keep], "_twin": twins[:-1][keep], "spot": spots[:-1][keep] >> 1})
+    if waiting is not None and waiting[3] & 1:
+        yield pd.DataFrame({"_id": [waiting[1]], "_twin": [waiting[2]], "spot": [waiting[3] >> 1]})
 
 
 def _cut_pieces(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()  # documents come in order, so what was seen lies further ahead
+        before = None
         for rows in batches:
             out = []
             if len(seen) > PIECES_SEEN:
                 seen.clear()
-            for doc_id, text, spots in zip(*(rows.column(c) for c in ("_id", "_text", "_spots")), strict=True):
-                doc_id, data, gone = doc_id.as_py(), text.as_buffer().to_pybytes(), []
+            for doc_id, twin, text, spots in zip(*(rows.column(c) for c in (*KEY, "_text", "_spots")), strict=True):
+                key = doc_id.as_py(), twin.as_py()
+                if key == before:  # another copy of the same document
+                    continue
+                before, data, gone = key, text.as_buffer().to_pybytes(), []
                 for spot in np.unique(spots.values.to_numpy()).tolist():
                     place, far, near = spot >> 16, spot >> 8 & 255, spot & 255
                     piece = data[place - far:place - near + length]
@@ -142,8 +150,8 @@ def _cut_pieces(length: int):
                         continue
                     seen.add(mark)
                     out.append((int.from_bytes(hashlib.blake2b(piece[far:far + ANCHOR], digest_size=8).digest(), "little", signed=True),
-                                doc_id, place, 0, near, piece[:far][::-1], piece[far:]))
-                out += [(hash((doc_id, a)), doc_id, a, b, 0, b"", b"") for a, b in gone]
+                                *key, place, 0, near, piece[:far][::-1], piece[far:]))
+                out += [(hash((*key, a)), *key, a, b, 0, b"", b"") for a, b in gone]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * len(PIECE), PIECE.types, strict=True)], schema=PIECE)
     return cut
 
@@ -192,11 +200,11 @@ def _spans(rows: list[pd.DataFrame], length: int, limit: int) -> Iterator[pd.Dat
             common[at + (last is None):at + len(part)] = shared
             last, at = (after[-1:], route[-1]), at + len(part)
         column = lambda name: np.concatenate([r[name].to_numpy(np.int64) for r in rows])
-        doc_id, place, near, route = (column(c) for c in ("doc_id", "place", "near", "route"))
+        doc_id, twin, place, near, route = (column(c) for c in ("doc_id", "twin", "place", "near", "route"))
         reach = np.concatenate([np.array([len(b) for b in r["before"]], np.int64) for r in rows])
-        order = np.lexsort((place, doc_id))
+        order = np.lexsort((place, twin, doc_id))
         age = np.empty(n, np.int64)
-        fresh = np.append(True, (np.diff(doc_id[order]) != 0) | (np.diff(place[order]) != 0))
+        fresh = np.append(True, np.any([np.diff(x[order]) != 0 for x in (doc_id, twin, place)], axis=0))
         age[order] = np.cumsum(fresh)
         group = None if external else np.cumsum(np.append(0, np.diff(route) != 0))
         marks = repeated_suffixes(common, leading, reach, near, age, length, group, None)
@@ -206,7 +214,7 @@ def _spans(rows: list[pd.DataFrame], length: int, limit: int) -> Iterator[pd.Dat
         flags = np.unpackbits(marks[own].view(np.uint8), axis=1, bitorder="little")
         edges = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (piece, low), (_, high) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        yield pd.DataFrame({"_id": doc_id[own[piece]], "start": place[own[piece]] - high + 1, "stop": place[own[piece]] - low + length})
+        yield pd.DataFrame({"_id": doc_id[own[piece]], "_twin": twin[own[piece]], "start": place[own[piece]] - high + 1, "stop": place[own[piece]] - low + length})
 
 
 def _sort_pieces(length: int, limit: int = PIECES):
@@ -215,7 +223,7 @@ def _sort_pieces(length: int, limit: int = PIECES):
         for rows in batches:
             known = rows["stop"].to_numpy() > 0
             if known.any():
-                yield rows[known][["doc_id", "place", "stop"]].set_axis(SPAN, axis=1)
+                yield rows[known][["doc_id", "twin", "place", "stop"]].set_axis(SPAN, axis=1)
             if not known.all():
                 for whole in group.add(rows[~known]):
                     yield from _spans([whole], length, limit)
@@ -225,19 +233,20 @@ def _sort_pieces(length: int, limit: int = PIECES):
 
 
 def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
-    """_id, start and stop (bytes) of text covered by strings of ``length`` bytes that start earlier elsewhere.
+    """_id, _twin, start and stop (bytes) of text covered by strings of ``length`` bytes that start earlier elsewhere.
 
-    ``keyed`` has ``_id`` and ``_text``, without nulls. Spans of a document may
-    overlap. ``length`` is from 40 to 150.
+    ``keyed`` has ``_id``, ``_twin`` and ``_text``, without nulls; rows that share
+    the first two have equal texts. Spans of a document may overlap. ``length`` is
+    from 40 to 150.
     """
-    texts = keyed.select(F.col("_id").alias("doc_id"), F.col("_text").alias("text"))
-    found = (texts.mapInPandas(_find_anchors(length), "route long, doc_id long, spot long")
-             .repartition("route").sortWithinPartitions("route").mapInPandas(_keep_repeated, "doc_id long, spot long"))
-    spots = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("spot").alias("_spots"))
-    pieces = keyed.join(spots, "_id").sortWithinPartitions("_id").mapInArrow(
-        _cut_pieces(length), "route long, doc_id long, place long, stop long, near int, before binary, after binary")
+    texts = keyed.select(F.col("_id").alias("doc_id"), F.col("_twin").alias("twin"), F.col("_text").alias("text"))
+    found = (texts.mapInPandas(_find_anchors(length), "route long, doc_id long, twin long, spot long")
+             .repartition("route").sortWithinPartitions("route").mapInPandas(_keep_repeated, "_id long, _twin long, spot long"))
+    spots = found.groupBy(*KEY).agg(F.collect_list("spot").alias("_spots"))
+    pieces = keyed.join(spots, KEY).sortWithinPartitions(*KEY).mapInArrow(
+        _cut_pieces(length), "route long, doc_id long, twin long, place long, stop long, near int, before binary, after binary")
     return (pieces.repartition("route").sortWithinPartitions("route", "after")
-            .mapInPandas(_sort_pieces(length), "_id long, start long, stop long"))
+            .mapInPandas(_sort_pieces(length), "_id long, _twin long, start long, stop long"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -245,15 +254,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Adds n_bytes, n_removed, n_spans and kept_sha256 (of the remaining bytes),
     replacing columns of these names. ``text`` keeps characters whole: one that
-    is cut stays. A null text counts as empty and stays null. Rows with one
-    doc_id are copies of one document and don't count as repeats of each other.
+    is cut stays. A null text counts as empty and stays null. Rows with
+    equal doc_id (or none) and equal text are copies of one document and don't
+    count as repeats of each other.
     """
-    # Both joins below read the same rows by _id, so the texts are shuffled once.
-    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), plain_text().alias("_text"),
+    # Both joins below read the same rows by KEY, so the texts are shuffled once.
+    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.xxhash64(plain_text()).alias("_twin"), plain_text().alias("_text"),
                         F.struct("doc_id", F.col("text").isNull().alias("_null"), *[F.col(c) for c in docs.columns if c not in ("doc_id", "text")]).alias("_row"))
-    spans = repeated_spans(keyed, length).groupBy("_id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
+    spans = repeated_spans(keyed, length).groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
 
-    done = keyed.join(spans, "_id", "left").mapInArrow(_without_spans, StructType(
+    done = keyed.join(spans, KEY, "left").mapInArrow(_without_spans, StructType(
         [keyed.schema["_row"], *StructType.fromDDL("_text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")]))
     text = F.when(~F.col("_row._null"), F.col("_text")).alias("text")
     added = ("n_bytes", "n_removed", "n_spans", "kept_sha256")

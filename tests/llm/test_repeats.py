@@ -52,6 +52,24 @@ def test_odd_texts(spark):
     assert repeats.remove_repeats(table(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
+    twice, shared, short = words(60), words(40), words(4)
+    lone = [words(50) for _ in range(6)]
+    rows = [(1, twice), (1, twice), (2, short), (2, short), (None, lone[0] + shared), (None, shared + lone[1]), (None, lone[2]), (None, None),
+            (None, lone[3]), (None, lone[3]), (3, lone[4]), (3, lone[5]), (4, lone[4] + lone[2])]
+    result = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = sorted((r.doc_id or 0, r.text or "") for r in result)
+    whole = [(i or 0, t or "") for i, t in rows if t not in (rows[4][1], rows[5][1], rows[12][1])]
+    assert [x for x in left if x in whole] == sorted(whole)
+    cut = [r for r in result if r.n_removed]
+    assert len(result) == len(rows) and len(cut) == 2
+    # The shared passage stays in one of the texts without an id, and the later document loses both of its parts.
+    assert sum(shared in (r.text or "") for r in result) == 1
+    assert {r.doc_id: len(r.text) < 10 for r in cut} == {None: False, 4: True}
+
+
 def test_groups_beyond_memory_give_the_same(spark, monkeypatch):
     rng = np.random.default_rng(6)
     n, length = 300, 12
