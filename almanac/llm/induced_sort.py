@@ -9,8 +9,8 @@ least common prefix between them before. Repeated, this sorts the suffixes at
 every distance from the anchor.
 
 The queue keeps tuples of a piece and its common prefix with the one before. It
-holds blocks of them in memory up to a limit and the others in a temporary file,
-so that a group may be far larger than memory.
+holds blocks of them in memory up to a limit and the others in a temporary file.
+The pieces' own columns stay in memory.
 """
 
 from __future__ import annotations

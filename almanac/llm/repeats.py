@@ -11,6 +11,11 @@ and leave early. Around each of the others a piece of text is cut out that holds
 all strings with this anchor. Spark deals the pieces out by anchor and sorts
 them by the text from the anchor on; induced sorting then gives the order of all
 other suffixes, whose common prefixes tell the repeats.
+
+A phrase that stands in many documents gives a group of pieces that may not fit
+into memory. Such a group is dealt out again by longer runs around the anchor,
+and what is still large after that by whole strings, whose groups only need to be
+read in order.
 """
 
 from __future__ import annotations
@@ -37,10 +42,14 @@ PLACE_BITS = np.uint64(20)
 #: A document: its id, and a number that tells apart different texts under one id.
 KEY = ["_id", "_twin"]
 SPAN = [*KEY, "start", "stop"]
+PIECES_DDL = "route long, doc_id long, twin long, place long, stop long, near int, before binary, after binary"
 PIECE = pa.schema([("route", pa.int64()), ("doc_id", pa.int64()), ("twin", pa.int64()), ("place", pa.int64()), ("stop", pa.int64()),
                    ("near", pa.int32()), ("before", pa.binary()), ("after", pa.binary())])
-#: Pieces whose suffixes are sorted in memory; a larger group spills to disk.
-PIECES = 200_000
+#: Pieces whose suffixes are sorted in memory; a group of over twice as many spills
+#: to disk, and one of LARGE times as many is dealt out again.
+PIECES, LARGE = 200_000, 3
+#: Starts of strings that pieces of a large group are narrowed to.
+STARTS = 10
 #: Pieces that a task remembers, to send equal ones once.
 PIECES_SEEN = 500_000
 
@@ -125,6 +134,10 @@ def _keep_repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"_id": [waiting[1]], "_twin": [waiting[2]], "spot": [waiting[3] >> 1]})
 
 
+def _route(run: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(run, digest_size=8).digest(), "little", signed=True)
+
+
 def _cut_pieces(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()  # documents come in order, so what was seen lies further ahead
@@ -149,9 +162,9 @@ def _cut_pieces(length: int):
                             gone.append([place - far, place - near + length])
                         continue
                     seen.add(mark)
-                    out.append((int.from_bytes(hashlib.blake2b(piece[far:far + ANCHOR], digest_size=8).digest(), "little", signed=True),
+                    out.append((_route(piece[far:far + ANCHOR]),
                                 *key, place, 0, near, piece[:far][::-1], piece[far:]))
-                out += [(hash((*key, a)), *key, a, b, 0, b"", b"") for a, b in gone]
+                out += [(key[1], *key, a, b, 0, b"", b"") for a, b in gone]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * len(PIECE), PIECE.types, strict=True)], schema=PIECE)
     return cut
 
@@ -160,30 +173,90 @@ def _matrix(column: list[bytes], width: int) -> np.ndarray:
     return np.frombuffer(b"".join([x.ljust(width, b"\0") for x in column]), np.uint8).reshape(-1, width)
 
 
+def _known(doc_id: np.ndarray, twin: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pd.DataFrame:
+    """Repeated spans among pieces: rows with a ``stop`` and without text, dealt out by document.
+
+    Spans that touch become one.
+    """
+    order = np.lexsort((start, twin, doc_id))
+    doc_id, twin, start, stop = (x[order] for x in (doc_id, twin, start, stop))
+    document = np.cumsum(np.append(0, (np.diff(doc_id) != 0) | (np.diff(twin) != 0))[:len(order)])
+    # With room for the longest text between documents, one running maximum serves them all.
+    room = document * (int(stop.max(initial=0)) + 1)
+    reached = np.maximum.accumulate(stop + room)
+    head = np.flatnonzero(np.append(True, (start + room)[1:] > reached[:-1])[:len(order)])
+    last = np.append(head[1:], len(order))[:len(head)] - 1
+    return pd.DataFrame({"route": twin[head], "doc_id": doc_id[head], "twin": twin[head], "place": start[head], "stop": (reached - room)[last],
+                         "near": 0, "before": b"", "after": b""})
+
+
+def _later(strings: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Of whole strings in order of text and place: which are the first of their text, and which start later than that."""
+    after, place = strings["after"].to_numpy(), strings[["doc_id", "twin", "place"]].to_numpy(np.int64)
+    first = np.append(True, after[1:] != after[:-1])
+    head = np.maximum.accumulate(np.where(first, np.arange(len(after)), 0))
+    return first, (place != place[head]).any(axis=1)
+
+
+def _narrowed(rows: pd.DataFrame, length: int, starts: int) -> Iterator[pd.DataFrame]:
+    """Pieces divided so that each holds at most ``starts`` strings, routed by the run that these have in common.
+
+    Equal strings have their anchor at the same distance, so they stay together.
+    Of single strings only the first of each text goes on; the others are known
+    to repeat.
+    """
+    out = []
+    for doc_id, twin, place, near, before, after in zip(*(rows[c].tolist() for c in ("doc_id", "twin", "place", "near", "before", "after")), strict=True):
+        reach, text = len(before), before[::-1] + after
+        for low in range(near - near % starts, reach + 1, starts):
+            at, far, close = reach - low, min(reach, low + starts - 1), max(near, low)
+            out.append((_route(text[at:at + length - starts + 1]), doc_id, twin, place - low, 0, close - low,
+                        text[reach - far:at][::-1], text[at:reach - close + length]))
+    found = pd.DataFrame(out, columns=PIECE.names)
+    if starts == 1:
+        found = found.sort_values(["after", "doc_id", "twin", "place"], ignore_index=True)
+        first, later = _later(found)
+        doc_id, twin, place = (found[c].to_numpy(np.int64)[later] for c in ("doc_id", "twin", "place"))
+        yield _known(doc_id, twin, place, place + length)
+        found = found[first]
+    yield found
+
+
 class _Group:
     """Pieces in the order of their anchors and following text, collected until whole groups are at hand.
 
-    The rows of one group are held in memory; what sorting them adds beyond
-    ``PIECES`` goes to temporary files.
+    ``add`` gives whole groups, and whether they are to be dealt out again. Of a
+    group with more than LARGE times ``limit`` pieces no more than that is held.
     """
 
-    def __init__(self, length: int, limit: int):
-        self.length, self.limit = length, limit
+    def __init__(self, limit: int):
+        self.limit = limit
         self.rows: list[pd.DataFrame] = []
-        self.size = 0
-
-    def add(self, rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        self.size, self.large = 0, None
+
+    def add(self, rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, bool]]:
+        if self.large is not None:  # the group that is being dealt out goes on
+            end = int(np.searchsorted(rows["route"].to_numpy(), self.large, "right"))
+            if end:
+                yield rows.iloc[:end], True
+            if end == len(rows):
+                return
+            rows, self.large = rows.iloc[end:], None
         self.rows.append(rows)
         self.size += len(rows)
         if self.size >= self.limit and self.rows[0]["route"].iat[0] != rows["route"].iat[-1]:
             held = pd.concat(self.rows, ignore_index=True)
             cut = int(np.searchsorted(held["route"].to_numpy(), held["route"].iat[-1]))
             self.rows, self.size = [held.iloc[cut:]], len(held) - cut
-            yield held.iloc[:cut]
+            yield held.iloc[:cut], False
+        if self.size > LARGE * self.limit:  # all of one group
+            self.large, held, self.rows, self.size = rows["route"].iat[-1], self.rows, [], 0
+            for part in held:
+                yield part, True
 
 
 def _spans(rows: list[pd.DataFrame], length: int, limit: int) -> Iterator[pd.DataFrame]:
-    """Repeated spans of whole groups of pieces."""
+    """Repeated spans of whole groups of pieces, as rows among pieces."""
     n, width = sum(map(len, rows)), length - ANCHOR + 1
     with tempfile.TemporaryFile() as file:
         external = n > 2 * limit
@@ -214,25 +287,44 @@ def _spans(rows: list[pd.DataFrame], length: int, limit: int) -> Iterator[pd.Dat
         flags = np.unpackbits(marks[own].view(np.uint8), axis=1, bitorder="little")
         edges = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (piece, low), (_, high) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        yield pd.DataFrame({"_id": doc_id[own[piece]], "_twin": twin[own[piece]], "start": place[own[piece]] - high + 1, "stop": place[own[piece]] - low + length})
+        at_piece = own[piece]
+        yield _known(doc_id[at_piece], twin[at_piece], place[at_piece] - high + 1, place[at_piece] - low + length)
 
 
-def _sort_pieces(length: int, limit: int = PIECES):
+def _sort_pieces(length: int, starts: int, limit: int = PIECES):
+    """Spans of the groups that fit into memory; pieces of the others, narrowed to ``starts`` strings."""
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = _Group(length, limit)
+        group = _Group(limit)
         for rows in batches:
             known = rows["stop"].to_numpy() > 0
             if known.any():
-                yield rows[known][["doc_id", "twin", "place", "stop"]].set_axis(SPAN, axis=1)
+                yield _known(*(rows[c].to_numpy()[known] for c in ("doc_id", "twin", "place", "stop")))
             if not known.all():
-                for whole in group.add(rows[~known]):
-                    yield from _spans([whole], length, limit)
+                for whole, large in group.add(rows[~known]):
+                    yield from _narrowed(whole, length, starts) if large else _spans([whole], length, limit)
         if group.size:
             yield from _spans(group.rows, length, limit)
     return sort
 
 
-def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
+def _compare_strings(length: int):
+    """Spans of whole strings that come in order of text and place, and those known before."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        head = None  # the first string with the text that came last
+        for rows in batches:
+            known = rows["stop"].to_numpy() > 0
+            if known.any():
+                yield rows[known][["doc_id", "twin", "place", "stop"]].set_axis(SPAN, axis=1)
+            if not known.all():
+                strings = pd.concat([head, rows[~known]], ignore_index=True)
+                first, later = _later(strings)
+                head = strings.iloc[[np.flatnonzero(first)[-1]]]
+                found = strings[later]
+                yield found.assign(stop=found["place"] + length)[["doc_id", "twin", "place", "stop"]].set_axis(SPAN, axis=1)
+    return compare
+
+
+def repeated_spans(keyed: DataFrame, length: int = LENGTH, limit: int = PIECES) -> DataFrame:
     """_id, _twin, start and stop (bytes) of text covered by strings of ``length`` bytes that start earlier elsewhere.
 
     ``keyed`` has ``_id``, ``_twin`` and ``_text``, without nulls; rows that share
@@ -244,24 +336,28 @@ def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
              .repartition("route").sortWithinPartitions("route").mapInPandas(_keep_repeated, "_id long, _twin long, spot long"))
     spots = found.groupBy(*KEY).agg(F.collect_list("spot").alias("_spots"))
     pieces = keyed.join(spots, KEY).sortWithinPartitions(*KEY).mapInArrow(
-        _cut_pieces(length), "route long, doc_id long, twin long, place long, stop long, near int, before binary, after binary")
-    return (pieces.repartition("route").sortWithinPartitions("route", "after")
-            .mapInPandas(_sort_pieces(length), "_id long, _twin long, start long, stop long"))
+        _cut_pieces(length), PIECES_DDL)
+    for starts in (STARTS, 1):
+        pieces = (pieces.repartition("route").sortWithinPartitions("route", "after")
+                  .mapInPandas(_sort_pieces(length, starts, limit), PIECES_DDL))
+    return (pieces.repartition("route").sortWithinPartitions("route", "after", "doc_id", "twin", "place")
+            .mapInPandas(_compare_strings(length), "_id long, _twin long, start long, stop long"))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, limit: int = PIECES) -> DataFrame:
     """``docs`` with the repeated bytes taken out of ``text``.
 
     Adds n_bytes, n_removed, n_spans and kept_sha256 (of the remaining bytes),
     replacing columns of these names. ``text`` keeps characters whole: one that
     is cut stays. A null text counts as empty and stays null. Rows with
     equal doc_id (or none) and equal text are copies of one document and don't
-    count as repeats of each other.
+    count as repeats of each other. A task sorts about ``limit`` pieces of text at
+    a time in memory.
     """
     # Both joins below read the same rows by KEY, so the texts are shuffled once.
     keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.xxhash64(plain_text()).alias("_twin"), plain_text().alias("_text"),
                         F.struct("doc_id", F.col("text").isNull().alias("_null"), *[F.col(c) for c in docs.columns if c not in ("doc_id", "text")]).alias("_row"))
-    spans = repeated_spans(keyed, length).groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
+    spans = repeated_spans(keyed, length, limit).groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
 
     done = keyed.join(spans, KEY, "left").mapInArrow(_without_spans, StructType(
         [keyed.schema["_row"], *StructType.fromDDL("_text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")]))

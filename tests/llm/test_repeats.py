@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 
 from almanac.llm import induced_sort, repeats
 from tests.conftest import data_dir
@@ -70,6 +71,27 @@ def test_repeated_rows_and_missing_ids(spark):
     assert {r.doc_id: len(r.text) < 10 for r in cut} == {None: False, 4: True}
 
 
+def test_large_groups_are_dealt_out_again(spark):
+    rng = random.Random(7)
+    words = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
+    phrase, passage = "Licensed to everyone under the terms below. ", words(30)
+    texts = [*odd_texts(), *[words(30) + phrase + words(30) for _ in range(60)], *[words(9) + passage + words(rng.randrange(9)) for _ in range(60)]]
+    for limit in (2, 15):
+        assert found(repeats.remove_repeats(table(spark, texts), limit=limit)) == brute(dict(enumerate(texts)))
+
+
+def test_a_task_holds_few_pieces_of_a_large_group(monkeypatch):
+    held = []
+    monkeypatch.setattr(repeats, "_spans", lambda rows, *_: held.append(sum(map(len, rows))) or iter(()))
+    text = "".join(chr(97 + i % 26) for i in range(176)).encode()
+    rows = lambda route, n, at: pd.DataFrame({"route": route, "doc_id": range(at, at + n), "twin": 0, "place": 76, "stop": 0, "near": 0,
+                                              "before": text[:76][::-1], "after": text[76:]})
+    batches = [rows(1, 5, 0), *[rows(2, 10, at) for at in range(0, 1000, 10)], pd.concat([rows(2, 3, 1000), rows(3, 7, 0)])]
+    out = pd.concat(repeats._sort_pieces(100, 10, limit=20)(iter(batches)))
+    assert sum(held) == 12 and max(held) <= 70
+    assert len(out) == 1003 * 8 and out["doc_id"].nunique() == 1003 and out["route"].nunique() == 8
+
+
 def test_groups_beyond_memory_give_the_same(spark, monkeypatch):
     rng = np.random.default_rng(6)
     n, length = 300, 12
