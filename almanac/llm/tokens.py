@@ -60,7 +60,8 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,")
-        if stem.isalpha() and max(stem) < "ɐ" and stem != word:
+        # Lower case can end a stem with a mark (that of U+0130), which joins the punctuation behind it.
+        if stem != word and stem.isalpha() and max(stem) < "ɐ" and stem.lower().isalpha():
             ids = self[stem] + self[word[len(stem):]]
         elif word.isalpha() and max(word) < "Ā":
             lower = word.lower()

@@ -12,7 +12,7 @@ from tests.llm.rows import given, table
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = ["", " \n\t ", "It's THE end.,., x!!y 12ab", "a\x1cb \x1d c", "é ́ ÀÉ, straße. ΑΣ σ", "<|endoftext|>a <|ENDOFTEXT|>",
-       "don't 'S 'll x'S", " a b\u0085c", "word" * 500, "🙂🙂 𝔘x, ...", "ǅa. K"]
+       "don't 'S 'll x'S", " a b\u0085c", "word" * 500, "🙂🙂 𝔘x, ...", "ǅa. K", "TARİHİ. TARİHİ, İ., İSTANBUL."]
 
 
 @pytest.fixture(scope="module")
