@@ -45,7 +45,12 @@ ACCESS = Rule("access", r"AKIA[A-Z0-9]+", least=20)
 # A maximal run of at least 24 digits is the same match as a run of any length
 # that is dropped when shorter, without a match for every "a" in a text.
 HEX = Rule("hex", r"[0-9a-f]{24,}", least=24)
-PEM = Rule("pem", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----")
+# A key goes through its END line or, where that is missing, to the end of the header
+# and base64 lines. Line breaks may be escaped. Possessive loops need no stack.
+PEM = Rule("pem", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+                  r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+                  r"|(?:(?:\s|\\[nr])++(?:[A-Za-z-]++:[^\r\n]*+|[A-Za-z0-9+/=]{20,}+|[A-Za-z0-9+/=]++(?=\s*+\z|[ \t]*+[\r\n])))*+)",
+           version=2)
 BASE_RULES = (ASSIGN, ACCESS, HEX)
 ALL_RULES = (*BASE_RULES, PEM)
 
