@@ -36,14 +36,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of documents with similar five-word shingles."""
-    groups = stored(near_copies.near_copies(docs), "near-copies")
-    copies = groups.filter("not kept").select("doc_id")
+    """Keep the smallest doc_id of each group of documents with similar five-word shingles.
+
+    Different texts under one doc_id, or without one, are documents of their own
+    and come after those with an id to themselves. Of rows that repeat both, one stays.
+    """
+    shared = docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select("doc_id", F.lit(True).alias("_shared"))
+    if not shared.isEmpty():
+        own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+        docs = docs.join(shared.filter("doc_id is not null"), "doc_id", "left").withColumn(
+            "_key", F.when(F.col("doc_id").isNull() | F.col("_shared"), own).otherwise(F.col("doc_id")))
+        docs = stored(docs.dropDuplicates(["_key"]).select("_key", *COLUMNS), "keyed")
+    else:
+        docs = docs.withColumn("_key", F.col("doc_id"))
+    groups = stored(near_copies.near_copies(docs.select(F.col("_key").alias("doc_id"), "text")), "near-copies")
+    copies = groups.filter("not kept").select(F.col("doc_id").alias("_key"))
     if copies.count() <= near_copies.BROADCAST_IDS:
         copies = F.broadcast(copies)
-    if not groups.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").isEmpty():
-        docs = docs.dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    return docs.join(copies, "_key", "left_anti").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

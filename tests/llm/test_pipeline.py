@@ -27,6 +27,17 @@ def test_each_stage_acts_and_leaves_clean_texts(spark):
     assert "[SECRET]" in kept[3][7].text and kept[3][0].text == texts[0][0]
 
 
+def test_repeated_and_missing_ids_lose_no_texts(spark):
+    rng = random.Random(9)
+    make = lambda: " ".join(f"w{rng.randrange(9999)}" for _ in range(30))
+    one, other, *lone = [make() for _ in range(6)]
+    rows = [(1, one), (1, one), (1, other), *[(None, t) for t in lone], (2, make()), (0, other + " end")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = pipeline.drop_near_copies(spark, docs, "")
+    # Of the near copies under 0 and 1, that with an id to itself stays; the other text under 1 isn't touched.
+    assert sorted(r.text for r in left.collect()) == sorted({t for _, t in rows} - {other})
+
+
 def test_run_on_given_documents(spark):
     rows = pipeline.run(spark, data_dir("sf0.001"))
     assert rows.count() > 100 and rows.filter("size(ids) <> length").count() == 0
