@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almanac.session import new_folder
+from almanac.sinks.tables import read_current, write_table
 from almanac.sources.books import book_tokens
 from almanac.sources.tables import read_table
 
@@ -157,3 +159,50 @@ def approx_frequent_words(tokens: DataFrame, support: float = 0.001) -> DataFram
 
 def approx_frequent_words_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_frequent_words(_tokens(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Search index
+# ---------------------------------------------------------------------------
+
+#: Folders of a stored index; a word lies in the one that its hash names.
+INDEX_PARTS = 64
+
+
+def _index_part(word) -> F.Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_PARTS)).cast("int")
+
+
+def book_search_index(tokens: DataFrame) -> DataFrame:
+    """For every word and book, the numbers of the lines that hold the word, ascending and each once."""
+    lines = tokens.groupBy("word", "book").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
+    return lines.select("word", "book", F.size("lines").cast("bigint").alias("n_lines"), "lines")
+
+
+def write_search_index(index: DataFrame, path: str) -> int:
+    """Store an index so that one word can be looked up alone.
+
+    Folders are named by the word's hash, and inside them rows lie in the order of
+    words. A lookup opens one folder and skips the row groups of other words. A
+    frequent word's books may spread over several files.
+    """
+    ranged = index.withColumn("part", _index_part("word")).repartitionByRange("part", "word", "book")
+    return write_table(ranged.sortWithinPartitions("part", "word", "book"), path, ["part"])
+
+
+def find_word(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """``book, n_lines, lines`` of a word, in any case, from a stored index."""
+    wanted = F.lower(F.lit(word))
+    part = spark.range(1).select(_index_part(wanted)).first()[0]
+    return read_current(spark, path).where((F.col("part") == part) & (F.col("word") == wanted)).select("book", "n_lines", "lines")
+
+
+def book_search_index_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The index of all books, written to the shared work folder and read from there."""
+    path = new_folder(spark, "search-index")
+    write_search_index(book_search_index(_tokens(spark, base_dir)), path)
+    return read_current(spark, path).select("word", "book", "n_lines", "lines")
+
+
+BOOK_SEARCH_INDEX_SQL = "WITH " + TOKENS_SQL + """
+SELECT word, book, count(DISTINCT line_no) AS n_lines, list_sort(list(DISTINCT line_no)) AS lines FROM tokens GROUP BY word, book"""

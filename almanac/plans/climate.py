@@ -883,3 +883,103 @@ def approx_tmax_quantiles(current: DataFrame, accuracy: int = 1_000) -> DataFram
 
 def approx_tmax_quantiles_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_tmax_quantiles(_current(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Elements side by side, humid heat and dry spells
+# ---------------------------------------------------------------------------
+
+def newest_by_day(valid: DataFrame, elements: dict[str, str]) -> DataFrame:
+    """``station_id, day`` and one column per element with its current value, null where there is none.
+
+    ``elements`` maps element codes to column names. The rule is that of
+    ``latest_readings``, but all elements of a day are picked in one aggregate, so
+    re-sent rows and the turn to columns cost a single shuffle.
+    """
+    newest = F.struct("received_at", "value")
+    picked = (valid.where(F.col("element").isin(*elements)).groupBy("station_id", "day")
+              .agg(*[F.max(F.when(F.col("element") == code, newest)).alias(name) for code, name in elements.items()]))
+    return picked.select("station_id", "day", *[F.col(f"{name}.value").alias(name) for name in elements.values()])
+
+
+DAY_TABLE_ELEMENTS = {"TMAX": "tmax_c", "TMIN": "tmin_c", "PRCP": "prcp_mm", "SNOW": "snow_mm", "SNWD": "depth_mm"}
+TENTHS = ("tmax_c", "tmin_c", "prcp_mm")
+
+
+def station_day_table(valid: DataFrame) -> DataFrame:
+    """Per station and day: high and low (°C), rain, new snow and snow depth (mm); null where not reported."""
+    days = newest_by_day(valid, DAY_TABLE_ELEMENTS)
+    return days.withColumns({c: F.col(c) / 10 for c in TENTHS})
+
+
+def station_day_table_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """See ``sinks.tables.write_station_days`` for the written form."""
+    return station_day_table(valid_readings(read_table(spark, base_dir, "readings")))
+
+
+STATION_DAY_TABLE_SQL = "WITH " + LATEST_READINGS_SQL + """
+SELECT station_id, day, max(value) FILTER (WHERE element = 'TMAX') / 10 AS tmax_c, max(value) FILTER (WHERE element = 'TMIN') / 10 AS tmin_c,
+       max(value) FILTER (WHERE element = 'PRCP') / 10 AS prcp_mm, max(value) FILTER (WHERE element = 'SNOW') AS snow_mm,
+       max(value) FILTER (WHERE element = 'SNWD') AS depth_mm
+FROM latest WHERE element IN ('TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD') GROUP BY station_id, day"""
+
+
+def heat_index(high, dew_point):
+    """Apparent temperature (°F) by the Rothfusz regression, from °C; null below 80 °F, where it isn't defined."""
+    t = high * 1.8 + 32
+    vapour = lambda c: F.exp(c * 17.625 / (c + 243.04))
+    r = F.least(vapour(dew_point) / vapour(high) * 100, F.lit(100.0))
+    # Coefficients of 1, T, R, TR, T^2, R^2, T^2 R, T R^2 and T^2 R^2.
+    return F.when(t >= 80, t * 2.04901523 - 42.379 + r * 10.14333127 - t * r * 0.22475541 - t * t * 0.00683783 - r * r * 0.05481717
+                  + t * t * r * 0.00122874 + t * r * r * 0.00085282 - t * t * r * r * 0.00000199)
+
+
+def station_heat_index_days(readings: DataFrame, dew_points: DataFrame, hot: float = 90.0) -> DataFrame:
+    """Per station and year: days with a high and a dew point, and those with a heat index of ``hot`` °F or more.
+
+    Dew points arrive as a feed of their own in the form of readings and pass the
+    same validation and newest-arrival rule. Both feeds meet in one aggregate by
+    station and day instead of a join.
+    """
+    feeds = (readings.where(F.col("element") == "TMAX")).unionByName(dew_points.where(F.col("element") == "ADPT"))
+    days = newest_by_day(valid_readings(feeds), {"TMAX": "high", "ADPT": "dew"}).where("high is not null and dew is not null")
+    return (days.groupBy("station_id", F.year("day").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_days"), F.count_if(heat_index(F.col("high") / 10, F.col("dew") / 10) >= hot).alias("heat_days")))
+
+
+def station_heat_index_days_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_heat_index_days(read_table(spark, base_dir, "readings"), read_table(spark, base_dir, "dew_points"))
+
+
+STATION_HEAT_INDEX_DAYS_SQL = "WITH highs AS (WITH " + LATEST_READINGS_SQL + """ SELECT * FROM latest WHERE element = 'TMAX'),
+dews AS (WITH """ + LATEST_READINGS_SQL.replace("FROM readings", "FROM dew_points") + """ SELECT * FROM latest WHERE element = 'ADPT'),
+days AS (SELECT h.station_id, h.day, 1.8 * (h.value / 10) + 32 AS t, least(100, 100 * exp(17.625 * (d.value / 10) / (243.04 + d.value / 10))
+                / exp(17.625 * (h.value / 10) / (243.04 + h.value / 10))) AS r
+         FROM highs h JOIN dews d ON h.station_id = d.station_id AND h.day = d.day)
+SELECT station_id, CAST(year(day) AS INTEGER) AS year, count(*) AS n_days,
+       count(*) FILTER (WHERE t >= 80 AND -42.379 + 2.04901523 * t + 10.14333127 * r - 0.22475541 * t * r - 0.00683783 * t * t
+         - 0.05481717 * r * r + 0.00122874 * t * t * r + 0.00085282 * t * r * r - 0.00000199 * t * t * r * r >= 90) AS heat_days
+FROM days GROUP BY station_id, year(day)"""
+
+
+def station_dry_spells(current: DataFrame) -> DataFrame:
+    """Per station, runs of consecutive days reported without measurable precipitation.
+
+    A day without a report ends a run like a wet day, as it may have been one.
+    Consecutive days share the difference between their date and their place among
+    the station's dry days.
+    """
+    dry = current.where((F.col("element") == "PRCP") & (F.col("value") <= 0))
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    return (dry.select("station_id", "day", (day_number("day") - place).alias("_run")).groupBy("station_id", "_run")
+            .agg(F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count(F.lit(1)).cast("int").alias("n_days")).drop("_run"))
+
+
+def station_dry_spells_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_dry_spells(_current(spark, base_dir))
+
+
+STATION_DRY_SPELLS_SQL = "WITH " + LATEST_READINGS_SQL + """,
+dry AS (SELECT station_id, day, date_diff('day', DATE '1970-01-01', day) - row_number() OVER (PARTITION BY station_id ORDER BY day) AS run
+        FROM latest WHERE element = 'PRCP' AND value <= 0)
+SELECT station_id, min(day) AS start_day, max(day) AS end_day, CAST(count(*) AS INTEGER) AS n_days FROM dry GROUP BY station_id, run"""

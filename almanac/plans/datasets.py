@@ -230,13 +230,25 @@ def bin_bounds_from_centres(elements: DataFrame) -> DataFrame:
 
 
 def bin_bounds_from_edges(elements: DataFrame) -> DataFrame:
-    """Bin bounds from each set's ordered edges x[0]: n edges bound n - 1 bins."""
+    """Bin bounds from each set's edges x[0] in row order: n edges bound n - 1 bins, and at least two bins make a set."""
     edges = elements.select("set_id", "row_idx", F.get("x", 0).alias("lo"))
     edges = sequence_neighbours(edges, ["set_id"], "row_idx", lead_cols=["lo", "row_idx"])
-    return (edges.where(F.col("next_row_idx").isNotNull())
+    bins = edges.where(F.col("next_row_idx").isNotNull())
+    several = bins.groupBy(F.col("set_id").alias("_s")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return (bins.join(several, bins["set_id"] == several["_s"], "left_semi")
             .select("set_id", "row_idx", "lo", F.col("next_lo").alias("hi")))
 
 
+def bin_bounds_from_edges_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bin_bounds_from_edges(_elements(spark, base_dir))
+
+
+BIN_BOUNDS_FROM_EDGES_SQL = """
+WITH e AS (SELECT set_id, row_idx, x[1] AS lo, lead(x[1]) OVER w AS hi, row_number() OVER w AS nth, count(*) OVER (PARTITION BY set_id) AS n
+           FROM data_elements WINDOW w AS (PARTITION BY set_id ORDER BY row_idx))
+SELECT set_id, row_idx, lo, hi FROM e WHERE nth < n AND n >= 3"""
+
+
 def bin_bounds_from_centres_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return bin_bounds_from_centres(_elements(spark, base_dir))
 
@@ -327,3 +339,43 @@ rows AS (
   FROM bins)
 SELECT layer, x0, x1, y0, y1, min(x0) OVER () AS x_min, max(x1) OVER () AS x_max FROM rows"""
 
+
+def bar_and_bin_extents(elements: DataFrame) -> DataFrame:
+    """Data range of each set drawn as grouped bars, as stacked bars and as a stacked histogram.
+
+    Grouped bars reach to their single values, stacked ones to the row's total. In a
+    histogram x[0] is the bin's centre and the later positions are its heights. Null
+    and NaN values don't count, nor do totals that contain one. Ranges are the
+    data's own and don't start at 0.
+    """
+    total = lambda values: F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, v: a + v))
+    number = lambda c: F.when(~F.isnan(c), F.col(c))
+    single = F.filter("x", lambda v: ~F.isnan(v))
+    rows = elements.select("set_id", F.array_min(single).alias("least"), F.array_max(single).alias("most"), total(F.col("x")).alias("all"),
+                           total(F.slice("x", 2, F.greatest(F.size("x") - 1, F.lit(0)))).alias("heights"))
+    ranges = rows.groupBy("set_id").agg(F.min("least").alias("g0"), F.max("most").alias("g1"), F.min(number("all")).alias("s0"), F.max(number("all")).alias("s1"),
+                                        F.min(number("heights")).alias("b0"), F.max(number("heights")).alias("b1"))
+    sides = bin_bounds_from_centres(elements).groupBy(F.col("set_id").alias("_s")).agg(
+        F.min_by("lo", "row_idx").alias("x0"), F.max_by("hi", "row_idx").alias("x1"))
+    none = F.lit(None).cast("double")
+    kind = lambda name, *c: F.struct(F.lit(name).alias("kind"), *[v.alias(n) for n, v in zip(("x_min", "x_max", "y_min", "y_max"), c, strict=True)])
+    kinds = F.array(kind("grouped", none, none, F.col("g0"), F.col("g1")), kind("stacked", none, none, F.col("s0"), F.col("s1")),
+                    kind("bins", F.col("x0"), F.col("x1"), F.col("b0"), F.col("b1")))
+    return ranges.join(sides, ranges["set_id"] == sides["_s"], "left").select("set_id", F.inline(kinds))
+
+
+def bar_and_bin_extents_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bar_and_bin_extents(_elements(spark, base_dir))
+
+
+BAR_AND_BIN_EXTENTS_SQL = "WITH bounds AS (" + BIN_BOUNDS_FROM_CENTRES_SQL + """),
+sides AS (SELECT set_id, arg_min_null(lo, row_idx) AS x_min, arg_max_null(hi, row_idx) AS x_max FROM bounds GROUP BY set_id),
+single AS (SELECT set_id, unnest(x) AS v FROM data_elements),
+totals AS (SELECT set_id, CASE WHEN len(x) > 0 AND len(list_filter(x, lambda v: v IS NULL)) = 0 THEN list_sum(x) END AS t,
+                  CASE WHEN len(x) > 1 AND len(list_filter(x[2:], lambda v: v IS NULL)) = 0 THEN list_sum(x[2:]) END AS h FROM data_elements),
+s AS (SELECT set_id, min(t) FILTER (WHERE NOT isnan(t)) AS t0, max(t) FILTER (WHERE NOT isnan(t)) AS t1,
+             min(h) FILTER (WHERE NOT isnan(h)) AS h0, max(h) FILTER (WHERE NOT isnan(h)) AS h1 FROM totals GROUP BY set_id),
+g AS (SELECT set_id, min(v) AS v0, max(v) AS v1 FROM single WHERE NOT isnan(v) GROUP BY set_id)
+SELECT set_id, 'grouped' AS kind, NULL::DOUBLE AS x_min, NULL::DOUBLE AS x_max, v0 AS y_min, v1 AS y_max FROM s LEFT JOIN g USING (set_id)
+UNION ALL SELECT set_id, 'stacked', NULL, NULL, t0, t1 FROM s
+UNION ALL SELECT set_id, 'bins', x_min, x_max, h0, h1 FROM s LEFT JOIN sides USING (set_id)"""

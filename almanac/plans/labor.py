@@ -23,10 +23,8 @@ from almanac.operators.containment import containment_join
 from almanac.operators.histogram import grouped_histogram
 from almanac.operators.latest import keep_latest
 from almanac.operators.trends import linear_trend
-from almanac.sources.labor import (EMPLOYED_MEASURE, LABOR_FORCE_MEASURE, RATE_MEASURE,
-                                   UNEMPLOYED_MEASURE, parse_labor_series, parse_labor_values,
-                                   postal_places,
-                                   rate_rows)
+from almanac.sources.labor import (EMPLOYED_MEASURE, LABOR_FORCE_MEASURE, RATE_MEASURE, UNEMPLOYED_MEASURE, VALUE_FILE_COLUMNS,
+                                   parse_labor_series, parse_labor_values, postal_places, rate_rows, read_tab_file)
 from almanac.sources.tables import read_table
 
 MONTHS = [f"M{m:02d}" for m in range(1, 13)]
@@ -140,10 +138,11 @@ def peak_unemployment_decade(labor_rows: DataFrame, series: DataFrame,
     """
     decade = F.floor(F.col("year") / 10).cast("int")
     means = (_known_rates(labor_rows).groupBy("id", decade.alias("d"))
-             .agg(F.avg("value").alias("avg_rate"),
-                  # exact sums, so that the order of the rows can't part equal means
-                  (F.sum(F.col("value").cast("decimal(18,6)")) / F.count("value")).alias("exact")))
-    best = (means.groupBy("id").agg(F.max(F.struct("exact", (-F.col("d")).alias("nd"), "avg_rate"))
+             .agg(F.avg("value").alias("avg_rate")))
+    # Twelve digits, so that the order in which values were added up can't part equal means.
+    unit = F.pow(F.lit(10.0), F.floor(F.log10(F.abs("avg_rate"))) - 11)
+    means = means.withColumn("even", F.when(F.col("avg_rate") == 0, 0.0).otherwise(F.rint(F.col("avg_rate") / unit) * unit))
+    best = (means.groupBy("id").agg(F.max(F.struct("even", (-F.col("d")).alias("nd"), "avg_rate"))
                                     .alias("b"))
             .select("id", F.col("b.avg_rate").alias("avg_rate"),
                     (-F.col("b.nd")).alias("d")))
@@ -673,3 +672,73 @@ def county_rate_seasonality(current_rates: DataFrame, series_raw: DataFrame) ->
 def county_rate_seasonality_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return county_rate_seasonality(_current_rates(spark, base_dir),
                                    read_table(spark, base_dir, "labor_series"))
+
+
+# ---------------------------------------------------------------------------
+# Seasonal adjustment, and values beside their series
+# ---------------------------------------------------------------------------
+
+def seasonally_adjusted_rates(current_rates: DataFrame) -> DataFrame:
+    """Monthly rates with their trend and without the pattern that repeats every year.
+
+    The trend is the mean of the thirteen months around a month, the two outer ones
+    counting half; it needs all of them. What a calendar month departs from the
+    trend on average is its seasonal part, shifted so that a year's parts add up to 0.
+    Every step looks at one series only, which has twelve rows a year.
+    """
+    months = current_rates.where(F.col("period").isin(MONTHS) & F.col("value").isNotNull()).select(
+        "id", "year", F.substring("period", 2, 2).cast("int").alias("month"), F.col("value").alias("rate"))
+    around = Window.partitionBy("id").orderBy(F.col("year").cast("bigint") * 12 + F.col("month")).rangeBetween(-6, 6)
+    ends = F.first("rate").over(around) + F.last("rate").over(around)
+    trend = F.when(F.count("rate").over(around) == 13, (F.sum("rate").over(around) - ends / 2) / 12)
+    months = months.withColumn("trend", trend)
+    same = Window.partitionBy("id", "month")
+    months = months.withColumns({"_part": F.avg(F.col("rate") - F.col("trend")).over(same),
+                                 "_nth": F.row_number().over(same.orderBy("year"))})
+    series, once = Window.partitionBy("id"), F.when(F.col("_nth") == 1, F.col("_part"))
+    level = F.when(F.count(once).over(series) == 12, F.avg(once).over(series))
+    return (months.withColumn("seasonal", F.col("_part") - level)
+            .select("id", "year", "month", "rate", "trend", "seasonal", (F.col("rate") - F.col("seasonal")).alias("adjusted")))
+
+
+def seasonally_adjusted_rates_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonally_adjusted_rates(_current_rates(spark, base_dir))
+
+
+SEASONALLY_ADJUSTED_RATES_SQL = "WITH " + CURRENT_VALUES_SQL + """,
+m AS (SELECT id, year, CAST(substr(period, 2) AS INTEGER) AS month, year * 12 + CAST(substr(period, 2) AS INTEGER) AS at, value AS rate
+      FROM current_values WHERE ends_with(id, '03') AND value IS NOT NULL AND regexp_full_match(period, 'M(0[1-9]|1[0-2])')),
+t AS (SELECT a.id, a.year, a.month, a.rate,
+             CASE WHEN count(b.rate) = 13 THEN sum(b.rate * CASE WHEN abs(b.at - a.at) = 6 THEN 0.5 ELSE 1 END) / 12 END AS trend
+      FROM m a JOIN m b ON a.id = b.id AND b.at BETWEEN a.at - 6 AND a.at + 6 GROUP BY ALL),
+p AS (SELECT id, month, avg(rate - trend) AS part FROM t WHERE trend IS NOT NULL GROUP BY id, month),
+l AS (SELECT id, avg(part) AS level FROM p GROUP BY id HAVING count(*) = 12)
+SELECT t.id, t.year, t.month, t.rate, t.trend, part - level AS seasonal, t.rate - (part - level) AS adjusted
+FROM t LEFT JOIN l ON t.id = l.id LEFT JOIN p ON p.id = l.id AND p.month = t.month"""
+
+
+def labor_values_with_series(labor_rows: DataFrame, series: DataFrame) -> DataFrame:
+    """Every rate value beside its series, each kept whole as a nested record: ``data`` and ``series``."""
+    values = rate_rows(labor_rows).select(F.struct("id", "year", "period", "value").alias("data"))
+    named = series.select(F.struct("sid", "area", "measure_code", "title").alias("series"))
+    return values.join(named, F.col("data.id") == F.col("series.sid"))
+
+
+def labor_values_with_series_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return labor_values_with_series(_values(spark, base_dir), _series(spark, base_dir))
+
+
+LABOR_VALUES_WITH_SERIES_SQL = "WITH " + LABOR_ROWS_SQL + "," + SERIES_SQL + """
+SELECT {'id': id, 'year': year, 'period': period, 'value': value} AS data,
+       {'sid': sid, 'area': area, 'measure_code': measure_code, 'title': title} AS series
+FROM labor_rows JOIN series ON id = sid WHERE ends_with(id, '03')"""
+
+
+def rates_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """``id, year, period, value`` of the rate series in tab-separated value files.
+
+    Fields are taken by position and the first line of each file is its header,
+    whatever it says. Quotes are ordinary characters and an empty field is null.
+    """
+    rows = read_tab_file(spark, path, VALUE_FILE_COLUMNS[:4], header_marker=None, trim_fields=False)
+    return rate_rows(parse_labor_values(rows.withColumn("footnote_codes", F.lit(None).cast("string")))).select("id", "year", "period", "value")

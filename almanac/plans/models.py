@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.plans.climate import daily_highs_and_lows, readings_upsert_latest, station_monthly_normals
-from almanac.session import materialize
+from almanac.plans.climate import daily_highs_and_lows, newest_by_day, readings_upsert_latest, station_monthly_normals
+from almanac.session import materialize, new_folder
 from almanac.sinks.tables import read_current, write_table
+from almanac.sources.readings import valid_readings
 from almanac.sources.tables import read_table
 
 MONTHS = list(range(1, 13))
@@ -170,7 +171,7 @@ def fit_highs_and_lows(days: DataFrame) -> dict[str, float]:
     row = d.agg(*sums).first()
     n = int(row["n"])
     if n == 0:
-        return {**{t: None for t in TERMS}, "rmse": None, "n": 0.0}
+        return {**{t: None for t in TERMS}, "rmse": None, "n": 0.0, "unique": False}
     k = len(cols)
     xtx = np.zeros((k, k))
     for i in range(k):
@@ -179,7 +180,18 @@ def fit_highs_and_lows(days: DataFrame) -> dict[str, float]:
     xty = np.array([row[f"xy_{i}"] for i in range(k)])
     beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
     sse = max(0.0, float(row["yy"] - 2 * beta @ xty + beta @ xtx @ beta))
-    return {**dict(zip(TERMS, map(float, beta))), "rmse": math.sqrt(sse / n), "n": float(n)}
+    return {**dict(zip(TERMS, map(float, beta))), "rmse": math.sqrt(sse / n), "n": float(n), "unique": is_unique(xtx)}
+
+
+def is_unique(products: np.ndarray) -> bool:
+    """Whether sums of products ``X'X`` determine all coefficients: no term follows from the others.
+
+    Terms are scaled to equal length first. What then remains along the weakest
+    direction lies near 1e-16 if a term is redundant, and above 1e-10 for the few
+    days in a row that just suffice.
+    """
+    lengths = np.sqrt(np.diag(products))
+    return bool(lengths.all() and np.linalg.eigvalsh(products / np.outer(lengths, lengths))[0] > 1e-13)
 
 
 def coefficient_table(spark: SparkSession, model: dict[str, float]) -> DataFrame:
@@ -207,6 +219,13 @@ def tmin_from_tmax_fit_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return tmin_from_tmax_fit(readings_upsert_latest(read_table(spark, base_dir, "readings")))
 
 
+def predicted_low(coefficients: dict[str, float]) -> F.Column:
+    """The model's TMIN (tenths of °C) for rows with ``day`` and ``tmax``."""
+    cos_doy, sin_doy = season_features()
+    return (F.lit(coefficients["intercept"]) + F.lit(coefficients["tmax"]) * F.col("tmax")
+            + F.lit(coefficients["cos_doy"]) * cos_doy + F.lit(coefficients["sin_doy"]) * sin_doy)
+
+
 def missing_tmin_imputation(current: DataFrame, coefficients: dict[str, float]) -> DataFrame:
     """Station days with a TMAX but no TMIN, with the model's TMIN prediction (tenths of °C)."""
     return predict_missing_lows(daily_highs_and_lows(current), coefficients)
@@ -214,13 +233,38 @@ def missing_tmin_imputation(current: DataFrame, coefficients: dict[str, float])
 
 def predict_missing_lows(days: DataFrame, coefficients: dict[str, float]) -> DataFrame:
     """``missing_tmin_imputation`` for days with ``tmax`` and ``tmin`` side by side."""
-    cos_doy, sin_doy = season_features()
-    pred = (F.lit(coefficients["intercept"]) + F.lit(coefficients["tmax"]) * F.col("tmax")
-            + F.lit(coefficients["cos_doy"]) * cos_doy + F.lit(coefficients["sin_doy"]) * sin_doy)
     return (days.where("tmax is not null and tmin is null")
-            .select("station_id", "day", "tmax", pred.alias("tmin_pred")))
+            .select("station_id", "day", "tmax", predicted_low(coefficients).alias("tmin_pred")))
 
 
 def missing_tmin_imputation_at(spark: SparkSession, base_dir: str) -> DataFrame:
     days = materialize(daily_highs_and_lows(readings_upsert_latest(read_table(spark, base_dir, "readings"))))
     return predict_missing_lows(days, fit_highs_and_lows(days))
+
+
+BACKTEST_SCHEMA = "station_id string, n_days bigint, mean_error double, mean_abs_error double, rmse double"
+
+
+def tmin_model_backtest(days: DataFrame, model_path: str) -> DataFrame:
+    """Errors per station (tenths of °C) of a model that hasn't seen the latest year.
+
+    ``days`` has ``station_id, day, tmax, tmin``. The model is fitted on the earlier
+    years and saved at ``model_path``; the saved one predicts every day of the latest
+    year, also of stations that are new then. Without a unique model there are no rows.
+    """
+    spark = days.sparkSession
+    pairs = days.where("tmax is not null and tmin is not null")
+    last = pairs.agg(F.max(F.year("day"))).first()[0]
+    fitted = fit_highs_and_lows(pairs.where(F.year("day") < F.lit(last)))
+    if not fitted["unique"]:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    save_tmin_model(coefficient_table(spark, fitted), model_path)
+    error = F.col("tmin") - predicted_low(load_tmin_model(spark, model_path))
+    return (pairs.where(F.year("day") == F.lit(last)).select("station_id", error.alias("e")).groupBy("station_id")
+            .agg(F.count(F.lit(1)).alias("n_days"), F.avg("e").alias("mean_error"), F.avg(F.abs("e")).alias("mean_abs_error"),
+                 F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse")))
+
+
+def tmin_model_backtest_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    days = materialize(newest_by_day(valid_readings(read_table(spark, base_dir, "readings")), {"TMAX": "tmax", "TMIN": "tmin"}))
+    return tmin_model_backtest(days, new_folder(spark, "tmin-model"))

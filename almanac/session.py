@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: ANSI casts (bad text never silently
@@ -71,6 +73,15 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared work folder that no other run uses; beside the warehouse if none is set."""
+    try:
+        root = work_dir(spark)
+    except RuntimeError:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+    return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make the SparkContext use ``spark.checkpoint.dir`` for ``checkpoint()``."""
     path = work_dir(spark)

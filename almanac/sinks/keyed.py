@@ -12,7 +12,9 @@ changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +51,14 @@ class KeyedLog:
 
     For reduce rules that are commutative and idempotent (maxima, newest
     arrival), a stream does not need to rewrite the table per micro-batch:
-    each batch appends its updated rows under ``<path>/log/batch_id=<n>`` and
-    the table is the reduce over everything appended. A replayed batch only
-    appends rows the reduce already absorbs, so appends stay exactly-once in
-    effect. ``compact`` folds the log into a snapshot (with the highest batch
-    id it covers) so reads only scan the log written since. Append cost is
-    the batch size, not the table size. Nothing is ever deleted.
+    each batch is written to a folder of its own under ``<path>/log`` and the
+    table is the reduce over all of them. A replayed batch only adds rows the
+    reduce already absorbs, so appends stay exactly-once in effect. Append cost
+    is the batch size, not the table size.
+
+    Only batches whose write has committed are read. ``compact`` folds them into
+    a snapshot and stores their names, so that a batch which commits later, in
+    whatever order, is still read from the log. Nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
@@ -65,73 +69,48 @@ class KeyedLog:
         self.reduce = reduce
         self.log_path = f"{self.path}/log"
         self.compacted = SnapshotTable(spark, f"{self.path}/compacted")
+        self.covered = SnapshotTable(spark, f"{self.path}/covered")
 
-    def _log_exists(self) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.log_path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
+    def _batches(self, committed: bool = True) -> list[str]:
+        """Names of the log's folders, which start with the batch's number."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        root = path(self.log_path)
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = sorted(status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
+        return [n for n in names if not committed or fs.exists(path(f"{self.log_path}/{n}/_SUCCESS"))]
 
     def append(self, batch: DataFrame) -> int:
-        """Append updated rows under the log's own next number (safe to repeat for the same batch).
-
-        A stream's batch ids start again with a new checkpoint; numbers of the
-        log never do, so rows appended after a snapshot are never taken for
-        rows that it covers.
-        """
-        ids = self._batch_ids()
-        batch_id = ids[-1] + 1 if ids else 0
-        (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("append").partitionBy("batch_id").parquet(self.log_path))
-        return batch_id
-
-    def _batch_ids(self) -> list[int]:
-        if not self._log_exists():
-            return []
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.log_path)
-        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch_id=") and name[9:].isdigit():
-                ids.append(int(name[9:]))
-        return sorted(ids)
+        """Add updated rows to the log (safe to repeat for the same batch); returns the batch's number."""
+        names = self._batches(committed=False)
+        number = int(names[-1].split("-")[0]) + 1 if names else 0
+        batch.write.parquet(f"{self.log_path}/{number:010d}-{uuid.uuid4().hex}")
+        return number
 
     def merge(self, batch: DataFrame) -> int:
-        """Append a batch under the next free batch id (for batch, not streaming, merges).
-
-        Running the same batch again appends rows the reduce already absorbs,
-        so the table does not change; the cost is the batch, not the table.
-        """
+        """Append a batch of a scheduled job. Running the same batch again doesn't change the table."""
         return self.append(batch)
 
-    def _pieces(self):
-        snap = self.compacted.current()
-        upto = -1
-        parts = []
-        if snap is not None:
-            upto = snap.agg(F.max("upto")).first()[0]
-            upto = -1 if upto is None else upto
-            parts.append(snap.drop("upto"))
-        if self._log_exists():
-            log = self.spark.read.parquet(self.log_path)
-            parts.append(log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id"))
-        return parts
+    def _reduced(self, batches: list[str]) -> DataFrame | None:
+        parts, known = [], set()
+        snapshot = self.compacted.current()
+        if snapshot is not None and (first := snapshot.first()) is not None:
+            names = self.spark.read.parquet(self.covered.snapshot_path(first["covered"]))
+            known = {r["name"] for r in names.collect()}
+            parts.append(snapshot.drop("covered"))
+        if new := [f"{self.log_path}/{name}" for name in batches if name not in known]:
+            parts.append(self.spark.read.parquet(*new))
+        return self.reduce(reduce(DataFrame.unionByName, parts)) if parts else None
 
     def current(self) -> DataFrame | None:
-        """The table: the reduce over the compacted snapshot and the log written since."""
-        parts = self._pieces()
-        if not parts:
-            return None
-        combined = parts[0]
-        for p in parts[1:]:
-            combined = combined.unionByName(p)
-        return self.reduce(combined)
+        """The table: the reduce over the compacted snapshot and the batches committed since; None before the first."""
+        return self._reduced(self._batches())
 
     def compact(self) -> int | None:
-        """Commit the current table as a snapshot covering every batch appended so far."""
-        if not self._log_exists():
+        """Commit the current table as a snapshot of every batch committed so far."""
+        batches = self._batches()
+        if not batches:
             return None
-        upto = self.spark.read.parquet(self.log_path).agg(F.max("batch_id")).first()[0]
-        cur = self.current()
-        return self.compacted.write(cur.withColumn("upto", F.lit(upto).cast("bigint")))
+        covered = self.covered.write(self.spark.createDataFrame([(name,) for name in batches], "name string"))
+        return self.compacted.write(self._reduced(batches).withColumn("covered", F.lit(covered)))

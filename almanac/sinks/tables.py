@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.plans.climate import station_day_table
 from almanac.sources.labor import parse_labor_series, parse_labor_values
 from almanac.sources.readings import quarantined_readings, valid_readings
 from almanac.sources.sheets import quarantined_sheet_lines, sheet_days
@@ -130,3 +131,9 @@ def ingest_labor_series(spark: SparkSession, series: DataFrame, areas: DataFrame
 def ingest_station_lines(spark: SparkSession, lines: DataFrame, out_path: str) -> int:
     """Write the parsed fixed-width station file."""
     return write_table(parse_station_lines(lines), out_path)
+
+
+def write_station_days(readings: DataFrame, out_path: str) -> int:
+    """Write the station-day table for other tools, partitioned by year; a new write replaces the last."""
+    days = station_day_table(valid_readings(readings))
+    return write_table(days.withColumn("year", F.year("day")), out_path, ["year"])

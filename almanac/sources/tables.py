@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # The raw tables a data folder holds, one Parquet file (or folder) each.
-RAW_TABLES = ("readings", "station_lines", "weather_sheets", "area_codes", "labor_series",
+RAW_TABLES = ("readings", "dew_points", "station_lines", "weather_sheets", "area_codes", "labor_series",
               "labor_values", "zip_places", "book_lines", "data_elements")
 
 

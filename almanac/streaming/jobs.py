@@ -26,6 +26,7 @@ from almanac.sources.readings import RAW_COLUMNS, RAW_SCHEMA, classify_readings
 from almanac.session import work_dir
 
 BOOK_LINES_SCHEMA = "book string, line_no int, text string"
+LATE_SPLIT_SCHEMA = "station_id string, day date, element string, value double, received_at timestamp, is_late boolean"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -87,11 +88,10 @@ def late_split_stream(spark: SparkSession, raw: DataFrame, out_dir: str, checkpo
 
 def read_late_split(spark: SparkSession, out_dir: str, late: bool | None = None) -> DataFrame:
     """The split readings; ``late=False`` is the main table, ``True`` the late table."""
-    df = spark.read.parquet(f"{out_dir}/valid")
+    df = spark.read.schema(LATE_SPLIT_SCHEMA).parquet(f"{out_dir}/valid")
     if late is not None:
         df = df.where(F.col("is_late") == F.lit(late))
-    return df.select("station_id", "day", "element", "value", "received_at",
-                     F.col("is_late").cast("boolean").alias("is_late"))
+    return df.select("station_id", "day", "element", "value", "received_at", "is_late")
 
 
 # ---------------------------------------------------------------------------

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("readings", "station_lines", "weather_sheets", "area_codes", "labor_series",
+TABLES = ("readings", "dew_points", "station_lines", "weather_sheets", "area_codes", "labor_series",
           "labor_values", "zip_places", "book_lines", "data_elements")
 
 

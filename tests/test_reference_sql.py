@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from almanac.plans import books, charts, climate, datasets, labor, sheets
+from almanac.plans import books, charts, climate, datasets, labor, regions, sheets
 from almanac.streaming import jobs as streams
 from tests.conftest import data_dir
 from tests.oracle import duck, rows_match
@@ -116,6 +116,16 @@ CASES = {
                               datasets.SCATTER_WITH_MARGINAL_SQL),
     "shared_extents": (charts.shared_extents_at, charts.SHARED_EXTENTS_SQL),
     "histogram_facets": (charts.histogram_facets_at, charts.HISTOGRAM_FACETS_SQL),
+    "book_search_index": (books.book_search_index_at, books.BOOK_SEARCH_INDEX_SQL),
+    "global_temperature_index": (regions.global_temperature_index_at, regions.GLOBAL_TEMPERATURE_INDEX_SQL),
+    "neighbour_temperature_check": (regions.neighbour_temperature_check_at, regions.NEIGHBOUR_TEMPERATURE_CHECK_SQL),
+    "station_day_table": (climate.station_day_table_at, climate.STATION_DAY_TABLE_SQL),
+    "station_heat_index_days": (climate.station_heat_index_days_at, climate.STATION_HEAT_INDEX_DAYS_SQL),
+    "station_dry_spells": (climate.station_dry_spells_at, climate.STATION_DRY_SPELLS_SQL),
+    "seasonally_adjusted_rates": (labor.seasonally_adjusted_rates_at, labor.SEASONALLY_ADJUSTED_RATES_SQL),
+    "labor_values_with_series": (labor.labor_values_with_series_at, labor.LABOR_VALUES_WITH_SERIES_SQL),
+    "bin_bounds_from_edges": (datasets.bin_bounds_from_edges_at, datasets.BIN_BOUNDS_FROM_EDGES_SQL),
+    "bar_and_bin_extents": (datasets.bar_and_bin_extents_at, datasets.BAR_AND_BIN_EXTENTS_SQL),
     "stream_late_split": (streams.stream_late_split_at, streams.STREAM_LATE_SPLIT_SQL),
     "stream_readings_dedup": (streams.stream_readings_dedup_at,
                               streams.STREAM_READINGS_DEDUP_SQL),

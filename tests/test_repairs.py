@@ -1,11 +1,16 @@
 """Tables stored as folders, strict numbers, repeatable samples, equal means and logs after a snapshot."""
 
+import datetime as dt
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from almanac.functions.parsing import number_or_null, strict_day, strict_integer
 from almanac.plans.labor import peak_unemployment_decade, sample_labor_rows
 from almanac.sinks.keyed import KeyedLog
+from almanac.sources.readings import RAW_SCHEMA
 from almanac.streaming import jobs
 from tests.conftest import data_dir
 
@@ -49,3 +54,42 @@ def test_rows_after_a_snapshot_are_read(spark, scratch_dir):
     log.compact()
     log.append(spark.createDataFrame([(1, 3)], "k int, v int"))
     assert {r.k: r.v for r in log.current().collect()} == {1: 3, 2: 5}
+
+
+def test_compaction_beside_a_half_committed_batch_loses_no_keys(spark, scratch_dir):
+    log = KeyedLog(spark, f"{scratch_dir}/log", ["k"], lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")))
+    log.append(spark.range(5).select(F.col("id").alias("k"), F.lit(1).alias("v")))
+    log.append(spark.range(5, 10).select(F.col("id").alias("k"), F.lit(2).alias("v")).repartition(2))
+    # Put the second batch back to where its write stood before committing: one file in place, no marker.
+    late = max(glob.glob(f"{scratch_dir}/log/log/*"))
+    os.makedirs(f"{scratch_dir}/aside")
+    moved = [f"{late}/_SUCCESS", sorted(glob.glob(f"{late}/part-*"))[0]]
+    for path in moved:
+        os.rename(path, f"{scratch_dir}/aside/{os.path.basename(path)}")
+    log.append(spark.createDataFrame([(20, 3)], "k long, v int"))
+    log.compact()
+    assert {r.k for r in log.current().collect()} == {0, 1, 2, 3, 4, 20}
+    for path in moved:
+        os.rename(f"{scratch_dir}/aside/{os.path.basename(path)}", path)
+    assert {r.k: r.v for r in log.current().collect()} == {**dict.fromkeys(range(5), 1), **dict.fromkeys(range(5, 10), 2), 20: 3}
+    log.compact()
+    assert log.current().count() == 11
+
+
+@pytest.mark.parametrize("rows", [[], [("S", "20170101", "PRCP", "5", None, None, None, None, dt.datetime(2017, 1, 2))]])
+def test_streams_over_tables_without_matching_rows(spark, scratch_dir, rows):
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{scratch_dir}/readings.parquet")
+    spark.createDataFrame([], jobs.BOOK_LINES_SCHEMA).write.parquet(f"{scratch_dir}/book_lines.parquet")
+    assert jobs.stream_late_split_at(spark, scratch_dir).count() == len(rows)
+    assert jobs.stream_readings_dedup_at(spark, scratch_dir).count() == len(rows)
+    assert jobs.stream_station_daily_midpoints_at(spark, scratch_dir).collect() == []
+    assert jobs.stream_word_counts_at(spark, scratch_dir).collect() == []
+
+
+def test_peak_decade_of_any_rate_and_of_equal_means(spark):
+    values = [("H03", 1995, 1e13), ("H03", 2005, 3.0), *[("E03", 1990 + i, v) for i, v in enumerate((0.1, 0.2, 0.3))],
+              *[("E03", 2000 + i, v) for i, v in enumerate((0.3, 0.2, 0.1))], ("S03", 1991, 1e-9), ("S03", 2001, 2e-9), ("Z03", 1991, 0.0)]
+    rows = spark.createDataFrame(values, "id string, year int, value double")
+    series = spark.createDataFrame([(i, "a", None) for i in ("H03", "E03", "S03", "Z03")], "sid string, area string, place string")
+    found = peak_unemployment_decade(rows, series, spark.createDataFrame([("a", "A")], "area_code string, area_text string"))
+    assert {r.id: r.decade for r in found.collect()} == {"H03": "1990s", "E03": "1990s", "S03": "2000s", "Z03": "1990s"}
