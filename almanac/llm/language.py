@@ -1,32 +1,33 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
-Two gated recurrent layers read the bytes of a word, one from each end, and
-every position gets a probability for each language. A document's probabilities
-pool those of all its positions. As the layers start afresh at each word, equal
-words are labelled once per worker, however often they occur.
+Two gated recurrent layers read the bytes between two white spaces, one from each
+end, and every position gets a probability for each language. A document's
+probabilities pool those of all its positions. As the layers start afresh at each
+word, equal words are labelled once per task, however often they occur.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.storage import expect_long_rows, plain_text
+from almanac.llm.storage import expect_long_rows, kept, plain_text
 
 #: Training sample: so many documents, balanced over languages, and so many characters of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 4000, 300
 #: Longer words are read in parts of this many bytes.
 LONGEST = 24
+#: Words whose scores a task keeps, about 50 MB; it starts afresh when they are more.
 WORDS_KEPT = 250_000
-LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
+#: Characters of texts that are labelled together.
+TOGETHER = 2_000_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -103,8 +104,8 @@ class Network:
 
 
 def word_parts(text: str) -> list[bytes]:
-    """Lower-case words as bytes, the long ones in parts. Digits and ASCII punctuation end a word."""
-    words = text.lower().encode("utf-8", "replace").translate(LETTERS).split()
+    """Lower-case words as bytes, with their digits and punctuation; long ones in parts."""
+    words = text.lower().encode("utf-8", "replace").split()
     if max(map(len, words), default=0) <= LONGEST:
         return words
     return [w[i:i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
@@ -119,7 +120,7 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.array(own), np.frombuffer(b"".join([words[i] for i in own]), np.uint8).reshape(-1, length)
 
 
-def train(texts: list[str], languages: list[str], hidden: int = 8, passes: int = 4, batch: int = 512, steps: int = 600, seed: int = 1) -> Network:
+def train(texts: list[str], languages: list[str], hidden: int = 16, passes: int = 4, batch: int = 512, steps: int = 600, seed: int = 1) -> Network:
     """Fit a network to texts of known language by Adam, in at least so many passes and steps."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
@@ -156,6 +157,17 @@ class Labeller:
         self.network, self.known = network, {}
         self.scores = np.empty((0, len(network.languages) + 1), np.float32)
 
+    def pool_all(self, texts: Iterable[str]) -> np.ndarray:
+        """``pool`` for any number of texts, some at a time."""
+        found, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size > TOGETHER:
+                found.append(self.pool(waiting))
+                waiting, size = [], 0
+        return np.concatenate([*found, self.pool(waiting)])
+
     def pool(self, texts: list[str]) -> np.ndarray:
         """Per text the mean over positions for each language; zeros for a text without words."""
         if len(self.known) > WORDS_KEPT:
@@ -178,47 +190,52 @@ class Labeller:
         return out
 
 
-@lru_cache(maxsize=2)
-def _labeller(pickled: bytes) -> Labeller:
-    return Labeller(pickle.loads(pickled))
-
-
 def training_sample(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> tuple[list[str], list[str]]:
-    """Passages and languages of at most ``documents`` rows of ``text`` and ``lang``, equally many of each language if there are.
+    """Passages and languages of about ``documents`` rows of ``text`` and ``lang``, equally many of each language if there are.
 
-    The rows and the passage in each follow from a hash of the text.
+    The rows and the passage in each follow from a hash of the text. Only the drawn rows leave their tasks.
     """
-    labelled = labelled.filter("lang is not null and length(text) > 0").select("text", "lang")
+    labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\S")).select("text", "lang")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no row has both a text and a language to learn from")
-    weight = F.create_map(*[F.lit(x) for kv in counts.items() for x in kv])[F.col("lang")]
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+        return [], []
+    wanted, open_languages, left = {}, sorted(counts, key=counts.get), documents
+    for n, language in enumerate(open_languages):  # what a rare language can't fill goes to the others
+        wanted[language] = min(counts[language], left // (len(counts) - n))
+        left -= wanted[language]
+    share = F.create_map(*[F.lit(x) for k, n in wanted.items() for x in (k, n / counts[k])])[F.col("lang")]
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.char_length("text") - characters)).cast("int") + 1
-    rows = (labelled.select((draw * weight).alias("draw"), "lang", F.substring("text", start, F.lit(characters)).alias("part"))
-            .orderBy("draw", "lang", "part").limit(documents).collect())
+    rows = labelled.filter(draw < share).select("lang", F.substring("text", start, F.lit(characters)).alias("part")).collect()
+    rows.sort()
     return [r["part"] for r in rows], [r["lang"] for r in rows]
 
 
-def fit(labelled: DataFrame, **options) -> Network:
-    return train(*training_sample(labelled), **options)
+def fit(labelled: DataFrame, **options) -> Network | None:
+    """A network for the languages of ``labelled``; None where no row has both words and a language."""
+    texts, languages = training_sample(labelled)
+    return train(texts, languages, **options) if any(map(word_parts, texts)) else None
 
 
-def identify(docs: DataFrame, network: Network) -> DataFrame:
+def identify(docs: DataFrame, network: Network | None) -> DataFrame:
     """``docs`` with lang_pred and score, replacing columns of those names.
 
-    A null text or one without any letter is ``und`` with score 0. Score is the
-    predicted language's share of the pooled probability, from 0 to 1.
+    A null text or one without any letter is ``und`` with score 0, and so is every
+    text without a network. Score is the predicted language's share of the pooled
+    probability, from 0 to 1. Equal texts get equal results.
     """
+    if network is None:
+        return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
     expect_long_rows(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(pickle.dumps(network))
     names = np.array(network.languages, object)
 
     @F.pandas_udf("struct<lang:string, score:double>")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        labeller = _labeller(model.value)
+        kept(None, None)  # room for this task's own words
+        labeller = Labeller(pickle.loads(model.value))
         for texts in batches:
-            pooled = np.exp(np.concatenate([labeller.pool(texts.iloc[at:at + 500].tolist()) for at in range(0, max(1, len(texts)), 500)]))
+            pooled = np.exp(labeller.pool_all(texts))
             yield pd.DataFrame({"lang": names[pooled.argmax(axis=1)], "score": pooled.max(axis=1) / pooled.sum(axis=1)})
 
     letters: Column = plain_text().rlike(r"\p{L}")

@@ -9,6 +9,7 @@ finds there by exact distance.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from almanac.llm.storage import stored
 
-#: Vectors that the parts are learned from.
+#: About so many vectors are what the parts are learned from.
 SAMPLE = 8192
 #: Vectors a part should hold, and the most parts that the sample can tell apart.
 PART_ROWS, MOST_PARTS = 1000, 256
@@ -32,8 +33,8 @@ BLOCK_ROWS, BLOCK_QUERIES = 50_000, 5_000
 def nearest_in(sample: np.ndarray, count: int) -> np.ndarray:
     """Numbers of each vector's nearest others."""
     squares, out = (sample**2).sum(axis=1), []
-    for at in range(0, len(sample), 1024):
-        far = squares - 2 * sample[at:at + 1024] @ sample.T
+    for at in range(0, len(sample), 512):
+        far = squares - 2 * sample[at:at + 512] @ sample.T
         far[np.arange(len(far)), at + np.arange(len(far))] = np.inf
         out.append(np.argpartition(far, count - 1, axis=1)[:, :count])
     return np.concatenate(out)
@@ -123,6 +124,21 @@ def learn_router(sample: np.ndarray, parts: int, neighbours: int = 10, hidden: i
     return router
 
 
+def fit_router(rows: DataFrame, total: int, parts: int) -> Router:
+    """Learn the parts of ``rows`` from a sample, in a single task; only the small network reaches the driver.
+
+    A hash of vec_id draws the sample, so that no other vector leaves its task.
+    """
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
+    sample = rows.filter(draw < int(min(1.0, SAMPLE / total) * (1 << 30))).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.concat(list(batches), ignore_index=True).sort_values("vec_id", kind="stable")
+        yield pd.DataFrame({"router": [pickle.dumps(learn_router(np.stack(held["embedding"]), parts))]})
+
+    return pickle.loads(sample.repartition(1).mapInPandas(learn, "router binary").first()[0])
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """vec_id and embedding of vectors of the usual length whose components are all finite and not all zero."""
     held = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter("vec_id is not null and embedding is not null")
@@ -175,14 +191,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10) -> DataFram
     Both tables have vec_id and embedding. Score is the Euclidean distance; ties
     go to the smaller vec_id. Vectors that are null, zero, of unusual length or
     not finite take no part. A query whose parts hold too few vectors looks
-    through all parts.
+    through all parts. Rows with the query's vec_id are the query itself, so
+    repeated rows don't find each other; other queries find each of them.
     """
     spark = vectors.sparkSession
     rows = usable(vectors)
     total = rows.count()
     parts = 1 << max(0, min(MOST_PARTS, total // PART_ROWS).bit_length() - 1)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()["embedding"] if parts > 1 else []
-    router = spark.sparkContext.broadcast(learn_router(np.stack(sample), parts) if parts > 1 else None)
+    router = spark.sparkContext.broadcast(fit_router(rows, total, parts) if parts > 1 else None)
 
     def likely(n: int):
         @F.pandas_udf("array<int>")

@@ -3,7 +3,9 @@
 The search keeps, for each position, the best way to reach it. Only positions
 within the longest piece's length can still be continued; once the ways to all
 of them run through one boundary, the ids before it are final and leave the
-window. Memory is bounded by the window, not by the text.
+window. Texts are read in parts, so that memory is bounded by the window and a
+part, not by the text. Where a model's pieces don't reach over the start of a
+word, a word's ids are kept for its next occurrence instead of searched again.
 
 Two kinds of models are read. For ``unigram`` the best way has the highest sum
 of piece scores. For ``bpe`` it is the one that merging in order of score leads
@@ -17,7 +19,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,14 +26,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.storage import documents, expect_long_rows
+from almanac.llm.storage import documents, expect_long_rows, kept
+from almanac.llm.tokens import parts
 
 SPACE = "▁"
 #: A word with the spaces before it.
 UNIT = re.compile(" *[^ ]+| +")
-WORDS_KEPT, PAIRS_KEPT, LONGEST_KEPT = 600_000, 1_000_000, 40
-#: Texts whose new words are learned together.
-TEXTS = 500
+#: Words with their ids and pairs of pieces that a worker keeps, about 60 and 80 MB, and the longest such word.
+WORDS_KEPT, PAIRS_KEPT, LONGEST_KEPT = 350_000, 450_000, 40
+#: Characters whose new words are learned together.
+TOGETHER = 2_000_000
 
 
 class PieceModel:
@@ -56,6 +59,7 @@ class PieceModel:
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         # Pieces can be looked up with plain spaces too: strings without SPACE are cut and hashed faster.
         self.ids |= {piece.replace(SPACE, " "): i for piece, i in self.ids.items()}
+        self.same = {piece: piece for piece in self.ids}  # one string for each piece, however often it is kept
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         spelled = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
@@ -96,18 +100,20 @@ class PieceModel:
         As only one piece can be right, the likely ones come first: the piece
         before with one character more, and that character alone.
         """
-        ids, pairs = self.ids, self.pairs
+        known, pairs = self.same.get, self.pairs
         for end in range(len(last), stop + 1):
             for begin in (max(0, end - 1 - len(last[-1])), end - 1):
-                piece = window[begin:end]
-                if piece in ids and (pairs.get((last[begin], piece)) or self.stay_apart(last[begin], piece)):
+                piece = known(window[begin:end])
+                if piece is not None and (pairs.get((last[begin], piece)) or self.stay_apart(last[begin], piece)):
                     break
             else:
                 for begin in range(max(0, end - self.longest), end):
-                    piece = window[begin:end]
-                    if piece in ids and self.stay_apart(last[begin], piece):
+                    piece = known(window[begin:end])
+                    if piece is not None and self.stay_apart(last[begin], piece):
                         break
-            last.append(piece)  # a character of its own if no piece fits
+                else:
+                    piece = window[end - 1:end]  # a character of its own, as no piece fits
+            last.append(piece)
 
     def _extend_scored(self, window: str, last: list[str], score: list[float], stop: int) -> None:
         """Add last piece and score of the best way to each position up to ``stop``."""
@@ -180,21 +186,41 @@ class PieceModel:
             self.words[word] = self._packed(self._way(last, len(word)))
             before = word
 
+    def plain(self, text: str) -> Iterator[str]:
+        """The normalized text in parts that end before a space, with plain spaces."""
+        for n, part in enumerate(parts(text)):
+            found = self.normalize(part).replace(SPACE, " ")
+            yield found[1:] if n and self.prefix else found  # only a text's start gets a space of its own
+
     def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        plain = [self.normalize(text).replace(SPACE, " ") for text in texts]
         if not self.by_word:
-            return [np.frombuffer(self._packed(chain.from_iterable(self.segment([text]))), "i4") for text in plain]
+            return [np.frombuffer(self._packed(chain.from_iterable(self.segment(self.plain(text)))), "i4") for text in texts]
+        done: list[list[bytes]] = []
+        waiting: list[tuple[int, list[str]]] = []
+        size = 0
+        for n, text in enumerate(texts):
+            done.append([])
+            for part in self.plain(text):
+                waiting.append((n, UNIT.findall(part)))
+                size += len(part)
+                if size > TOGETHER:
+                    self._look_up(waiting, done)
+                    waiting, size = [], 0
+        self._look_up(waiting, done)
+        return [np.frombuffer(b"".join(own), "i4") for own in done]
+
+    def _look_up(self, waiting: list[tuple[int, list[str]]], done: list[list[bytes]]) -> None:
+        """Add the ids of each part's words to those of its text."""
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
-        split = [UNIT.findall(text) for text in plain]
-        new = set().union(*split).difference(self.words)
+        new = set().union(*[words for _, words in waiting]).difference(self.words)
         self._learn(new)
-        found = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "i4") for words in split]
+        for n, words in waiting:
+            done[n].append(b"".join(map(self.words.__getitem__, words)))
         for word in new:
             if len(word) > LONGEST_KEPT:
                 del self.words[word]
-        return found
 
     def encode(self, text: str) -> np.ndarray:
         return self.encode_all([text])[0]
@@ -210,13 +236,15 @@ def read_model(spark: SparkSession, path: str | None = None, name: str = "piece_
         return spark.sparkContext.broadcast(file.read())
 
 
-@lru_cache(maxsize=2)
 def _loaded(model: bytes, kind: str) -> PieceModel:
-    return PieceModel(model, kind)
+    return kept(("pieces", kind, model), lambda: PieceModel(model, kind))
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None, kind: str = "bpe") -> DataFrame:
-    """``docs`` with ``ids``, the piece ids of the whole ``text``; none for a null or empty text."""
+    """``docs`` with ``ids``, the piece ids of the whole ``text``; none for a null or empty text.
+
+    A column of that name is replaced. Repeated rows are encoded each for itself.
+    """
     expect_long_rows(docs.sparkSession)
     shared = read_model(docs.sparkSession, model)
 
@@ -224,8 +252,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, kind: str = "bpe")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = _loaded(shared.value, kind).encode_all
         for texts in batches:
-            plain = texts.fillna("").tolist()
-            yield pd.Series([ids for at in range(0, len(plain), TEXTS) for ids in encode(plain[at:at + TEXTS])], dtype=object)
+            yield pd.Series(encode(texts.fillna("")), dtype=object)
 
     return docs.withColumn("ids", encoded("text"))
 

@@ -33,6 +33,20 @@ def expect_long_rows(spark: SparkSession) -> None:
         spark.conf.set(name, most)
 
 
+_kept: list = [None, None]
+
+
+def kept(key, make):
+    """What ``make`` gives, kept by this worker process for its later tasks until something else is asked for.
+
+    As workers outlive a job, stores of several jobs would otherwise add up. ``kept(None, None)`` frees the last.
+    """
+    if _kept[0] != key:
+        _kept[:] = None, None  # the old object goes before the new one is made
+        _kept[:] = key, make and make()
+    return _kept[1]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 

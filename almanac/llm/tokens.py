@@ -11,19 +11,24 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import SparkSession
 
+from almanac.llm.storage import kept
+
 #: A text is encoded whole up to this many characters, and in chunks of this size beyond it.
 CHUNK = 32_768
 OVERLAP = 512
-#: Words whose ids a worker keeps; it starts afresh when they are more.
-WORDS_KEPT = 400_000
+#: Words whose ids a worker keeps, and the longest of them: about 60 MB. It starts afresh when they are more.
+WORDS_KEPT, LONGEST_KEPT = 300_000, 40
+#: Characters that are split into words at once.
+PART = 1 << 16
 SPACES = " \t\n\r"
 #: Splitting that drops white space, so that no token depends on what lies beyond it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_END = re.compile(r"\w ")
 #: Python's split() breaks words at these characters, the tokenizer doesn't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -51,6 +56,15 @@ def lowered(text: str) -> str:
     return text if "<|" in text else text.lower()
 
 
+def parts(text: str) -> Iterator[str]:
+    """A text in parts of about PART characters, each but the last ending between a word and a space."""
+    at = 0
+    while len(text) - at > PART and (found := WORD_END.search(text, at + PART)):
+        yield text[at:found.end() - 1]
+        at = found.end() - 1
+    yield text[at:]
+
+
 class WordIds(dict):
     """Ids of a word (a text without white space), encoded when first met."""
 
@@ -68,7 +82,8 @@ class WordIds(dict):
             ids = self[lower] if lower != word else self.pack([t.id for t in self.tokenizer.model.tokenize(spelled(word))])
         else:
             ids = self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = ids
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
         return ids
 
     def pack(self, ids: list[int]) -> bytes:
@@ -94,7 +109,12 @@ class TextEncoder:
 
     def encode_words(self, text: str) -> bytes:
         """Ids of a text word by word where the tokenizer allows it, else of the whole text at once."""
-        if not self.by_word or SEPARATORS.search(text):
+        if not self.by_word:
+            return self.words.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(map(self._part, parts(text)))
+
+    def _part(self, text: str) -> bytes:
+        if SEPARATORS.search(text):
             return self.words.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
@@ -141,7 +161,6 @@ def read_definition(spark: SparkSession, path: str | None = None, name: str = "w
         return spark.sparkContext.broadcast(file.read())
 
 
-@lru_cache(maxsize=2)
 def encoder(definition: str) -> TextEncoder:
     """One encoder per worker process; its known words serve all tasks that run there."""
-    return TextEncoder(definition)
+    return kept(("tokens", definition), lambda: TextEncoder(definition))

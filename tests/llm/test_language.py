@@ -1,6 +1,7 @@
 """Gradients against finite differences, and accuracy on documents kept from training."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from almanac.llm import language
@@ -41,3 +42,32 @@ def test_texts_without_letters(spark):
     assert [r.lang_pred for r in rows][:4] == ["und", "und", "und", "en"]
     assert all(0 <= r.score <= 1 for r in rows)
     assert language.identify(table(spark, ["a"]).limit(0), network).count() == 0
+
+
+def test_pooled_words_equal_labelling_each_text(monkeypatch):
+    monkeypatch.setattr(language, "WORDS_KEPT", 3)
+    monkeypatch.setattr(language, "TOGETHER", 20)
+    network = language.train(["the and of", "der die und"], ["en", "de"], passes=3)
+    texts = ["The end, 12 of it!", "", "die straße " + "x" * 60, "the the der", "..."]
+    for text, found in zip(texts, language.Labeller(network).pool_all(texts), strict=True):
+        labels = [network.label(np.frombuffer(w, np.uint8)[None])[:, 0] for w in language.word_parts(text)]
+        want = np.concatenate(labels).mean(axis=0) if labels else np.zeros(2)
+        assert np.allclose(found, want, atol=1e-5), text
+
+
+def test_every_position_is_labelled():
+    assert b"".join(language.word_parts("Ab, 12!\n\tç" + "y" * 50)) == "ab,12!ç".encode() + b"y" * 50
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "some text", None)], [(1, " ", "en"), (2, "words", None)], [(4, None, "en")]])
+def test_tables_without_anything_to_learn(spark, scratch_dir, rows):
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch_dir}/documents.parquet")
+    assert [(r.lang_pred, r.score) for r in language.languages_at(spark, scratch_dir).collect()] == [("und", 0.0)] * len(rows)
+
+
+def test_sample_is_balanced_and_repeatable(spark):
+    texts = [(f"text number {i}", "en" if i % 50 else "de") for i in range(5000)]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    sample = language.training_sample(docs, 1000)
+    assert 700 < len(sample[0]) < 1200 and sample[1].count("de") == 100
+    assert language.training_sample(docs.repartition(7), 1000) == sample

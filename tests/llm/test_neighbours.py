@@ -41,3 +41,24 @@ def test_odd_vectors(spark):
     assert set(found) == {5, 6, 7, 8}
     assert found[6] == [(5, 0.0), (7, 0.0), (8, pytest.approx(5**0.5))]
     assert neighbours.nearest(frame.limit(0), frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("clusters", [0, 300])
+def test_recall_with_default_parts(spark, clusters):
+    rng = np.random.default_rng(clusters)
+    data = rng.standard_normal((40_000, 16))
+    if clusters:
+        data = data * 0.3 + rng.standard_normal((clusters, 16))[rng.integers(0, clusters, len(data))]
+    data = data.astype(np.float32).astype(np.float64)
+    ids = np.arange(len(data))
+    frame = spark.createDataFrame(list(zip(ids.tolist(), data.tolist())), "vec_id long, embedding array<double>").repartition(8)
+    found = by_query(neighbours.nearest(frame, frame.filter("vec_id % 400 = 0")))
+    assert len(found) == 100
+    assert np.mean([v in dict(found[i]) for i in range(0, len(data), 400) for v, _ in brute(ids, data, i)]) >= 0.9
+
+
+def test_repeated_and_null_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (None, [1.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {r.vec_id for r in neighbours.nearest(frame, frame.filter("vec_id = 1")).collect()} == {2}
+    assert [r.vec_id for r in neighbours.nearest(frame, frame.filter("vec_id = 2")).orderBy("rank").collect()] == [1, 1]

@@ -6,7 +6,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from almanac.llm import pieces
+from almanac.llm import pieces, tokens
 from tests.conftest import data_dir
 from tests.llm.rows import given, table
 
@@ -28,6 +28,14 @@ def test_ids_equal_the_library(spark, model):
         assert model.decode(ids) == library.decode(ids.tolist()) == text
 
 
+def test_parts_give_the_same_ids(model, monkeypatch):
+    library = SentencePieceProcessor(model_file=PATH)
+    monkeypatch.setattr(tokens, "PART", 9)
+    monkeypatch.setattr(pieces, "TOGETHER", 100)
+    for text in [*ODD, " ".join(ODD), "a  b   c " * 30, "word\u3000 next " * 9]:
+        assert model.encode(text).tolist() == library.encode(text), text[:80]
+
+
 def test_streaming_gives_the_same_ids_without_words(model):
     library = SentencePieceProcessor(model_file=PATH)
     text = " ".join(["the quick brown fox", "unbelievable", "x" * 90] * 20)
@@ -59,3 +67,7 @@ def test_query_restores_every_text(spark):
 def test_null_and_empty(spark):
     found = pieces.decode_pieces(pieces.encode_pieces(table(spark, [None, "", "a"])))
     assert [(len(r.ids), r.decoded) for r in found.collect()] == [(0, ""), (0, ""), (1, "a")]
+    assert found.limit(0).count() == 0
+    again = pieces.encode_pieces(found.filter("text = 'a'").withColumn("text", found["decoded"]))  # replaces the ids that are there
+    assert [len(r.ids) for r in again.union(again).collect()] == [1, 1]
+    assert pieces.encode_pieces(table(spark, [])).count() == 0

@@ -29,6 +29,17 @@ def test_ids_equal_the_library(library, chunk, overlap):
         assert got == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_in_parts_and_a_bounded_store(library, monkeypatch):
+    monkeypatch.setattr(tokens, "PART", 5)
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 50)
+    with open(PATH, encoding="utf-8") as file:
+        encoder = tokens.TextEncoder(file.read())
+    unspaced = "".join(chr(0x4E00 + i * 7 % 20000) for i in range(90_000))
+    for text in [*ODD, " ".join(ODD), unspaced, "  ".join(unspaced[i:i + 300] for i in range(0, 90_000, 300))]:
+        assert np.frombuffer(encoder.encode_words(text), encoder.dtype).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(map(len, encoder.words)) <= tokens.LONGEST_KEPT and len(encoder.words) < 400
+
+
 def test_query_counts_whole_texts(spark, library):
     texts = given(spark)
     rows = token_counts.token_counts_at(spark, data_dir("sf0.001")).collect()
@@ -42,3 +53,5 @@ def test_null_and_empty(spark):
     rows = token_counts.count_tokens(table(spark, [None, "", "a b"])).collect()
     assert [(r.n_bytes, r.n_tokens) for r in rows] == [(0, 0), (0, 0), (3, 2)]
     assert token_counts.count_tokens(table(spark, ["a"]).limit(0)).count() == 0
+    repeated = token_counts.count_tokens(spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a")], "doc_id long, text string"))
+    assert sorted(r.n_tokens for r in repeated.collect()) == [1, 2, 2]
