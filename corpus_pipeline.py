@@ -28,9 +28,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     The languages are learned from the documents that name theirs. If none
     does, every text with letters stays.
     """
-    if docs.filter("lang is not null and length(text) > 0").isEmpty():
+    network = language.fit(docs)
+    if network is None:
         return docs.filter(plain_text().rlike(r"\p{L}")).select(*COLUMNS)
-    found = language.identify(docs, language.fit(docs))
+    found = language.identify(docs, network)
     return (found.filter((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS))
 
