@@ -241,20 +241,24 @@ def _loaded(model: bytes, kind: str) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None, kind: str = "bpe") -> DataFrame:
-    """``docs`` with ``ids``, the piece ids of the whole ``text``; none for a null or empty text.
+    """``docs`` with ``ids``, the piece ids of the whole ``text``, and ``restored``, whether they spell that text.
 
-    A column of that name is replaced. Repeated rows are encoded each for itself.
+    A null or empty text has no ids. Columns of those names are replaced. Repeated
+    rows are encoded each for itself.
     """
     expect_long_rows(docs.sparkSession)
     shared = read_model(docs.sparkSession, model)
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = _loaded(shared.value, kind).encode_all
+    @F.pandas_udf("struct<ids:array<int>, restored:boolean>")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        loaded = _loaded(shared.value, kind)
         for texts in batches:
-            yield pd.Series(encode(texts.fillna("")), dtype=object)
+            texts = texts.fillna("")
+            ids = loaded.encode_all(texts)
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": [loaded.decode(i) == t for i, t in zip(ids, texts, strict=True)]})
 
-    return docs.withColumn("ids", encoded("text"))
+    found = docs.withColumn("_pieces", encoded("text"))
+    return found.withColumns({"ids": F.col("_pieces.ids"), "restored": F.col("_pieces.restored")}).drop("_pieces")
 
 
 def decode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
@@ -272,6 +276,4 @@ def decode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
 
 def piece_ids_at(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    found = decode_pieces(encode_pieces(documents(spark, folder)))
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return encode_pieces(documents(spark, folder)).select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "restored")
