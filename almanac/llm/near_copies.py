@@ -224,9 +224,12 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     components = connected(links.unionByName(more)).withColumnRenamed("id", "first")
 
     firsts = sets.select("digest", "digest2", "n_shingles", F.col("doc_id").alias("first")).join(components, "first", "left")
-    found = features.select("doc_id", "n_shingles", "digest", "digest2").join(
+    # Documents without words, which may be many, don't meet at one key of the join.
+    own = features.select("doc_id", "n_shingles", "digest", "digest2")
+    found = own.filter("n_shingles > 0").join(
         firsts.select("digest", "digest2", "n_shingles", F.coalesce("component", "first").alias("component_id")),
-        ["digest", "digest2", "n_shingles"], "left")
+        ["digest", "digest2", "n_shingles"])
+    found = found.unionByName(own.filter("n_shingles = 0"), allowMissingColumns=True)
     found = found.select(*[F.nullif(c, F.lit(NO_ID)).alias(n) for c, n in (
         (F.col("doc_id"), "doc_id"), (F.coalesce("component_id", "doc_id"), "component_id"))], "n_shingles")
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
