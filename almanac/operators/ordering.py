@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from almanac.session import materialize
+
 DEFAULT_BLOCK = 1 << 20
 BLOCK = "__blk"
 
@@ -120,3 +122,20 @@ def running_sum(df: DataFrame, group_cols: Sequence[str], order_col: str, value_
     j = x.join(offsets, cond, "inner")
     keep = [c for c in x.columns if c not in ("__in", "__bt")]
     return j.select(*keep, (F.col("__off") + F.col("__in")).alias(out))
+
+
+def sum_of_earlier_rows(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value_col`` over all rows with a smaller ``order_col``, which is unique.
+
+    Rows are dealt out in ranges of the order column, wherever its values lie.
+    Each range is summed in its own task, and only one total for each range
+    passes through a single one. The ranges are stored, as they aren't the same
+    when they are drawn again.
+    """
+    ranged = materialize(df.repartitionByRange(order_col).withColumn("__range", F.spark_partition_id()))
+    so_far = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("__range").agg(F.sum(value_col).alias("__total")).select(
+        "__range", F.coalesce(F.sum("__total").over(so_far), F.lit(0)).alias("__before"))
+    inside = Window.partitionBy("__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("__within", F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
+    return within.join(totals, "__range").select(*df.columns, (F.col("__before") + F.col("__within")).alias(out))

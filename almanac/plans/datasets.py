@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.histogram import histogram
-from almanac.operators.ordering import dense_position, running_sum, sequence_neighbours
+from almanac.operators.ordering import dense_position, running_sum, sequence_neighbours, sum_of_earlier_rows
 from almanac.operators.row_lookup import join_by_index
 from almanac.sources.datasets import evenly_spaced
 from almanac.sources.tables import read_table
@@ -74,16 +74,14 @@ def math_columns_at(spark: SparkSession, base_dir: str) -> DataFrame:
 def row_index(elements: DataFrame) -> DataFrame:
     """Dense 0-based global position in (set_id, row_idx) order.
 
-    Position = rows in earlier sets (a blocked prefix sum over one row per
-    set) + position within the set (blocked numbering, never one task per set).
+    Position = rows in earlier sets (summed over ranges of sets, so that many
+    sets never pass through one task, however their ids are spread) + position
+    within the set (blocked numbering, never one task per set).
     """
     keyed = elements.select("set_id", "row_idx")
     within = dense_position(keyed, ["set_id"], "row_idx", out="pos_in_set")
     sizes = keyed.groupBy("set_id").agg(F.count(F.lit(1)).alias("_n"))
-    # Rows in earlier sets: a blocked running sum over one row per set, so even
-    # millions of sets never pass through a single window task.
-    offsets = running_sum(sizes, [], "set_id", "_n", "_cum").select(
-        F.col("set_id").alias("_s"), (F.col("_cum") - F.col("_n")).alias("_off"))
+    offsets = sum_of_earlier_rows(sizes, "set_id", "_n", "_off").withColumnRenamed("set_id", "_s")
     return (within.join(offsets, within["set_id"] == offsets["_s"], "inner")
             .select("set_id", "row_idx", (F.col("_off") + F.col("pos_in_set")).cast("bigint").alias("pos")))
 

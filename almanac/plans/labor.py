@@ -444,10 +444,11 @@ def sample_labor_rows(labor_rows: DataFrame, fraction: float = 0.1, seed: int =
     decides, so the same rows are drawn however the input is split into files.
     """
     rows = rate_rows(labor_rows)
-    number = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(0)))
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    copies = counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_n"))
     draw = F.pmod(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rows.columns],
                              "_n", F.lit(seed)), F.lit(1 << 40))
-    return (rows.withColumn("_n", number).where(draw < F.lit(int(fraction * (1 << 40)))).drop("_n"))
+    return copies.where(draw < F.lit(int(fraction * (1 << 40)))).drop("_n")
 
 
 def sample_labor_rows_at(spark: SparkSession, base_dir: str) -> DataFrame:

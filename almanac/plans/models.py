@@ -49,11 +49,13 @@ def _nearest(centres: list[list[float]]) -> F.Column:
     return F.least(*options) if len(options) > 1 else options[0]
 
 
-def _centres(assigned: DataFrame, dims: int) -> dict[int, list[float]]:
+def _centres(assigned: DataFrame, dims: int, before: list[list[float]] | None = None) -> tuple[dict[int, list[float]], bool]:
+    """Mean of each cluster's members, and whether none of them was in another cluster under the centres ``before``."""
+    moved = F.lit(1) if before is None else F.count_if(F.col("cluster") != _nearest(before)["j"])
     rows = (assigned.groupBy("cluster")
-            .agg(*[F.avg(F.col("p")[i]).alias(f"c{i}") for i in range(dims)])
+            .agg(moved.alias("moved"), *[F.avg(F.col("p")[i]).alias(f"c{i}") for i in range(dims)])
             .collect())
-    return {r["cluster"]: [r[f"c{i}"] for i in range(dims)] for r in rows}
+    return {r["cluster"]: [r[f"c{i}"] for i in range(dims)] for r in rows}, not any(r["moved"] for r in rows)
 
 
 def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
@@ -83,7 +85,7 @@ def kmeans_fixed_point(points: DataFrame, k: int = 6, seed: int = 7,
         return pts.select("station_id", F.lit(None).cast("int").alias("cluster")), []
     dims = len(pts.first()["p"])
     if k == 1:
-        centres = [[float(v) for v in _centres(pts.withColumn("cluster", F.lit(0)), dims)[0]]]
+        centres = [[float(v) for v in _centres(pts.withColumn("cluster", F.lit(0)), dims)[0][0]]]
     else:
         model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="v").fit(
             pts.select(array_to_vector("p").alias("v")))
@@ -94,9 +96,9 @@ def kmeans_fixed_point(points: DataFrame, k: int = 6, seed: int = 7,
     before = None
     for _ in range(max_iter):
         assigned = _assign(pts, centres)
-        if before is not None and assigned.where(F.col("cluster") != _nearest(before)["j"]).isEmpty():
+        means, settled = _centres(assigned, dims, before)
+        if settled:
             break  # the centres are the means of exactly these clusters
-        means = _centres(assigned, dims)
         before = centres
         new = [means.get(j) for j in range(len(centres))]
         empty = [j for j, c in enumerate(new) if c is None]

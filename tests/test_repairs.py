@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almanac.functions.parsing import number_or_null, strict_day, strict_integer
+from almanac.plans.datasets import row_index
 from almanac.plans.labor import peak_unemployment_decade, sample_labor_rows
 from almanac.sinks.keyed import KeyedLog
 from almanac.sources.readings import RAW_SCHEMA
@@ -93,3 +94,10 @@ def test_peak_decade_of_any_rate_and_of_equal_means(spark):
     series = spark.createDataFrame([(i, "a", None) for i in ("H03", "E03", "S03", "Z03")], "sid string, area string, place string")
     found = peak_unemployment_decade(rows, series, spark.createDataFrame([("a", "A")], "area_code string, area_text string"))
     assert {r.id: r.decade for r in found.collect()} == {"H03": "1990s", "E03": "1990s", "S03": "2000s", "Z03": "1990s"}
+
+
+def test_rows_of_sets_with_scattered_ids_are_numbered_in_order(spark):
+    sets = [(s * 10**14 - 5 * 10**17, i) for s in range(3000) for i in range(s % 3 + 1)]
+    found = row_index(spark.createDataFrame(sets, "set_id long, row_idx long").repartition(5)).collect()
+    assert sorted((r.set_id, r.row_idx, r.pos) for r in found) == [(*row, n) for n, row in enumerate(sorted(sets))]
+    assert row_index(spark.createDataFrame([], "set_id long, row_idx long")).count() == 0
