@@ -24,10 +24,10 @@ from almanac.llm.storage import expect_long_rows, kept, plain_text
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 4000, 300
 #: Longer words are read in parts of this many bytes.
 LONGEST = 24
-#: Words whose scores a task keeps, about 50 MB; it starts afresh when they are more.
-WORDS_KEPT = 250_000
+#: Words whose scores a task keeps, about 30 MB; it starts afresh when they are more.
+WORDS_KEPT = 150_000
 #: Characters of texts that are labelled together.
-TOGETHER = 2_000_000
+TOGETHER = 1_000_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -176,10 +176,10 @@ class Labeller:
         new = list({w for own in parts for w in own if w not in self.known})
         added = np.empty((len(new), self.scores.shape[1]), np.float32)
         for own, rows in _by_length(new):
-            for at in range(0, len(own), 4096):
-                labels = self.network.label(rows[at:at + 4096])
-                added[own[at:at + 4096], :-1] = labels.sum(axis=0)
-                added[own[at:at + 4096], -1] = len(labels)
+            for at in range(0, len(own), 2048):
+                labels = self.network.label(rows[at:at + 2048])
+                added[own[at:at + 2048], :-1] = labels.sum(axis=0)
+                added[own[at:at + 2048], -1] = len(labels)
         self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
         self.scores = np.concatenate([self.scores, added])
         out = np.zeros((len(texts), self.scores.shape[1] - 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ def kept(key, make):
     """
     if _kept[0] != key:
         _kept[:] = None, None  # the old object goes before the new one is made
+        pa.default_memory_pool().release_unused()
         _kept[:] = key, make and make()
     return _kept[1]
 
