@@ -17,10 +17,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from almanac.plans import books, charts, climate, datasets, labor, models, sheets
+from almanac.plans import books, charts, climate, datasets, labor, models, regions, sheets
 from almanac.streaming import jobs as streams
 
-MODULES = [climate, sheets, labor, books, datasets, charts, models, streams]
+MODULES = [climate, sheets, labor, books, datasets, charts, regions, models, streams]
 
 
 def jobs() -> dict[str, Callable]:
