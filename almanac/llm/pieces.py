@@ -32,8 +32,8 @@ from almanac.llm.tokens import parts
 SPACE = "▁"
 #: A word with the spaces before it.
 UNIT = re.compile(" *[^ ]+| +")
-#: Words with their ids and pairs of pieces that a worker keeps, about 60 and 80 MB, and the longest such word.
-WORDS_KEPT, PAIRS_KEPT, LONGEST_KEPT = 350_000, 450_000, 40
+#: Words with their ids and pairs of pieces that a worker keeps, about 130 and 170 MB, and the longest such word.
+WORDS_KEPT, PAIRS_KEPT, LONGEST_KEPT = 650_000, 1_000_000, 40
 #: Characters whose new words are learned together.
 TOGETHER = 2_000_000
 
