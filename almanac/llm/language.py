@@ -24,14 +24,19 @@ from almanac.llm.storage import expect_long_rows, kept, plain_text
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 4000, 300
 #: Longer words are read in parts of this many bytes.
 LONGEST = 24
-#: Words whose scores a task keeps, about 30 MB; it starts afresh when they are more.
+#: Words whose scores a task keeps, about 30 MB; when they are more, the rare ones go.
 WORDS_KEPT = 150_000
+#: Words labelled at once; their states fit into a core's cache.
+BATCH = 512
 #: Characters of texts that are labelled together.
 TOGETHER = 1_000_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    out = np.tanh(0.5 * x)
+    out *= 0.5
+    out += 0.5
+    return out
 
 
 @dataclass
@@ -57,14 +62,18 @@ class Network:
         states = np.empty((words.shape[1], *state.shape), np.float32)
         steps = range(words.shape[1])
         for t in steps if way == "forth" else reversed(steps):
-            given, recurrent = w_in[words[:, t]], state @ w_rec + bias
+            given, recurrent = w_in.take(words[:, t], axis=0), state @ w_rec
+            recurrent += bias
             gates = _sigmoid(given[:, :2 * n] + recurrent[:, :2 * n])
             update, reset = gates[:, :n], gates[:, n:]
-            new = np.tanh(given[:, 2 * n:] + reset * recurrent[:, 2 * n:])
+            new = reset * recurrent[:, 2 * n:]
+            new += given[:, 2 * n:]
+            np.tanh(new, out=new)
             if keep is not None:
                 keep.append((t, state, update, reset, new, recurrent[:, 2 * n:]))
-            state = new + update * (state - new)
-            states[t] = state
+            state = np.subtract(state, new, out=states[t])
+            state *= update
+            state += new
         return states
 
     def label(self, words: np.ndarray, keep: dict | None = None) -> np.ndarray:
@@ -156,6 +165,7 @@ class Labeller:
     def __init__(self, network: Network):
         self.network, self.known = network, {}
         self.scores = np.empty((0, len(network.languages) + 1), np.float32)
+        self.met = np.empty(0, np.int64)
 
     def pool_all(self, texts: Iterable[str]) -> np.ndarray:
         """``pool`` for any number of texts, some at a time."""
@@ -168,24 +178,36 @@ class Labeller:
                 waiting, size = [], 0
         return np.concatenate([*found, self.pool(waiting)])
 
+    def _forget(self) -> None:
+        """Keep the words that several texts had, at most half of the store."""
+        often = np.argsort(-self.met, kind="stable")[:WORDS_KEPT // 2]
+        often = np.sort(often[self.met[often] > 1])
+        place = np.full(len(self.met), -1)
+        place[often] = np.arange(len(often))
+        self.known = {w: int(place[i]) for w, i in self.known.items() if place[i] >= 0}
+        self.scores, self.met = self.scores[often], self.met[often] // 2
+
     def pool(self, texts: list[str]) -> np.ndarray:
         """Per text the mean over positions for each language; zeros for a text without words."""
         if len(self.known) > WORDS_KEPT:
-            self.known, self.scores = {}, self.scores[:0]
+            self._forget()
         parts = [word_parts(t) for t in texts]
         new = list({w for own in parts for w in own if w not in self.known})
         added = np.empty((len(new), self.scores.shape[1]), np.float32)
         for own, rows in _by_length(new):
-            for at in range(0, len(own), 2048):
-                labels = self.network.label(rows[at:at + 2048])
-                added[own[at:at + 2048], :-1] = labels.sum(axis=0)
-                added[own[at:at + 2048], -1] = len(labels)
+            for at in range(0, len(own), BATCH):
+                labels = self.network.label(rows[at:at + BATCH])
+                added[own[at:at + BATCH], :-1] = labels.sum(axis=0)
+                added[own[at:at + BATCH], -1] = len(labels)
         self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
         self.scores = np.concatenate([self.scores, added])
+        self.met = np.concatenate([self.met, np.zeros(len(new), np.int64)])
         out = np.zeros((len(texts), self.scores.shape[1] - 1))
         for i, own in enumerate(parts):
             if own:
-                total = self.scores[np.fromiter(map(self.known.__getitem__, own), np.int64, len(own))].sum(axis=0, dtype=np.float64)
+                at = np.fromiter(map(self.known.__getitem__, own), np.int64, len(own))
+                self.met[at] += 1  # once for each text
+                total = self.scores.take(at, axis=0).sum(axis=0, dtype=np.float64)
                 out[i] = total[:-1] / total[-1]
         return out
 
