@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.storage import expect_long_rows, kept, plain_text
+from almanac.llm.storage import expect_long_rows, make_room, plain_text
 
 #: Training sample: so many documents, balanced over languages, and so many characters of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 4000, 300
@@ -254,7 +254,7 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
 
     @F.pandas_udf("struct<lang:string, score:double>")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        kept(None, None)  # room for this task's own words
+        make_room()
         labeller = Labeller(pickle.loads(model.value))
         for texts in batches:
             pooled = np.exp(labeller.pool_all(texts))

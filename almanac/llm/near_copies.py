@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.links import connected
-from almanac.llm.storage import NO_ID, documents, expect_long_rows, plain_text, stored
+from almanac.llm.storage import NO_ID, documents, expect_long_rows, make_room, plain_text, stored
 
 BANDS, ROWS = 32, 4
 #: Hash functions. The first BANDS * ROWS make up the bands; of each minimum one bit is kept.
@@ -94,6 +94,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     """Per document: n_shingles, a digest of its set, its band keys and its packed bits; the last two null for an empty set."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        make_room()
         for rows in batches:
             out = []
             for text in rows["text"]:

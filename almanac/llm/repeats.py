@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 
 from almanac.llm.induced_sort import repeated_suffixes
 from almanac.llm.near_copies import BYTE, mix
-from almanac.llm.storage import NO_ID, documents, plain_text
+from almanac.llm.storage import NO_ID, documents, make_room, plain_text
 
 LENGTH, ANCHOR = 100, 24
 #: Bytes that are scanned at a time; the low bits of a hash make room for a position among them.
@@ -95,6 +95,7 @@ def _pack(place: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 def _find_anchors(length: int):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        make_room()
         for rows in batches:
             own = [anchors(_bytes(t), length) for t in rows["text"]]
             if not own:
@@ -140,6 +141,7 @@ def _route(run: bytes) -> int:
 
 def _cut_pieces(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         seen: set[bytes] = set()  # documents come in order, so what was seen lies further ahead
         before = None
         for rows in batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
 import pyarrow as pa
@@ -35,17 +36,25 @@ def expect_long_rows(spark: SparkSession) -> None:
 
 
 _kept: list = [None, None]
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
 
 
-def kept(key, make):
-    """What ``make`` gives, kept by this worker process for its later tasks until something else is asked for.
+def make_room() -> None:
+    """Give memory that earlier tasks of this worker process used back to the system.
 
-    As workers outlive a job, stores of several jobs would otherwise add up. ``kept(None, None)`` frees the last.
+    Workers outlive a job, and what each job's largest task freed would otherwise add up.
     """
+    _kept[:] = None, None
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
+def kept(key, make):
+    """What ``make`` gives, kept by this worker process for its later tasks until something else is asked for."""
     if _kept[0] != key:
-        _kept[:] = None, None  # the old object goes before the new one is made
-        pa.default_memory_pool().release_unused()
-        _kept[:] = key, make and make()
+        make_room()  # the old object goes before the new one is made
+        _kept[:] = key, make()
     return _kept[1]
 
 
