@@ -261,7 +261,8 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
             yield pd.DataFrame({"lang": names[pooled.argmax(axis=1)], "score": pooled.max(axis=1) / pooled.sum(axis=1)})
 
     letters: Column = plain_text().rlike(r"\p{L}")
-    found = docs.withColumn("_found", predict(plain_text()))
+    # Spark would otherwise label each text a second time for a filter on the result.
+    found = docs.withColumn("_found", predict.asNondeterministic()(plain_text()))
     return (found.withColumns({"lang_pred": F.when(letters, F.col("_found.lang")).otherwise("und"),
                                "score": F.when(letters, F.col("_found.score")).otherwise(0.0)}).drop("_found"))
 
